@@ -29,6 +29,7 @@ from obsflow.operators import cursors as C
 from obsflow.operators import planning as P
 from obsflow.operators import replies as RP
 from obsflow.sources.cursors import CursorStore
+from obsflow.sources.fetch import RecordedTransport
 from obsflow.sources.messages import publish_files
 
 TOPIC = "observations"
@@ -113,6 +114,7 @@ def run_backfill(
     lookback: int,
     paths: RunPaths,
     topic: str = TOPIC,
+    store: CursorStore | None = None,
 ) -> RunResult:
     """One incremental backfill run; see the module docstring for its steps."""
     plan = P.fetch_plan(cities, stored_cursors, as_of, lookback)
@@ -124,7 +126,7 @@ def run_backfill(
     failed_pairs(fetched).write.mode("errorifexists").parquet(paths.failures)
 
     advanced = C.advance_cursors(fetched, as_of)
-    store = CursorStore(paths.cursors)
+    store = store or CursorStore(paths.cursors)
     snapshot = store.save(spark, C.merge_cursors(stored_cursors, advanced))
     saved = store.read(spark).select("city", parse_day("next_date").alias("next_date"))
     return RunResult(
@@ -149,14 +151,29 @@ def catch_up(
 ) -> DataFrame:
     """Run the backfill once per run date, in order, each from the cursors the last one saved.
 
-    Returns every published record with its ``run_date``.  Messages and cursor
-    snapshots are shared by all runs below ``root``.
+    Each run stores its replies and failures under ``run_date=<day>`` folders;
+    messages and cursor snapshots are shared by all runs below ``root``.
+    Returns every published record with its ``run_date``, read from the
+    stored replies of all runs.
     """
-    published = f"{root}/published"
+    if isinstance(transport, RecordedTransport) and transport.latest is None and run_dates:
+        first = min(run_dates) - dt.timedelta(days=lookback)
+        last = max(run_dates) - dt.timedelta(days=1)
+        transport = transport.prepare(spark, f"{root}/recorded", first, last)
     cursors = first_cursors
+    store = CursorStore(f"{root}/cursors")
     for as_of in run_dates:
-        paths = RunPaths.below(f"{root}/runs/{as_of.isoformat()}", root)
-        result = run_backfill(spark, cities, cursors, transport, as_of, lookback, paths, topic)
-        result.records.select(F.lit(as_of).alias("run_date"), "*").write.mode("append").parquet(published)
-        cursors = CursorStore(paths.cursors).read(spark)
-    return spark.read.parquet(published)
+        part = f"run_date={as_of.isoformat()}"
+        paths = RunPaths(f"{root}/replies/{part}", f"{root}/failures/{part}",
+                         f"{root}/messages", store.root)
+        run_backfill(spark, cities, cursors, transport, as_of, lookback, paths, topic, store)
+        cursors = store.read(spark)
+    fetched = spark.read.parquet(f"{root}/replies")
+    return fetched.where("usable").select(
+        "run_date",
+        "city",
+        F.col("date").alias("req_date"),
+        "fetch_id",
+        F.col("reply_date").alias("date"),
+        *_VALUE_COLUMNS,
+    )

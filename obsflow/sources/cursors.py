@@ -29,6 +29,7 @@ COMMIT = T.StructType(
 class CursorStore:
     def __init__(self, root: str):
         self.root = root.rstrip("/")
+        self._known: int | None = None
 
     def _commits(self, spark: SparkSession) -> DataFrame | None:
         try:
@@ -43,6 +44,9 @@ class CursorStore:
             raise
 
     def latest_id(self, spark: SparkSession) -> int | None:
+        """The greatest committed snapshot id; remembered after this store's own commit."""
+        if self._known is not None:
+            return self._known
         commits = self._commits(spark)
         if commits is None:
             return None
@@ -67,4 +71,5 @@ class CursorStore:
         table.write.mode("errorifexists").parquet(f"{self.root}/snapshots/{snapshot}")
         commit = spark.createDataFrame([(snapshot, dt.datetime.now(dt.timezone.utc))], COMMIT)
         commit.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/commits/{snapshot}")
+        self._known = snapshot
         return snapshot

@@ -26,31 +26,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsflow import schema
-from obsflow.functions.dates import day_literal, day_text
+from obsflow.functions.dates import day_text
 
 NO_REPLY = "no reply"
 
 
 class RecordedTransport:
-    """Answers a plan from recorded calls ``(fetch_id, city, req_date, http_status, body, error)``."""
+    """Answers a plan from recorded calls ``(fetch_id, city, req_date, http_status, body, error)``.
 
-    def __init__(self, calls: DataFrame):
+    The latest call per (city, day) is found with one aggregation whose
+    partial (map-side) step keeps a single candidate per key and partition,
+    so a city with a large share of the calls is combined before the
+    shuffle.  ``prepare`` stores that lookup once for a range of run dates,
+    so that repeated runs only join against it.
+    """
+
+    def __init__(self, calls: DataFrame, latest: DataFrame | None = None):
         self.calls = calls
+        self.latest = latest
 
-    def fetch(self, plan: DataFrame, as_of: dt.date | None = None, lookback: int | None = None) -> DataFrame:
-        calls = self.calls
-        if as_of is not None and lookback is not None:
-            # Only calls inside the run's window can answer it; this range is
-            # pushed into the Parquet scan and prunes row groups.
-            run = day_literal(as_of)
-            calls = calls.where(
-                (F.col("req_date") >= F.date_sub(run, lookback)) & (F.col("req_date") < run)
-            )
-        latest = calls.groupBy("city", F.col("req_date").alias("date")).agg(
-            F.max_by(
-                F.struct("fetch_id", "http_status", "body", "error"), "fetch_id"
-            ).alias("_reply")
+    @staticmethod
+    def _window(calls: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+        # Pushed into the Parquet scan as a range on req_date.
+        return calls.where((F.col("req_date") >= first) & (F.col("req_date") <= last))
+
+    @staticmethod
+    def _latest(calls: DataFrame) -> DataFrame:
+        return calls.groupBy("city", F.col("req_date").alias("date")).agg(
+            F.max_by(F.struct("fetch_id", "http_status", "body", "error"), "fetch_id").alias("_reply")
         )
+
+    def prepare(self, spark: SparkSession, path: str, first: dt.date, last: dt.date) -> "RecordedTransport":
+        """Store the latest call per (city, day) for days ``first``..``last``."""
+        self._latest(self._window(self.calls, first, last)).write.mode("errorifexists").parquet(path)
+        return RecordedTransport(self.calls, spark.read.parquet(path))
+
+    def fetch(self, plan: DataFrame, as_of: dt.date | None = None, lookback: int | None = None) -> DataFrame:
+        latest = self.latest
+        if latest is None:
+            calls = self.calls
+            if as_of is not None and lookback is not None:
+                calls = self._window(calls, as_of - dt.timedelta(days=lookback), as_of - dt.timedelta(days=1))
+            latest = self._latest(calls)
         joined = plan.select("city", "date", "days_back").join(latest, ["city", "date"], "left")
         return joined.select(
             "city",
