@@ -2,17 +2,19 @@
 
 Layout below ``root``::
 
-    snapshots/<id>/   the cursor table (city, next_date TEXT, saved_at)
-    commits/<id>/     one row naming snapshot <id>, written after it is complete
+    snapshots/<id>-<unique>/   the cursor table (city, next_date TEXT, saved_at)
+    commits/<id>/              one row naming that folder, written after it is complete
 
 A reader takes the greatest committed id, so the previous snapshot stays the
-current one until the new one is completely written.  Snapshot tables have the
+current one until the new one is completely written.  A snapshot folder left
+behind by a failed save is never read and never collides with a later one.  Snapshot tables have the
 same layout as an imported cursor table, so one loader serves both.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,14 +24,18 @@ from obsflow import schema
 from obsflow.functions.dates import day_text
 
 COMMIT = T.StructType(
-    [T.StructField("snapshot_id", T.LongType(), False), T.StructField("committed_at", T.TimestampType(), False)]
+    [
+        T.StructField("snapshot_id", T.LongType(), False),
+        T.StructField("folder", T.StringType(), False),
+        T.StructField("committed_at", T.TimestampType(), False),
+    ]
 )
 
 
 class CursorStore:
     def __init__(self, root: str):
         self.root = root.rstrip("/")
-        self._known: int | None = None
+        self._known: tuple[int, str] | None = None
 
     def _commits(self, spark: SparkSession) -> DataFrame | None:
         try:
@@ -43,33 +49,36 @@ class CursorStore:
                 return None
             raise
 
-    def latest_id(self, spark: SparkSession) -> int | None:
-        """The greatest committed snapshot id; remembered after this store's own commit."""
+    def latest(self, spark: SparkSession) -> tuple[int, str] | None:
+        """The greatest committed snapshot id and its folder; remembered after this store's own commit."""
         if self._known is not None:
             return self._known
         commits = self._commits(spark)
         if commits is None:
             return None
-        row = commits.agg(F.max("snapshot_id")).first()
-        return row[0] if row else None
+        row = commits.agg(F.max_by(F.struct("snapshot_id", "folder"), "snapshot_id")).first()
+        if row is None or row[0] is None:
+            return None
+        return row[0]["snapshot_id"], row[0]["folder"]
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current cursor table; empty when nothing was committed."""
-        snapshot = self.latest_id(spark)
-        if snapshot is None:
+        current = self.latest(spark)
+        if current is None:
             return spark.createDataFrame([], schema.CURSOR_TEXT)
-        return spark.read.schema(schema.CURSOR_TEXT).parquet(f"{self.root}/snapshots/{snapshot}")
+        return spark.read.schema(schema.CURSOR_TEXT).parquet(f"{self.root}/snapshots/{current[1]}")
 
     def save(self, spark: SparkSession, cursors: DataFrame, saved_at: dt.datetime | None = None) -> int:
         """Write ``(city, next_date DATE)`` as a new snapshot, then commit it."""
-        current = self.latest_id(spark)
-        snapshot = 0 if current is None else current + 1
+        current = self.latest(spark)
+        snapshot = 0 if current is None else current[0] + 1
+        folder = f"{snapshot}-{uuid.uuid4().hex}"
         stamp = F.lit(saved_at) if saved_at is not None else F.current_timestamp()
         table = cursors.select(
             "city", day_text("next_date").alias("next_date"), stamp.cast("timestamp").alias("saved_at")
         )
-        table.write.mode("errorifexists").parquet(f"{self.root}/snapshots/{snapshot}")
-        commit = spark.createDataFrame([(snapshot, dt.datetime.now(dt.timezone.utc))], COMMIT)
+        table.write.mode("errorifexists").parquet(f"{self.root}/snapshots/{folder}")
+        commit = spark.createDataFrame([(snapshot, folder, dt.datetime.now(dt.timezone.utc))], COMMIT)
         commit.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/commits/{snapshot}")
-        self._known = snapshot
+        self._known = (snapshot, folder)
         return snapshot
