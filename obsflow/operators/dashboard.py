@@ -112,17 +112,18 @@ def resolve_requests(requests: DataFrame, positioned: DataFrame) -> DataFrame:
 
 def max_level(positioned: DataFrame) -> int:
     """Highest sparse-table level needed: floor(log2(most days of any city))."""
-    most = positioned.groupBy("city").count().agg(F.max("count")).first()[0]
-    return 0 if not most else int(most).bit_length() - 1
+    last = positioned.agg(F.max("position")).first()[0]
+    return 0 if last is None else int(last + 1).bit_length() - 1
 
 
 def range_table(positioned: DataFrame, stats: dict[str, tuple[str, str, str]], levels: int) -> DataFrame:
     """Sparse table ``(city, level, position, <stat>...)`` over each city's positions."""
     by_pos = Window.partitionBy("city").orderBy("position")
+    whole_city = by_pos.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     table = positioned.select(
         "city",
         "position",
-        F.count(F.lit(1)).over(Window.partitionBy("city")).alias("_n"),
+        F.count(F.lit(1)).over(whole_city).alias("_n"),
         *[_value(col, form).alias(f"{name}__0") for name, (col, _, form) in stats.items()],
     )
     for k in range(1, levels + 1):
@@ -154,7 +155,8 @@ def range_extremes(resolved: DataFrame, table: DataFrame, stats: dict[str, tuple
     """For each request with data, the statistics over its clamped range.
 
     Two left joins on ``(city, level, position)``: the block starting at
-    ``lo`` and the block ending at ``hi``.
+    ``lo`` and the block ending at ``hi``.  Both join the same table
+    DataFrame, so Spark builds and exchanges it once and reuses it.
     """
     level = (F.length(F.bin(F.col("rows"))) - 1).cast("int")
     keyed = resolved.where("has_data").select(
@@ -163,17 +165,21 @@ def range_extremes(resolved: DataFrame, table: DataFrame, stats: dict[str, tuple
         level.alias("level"),
         F.col("lo").alias("_left"),
         (F.col("hi") - _pow2(level) + 1).alias("_right"),
-    )
-    left = table.select(
-        "city", "level", F.col("position").alias("_left"), *[F.col(n).alias(f"{n}__l") for n in stats]
-    )
-    right = table.select(
-        "city", "level", F.col("position").alias("_right"), *[F.col(n).alias(f"{n}__r") for n in stats]
-    )
-    both = keyed.join(left, ["city", "level", "_left"], "left").join(right, ["city", "level", "_right"], "left")
+    ).alias("q")
+    blocks = table.select("city", "level", "position", *stats)
+    left, right = blocks.alias("a"), blocks.alias("b")
+
+    def on(side: str, start: str) -> Column:
+        return (
+            (F.col("q.city") == F.col(f"{side}.city"))
+            & (F.col("q.level") == F.col(f"{side}.level"))
+            & (F.col(f"q.{start}") == F.col(f"{side}.position"))
+        )
+
+    both = keyed.join(left, on("a", "_left"), "left").join(right, on("b", "_right"), "left")
     return both.select(
-        "request_id",
-        *[_combine(how)(F.col(f"{n}__l"), F.col(f"{n}__r")).alias(n) for n, (_, how, _) in stats.items()],
+        F.col("q.request_id").alias("request_id"),
+        *[_combine(how)(F.col(f"a.{n}"), F.col(f"b.{n}")).alias(n) for n, (_, how, _) in stats.items()],
     )
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from obsflow.functions import text as TX
 from obsflow.operators import dashboard as D
 from obsflow.operators import serving as S
+from obsflow.session import new_run_dir
 from obsflow.sources import tables as TB
 
 ALL_STATS = {**D.NUMERIC_STATS, **D.SPAN_STATS, **D.TEXT_STATS}
@@ -25,15 +26,26 @@ def _positioned(spark: SparkSession, folder: str) -> DataFrame:
     return S.positioned(TB.read_table(spark, folder, TB.DAILY_WEATHER))
 
 
-def _resolved(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    positioned = _positioned(spark, folder)
+def _stored_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """The positioned daily table, written once per run and read back.
+
+    Several steps read it (default city, day counts, the sparse table,
+    slices); storing it runs its shuffle and sort once and cuts the lineage.
+    """
+    path = f"{new_run_dir(spark, 'dashboard')}/positioned"
+    _positioned(spark, folder).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def _resolved(spark: SparkSession, folder: str, stored: bool = False) -> tuple[DataFrame, DataFrame]:
+    positioned = _stored_positions(spark, folder) if stored else _positioned(spark, folder)
     requests = TB.read_table(spark, folder, TB.DASHBOARD_REQUESTS)
     return D.resolve_requests(requests, positioned), positioned
 
 
 def _extremes(spark: SparkSession, folder: str, stats) -> tuple[DataFrame, DataFrame]:
-    resolved, positioned = _resolved(spark, folder)
-    levels = D.max_level(TB.read_table(spark, folder, TB.DAILY_WEATHER))
+    resolved, positioned = _resolved(spark, folder, stored=True)
+    levels = D.max_level(positioned)
     table = D.range_table(positioned, stats, levels)
     return resolved, D.range_extremes(resolved, table, stats)
 
