@@ -328,3 +328,36 @@ def city_scan(spark: SparkSession, folder: str) -> DataFrame:
 CITY_SCAN_SQL = _RESOLVED_SQL + """
 SELECT * FROM daily_weather WHERE city IN (SELECT city FROM resolved WHERE known)
 """
+
+
+def stat_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The six stat labels and three chart titles of every request with data."""
+    resolved, extremes = _extremes(spark, folder, dict(D.NUMERIC_STATS))
+    row = resolved.where("has_data").join(extremes, "request_id")
+    return row.select(
+        "request_id",
+        TX.label("max_temp", F.col("max_temp_c")).alias("max_temp_label"),
+        TX.label("min_temp", F.col("min_temp_c")).alias("min_temp_label"),
+        TX.label("max_humidity", F.col("max_humidity")).alias("max_humidity_label"),
+        TX.label("min_humidity", F.col("min_humidity")).alias("min_humidity_label"),
+        TX.label("max_wind", F.col("max_wind_kph")).alias("max_wind_label"),
+        TX.label("min_wind", F.col("min_wind_kph")).alias("min_wind_label"),
+        TX.title("temperature", F.col("city")).alias("temperature_title"),
+        TX.title("humidity", F.col("city")).alias("humidity_title"),
+        TX.title("wind", F.col("city")).alias("wind_title"),
+    )
+
+
+STAT_LABELS_SQL = _RESOLVED_SQL + f"""
+SELECT r.request_id,
+       'Maximum Temperature: ' || {_num_text('a.max_temp_c')} || '°C ' || chr(9) AS max_temp_label,
+       'Minimum Temperature: ' || {_num_text('a.min_temp_c')} || '°C ' || chr(9) AS min_temp_label,
+       'Maximum Humidity: ' || {_num_text('a.max_humidity')} || '% ' || chr(9) AS max_humidity_label,
+       'Minimum Humidity: ' || {_num_text('a.min_humidity')} || '% ' || chr(9) AS min_humidity_label,
+       'Maximum Wind Speed: ' || {_num_text('a.max_wind_kph')} || ' kph ' || chr(9) AS max_wind_label,
+       'Minimum Wind Speed: ' || {_num_text('a.min_wind_kph')} || ' kph ' || chr(9) AS min_wind_label,
+       'Average Temperature Over Time - ' || r.city AS temperature_title,
+       'Humidity Over Time - ' || r.city AS humidity_title,
+       'Wind Speed Over Time - ' || r.city AS wind_title
+FROM resolved r JOIN agg a ON a.request_id = r.request_id WHERE r.has_data
+"""

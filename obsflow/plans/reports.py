@@ -126,6 +126,21 @@ def city_day_grid(spark: SparkSession, folder: str) -> DataFrame:
 CITY_DAY_GRID_SQL = f"SELECT city, date, days_back FROM ({_GRID_SQL}) g"
 
 
+def lookback_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """The run's candidate days, newest first, derived from the listed cities' grid.
+
+    One row per lookback day with the number of listed cities it is a
+    candidate for; every day has them all.
+    """
+    grid = P.city_day_grid(_cities(spark, folder), RUN_DATE, LOOKBACK)
+    return grid.groupBy("days_back", "date").agg(F.count(F.lit(1)).alias("cities"))
+
+
+LOOKBACK_DATES_SQL = f"""
+SELECT days_back, date, count(*) AS cities FROM ({_GRID_SQL}) g GROUP BY days_back, date
+"""
+
+
 def fetch_plan(spark: SparkSession, folder: str) -> DataFrame:
     """The (city, day) pairs the next run must fetch."""
     return P.fetch_plan(_cities(spark, folder), _cursors(spark, folder), RUN_DATE, LOOKBACK)

@@ -82,3 +82,20 @@ class CursorStore:
         commit.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/commits/{snapshot}")
         self._known = (snapshot, folder)
         return snapshot
+
+
+def cursors_from_json(spark: SparkSession, path: str) -> DataFrame:
+    """Import cursor files holding one JSON object that maps city to ``YYYY-MM-DD`` text.
+
+    Returns ``(city, next_date TEXT)``, ready for the cursor loader.  A
+    missing path or a malformed file gives no rows; values stay text, so an
+    unreadable day is dropped later by the loader like any other.
+    """
+    try:
+        files = spark.read.text(path, wholetext=True)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return spark.createDataFrame([], "city string, next_date string")
+        raise
+    pairs = files.select(F.explode(F.from_json("value", "map<string,string>")).alias("city", "next_date"))
+    return pairs.select("city", "next_date")

@@ -89,3 +89,18 @@ class ServingTable:
         merged.withColumn("upto", F.lit(upto).cast("long")).write.mode("errorifexists").parquet(
             f"{self.base}/gen={gen}"
         )
+
+
+def write_keyed_store(rows: DataFrame, keyspace: str, table: str) -> None:
+    """Append rows to a keyed wide-column store whose primary key is (city, date).
+
+    The store upserts on its key, so this is last-write-wins per key when the
+    rows are already reduced to one per key.  Needs the store's Spark connector.
+    """
+    (
+        rows.select(*schema.OBSERVATION_COLUMNS)
+        .write.format("org.apache.spark.sql.cassandra")
+        .options(keyspace=keyspace, table=table)
+        .mode("append")
+        .save()
+    )

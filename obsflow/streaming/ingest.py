@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from obsflow import schema
 from obsflow.functions.messages import decode_value
 from obsflow.operators.serving import key_guard, latest_per_key
-from obsflow.sources.messages import MESSAGE
+from obsflow.sources.messages import MESSAGE, replay_text
 from obsflow.sources.serving import ServingTable
 
 
@@ -126,3 +126,11 @@ def run_ingest(spark: SparkSession, messages: DataFrame, paths: IngestPaths,
         if error is not None:
             raise RuntimeError(f"streaming query {query.id} failed: {error}")
     return table
+
+
+def follow_log(messages: DataFrame, available_now: bool = False) -> StreamingQuery:
+    """Print every message of a stream as text to the console, unparsed."""
+    writer = replay_text(messages).writeStream.format("console").option("truncate", "false")
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()

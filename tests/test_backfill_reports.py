@@ -12,6 +12,7 @@ from .conftest import as_rows, duck_for
 
 CASES = [
     ("city_day_grid", reports.city_day_grid, reports.CITY_DAY_GRID_SQL),
+    ("lookback_dates", reports.lookback_dates, reports.LOOKBACK_DATES_SQL),
     ("fetch_plan", reports.fetch_plan, reports.FETCH_PLAN_SQL),
     ("cursor_filter", reports.cursor_filter, reports.CURSOR_FILTER_SQL),
     ("plan_order", reports.plan_order, reports.PLAN_ORDER_SQL),

@@ -19,7 +19,7 @@ NAMES = [
     "dashboard_summary", "default_city", "range_clamp", "no_data_fallback", "temperature_extremes",
     "humidity_extremes", "wind_extremes", "extremes_as_text", "position_slice", "temperature_series",
     "humidity_series", "wind_series", "city_options", "distinct_cities", "max_index", "date_order",
-    "city_scan",
+    "city_scan", "stat_labels",
 ]
 
 

@@ -13,7 +13,7 @@ from obsflow.operators import cursors as C
 from obsflow.operators import planning as P
 from obsflow.operators import replies as RP
 from obsflow.plans import backfill as B
-from obsflow.sources.cursors import CursorStore
+from obsflow.sources.cursors import CursorStore, cursors_from_json
 from obsflow.sources.fetch import HttpTransport, RecordedTransport
 
 GOLDEN_BODY = json.dumps({
@@ -139,3 +139,16 @@ def test_cursor_store_keeps_the_old_snapshot_until_commit(spark):
     assert [r["next_date"] for r in CursorStore(root).read(spark).collect()] == ["2025-01-03"]
     merged = C.merge_cursors(CursorStore(root).read(spark), spark.createDataFrame([("B", dt.date(2025, 2, 1))], "city string, next_date date"))
     assert {r["city"] for r in merged.collect()} == {"A", "B"}
+
+
+def test_cursor_json_import(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with open(f"{root}/one.json", "w") as fh:
+        fh.write('{"city": "date"}')
+    with open(f"{root}/bad.json", "w") as fh:
+        fh.write("{not json")
+    assert [tuple(r) for r in cursors_from_json(spark, f"{root}/one.json").collect()] == [("city", "date")]
+    assert cursors_from_json(spark, f"{root}/bad.json").count() == 0
+    assert cursors_from_json(spark, f"{root}/missing.json").count() == 0
+    loaded = C.load_cursors(cursors_from_json(spark, f"{root}/one.json"))
+    assert loaded.count() == 0
