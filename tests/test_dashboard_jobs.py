@@ -52,7 +52,7 @@ def _answer(spark, stored, requests):
     positioned = S.positioned(stored)
     resolved = D.resolve_requests(requests, positioned)
     stats = {**D.NUMERIC_STATS, **D.SPAN_STATS, **D.TEXT_STATS}
-    table = D.range_table(positioned, stats, D.max_level(stored))
+    table = D.range_table(positioned, stats, D.max_level(positioned))
     extremes = D.range_extremes(resolved, table, stats)
     out = resolved.join(extremes, "request_id", "left")
     return {r["request_id"]: r for r in out.collect()}
