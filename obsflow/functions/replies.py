@@ -41,7 +41,7 @@ def parsed_reply(body: Column) -> Column:
     return F.from_json(body, schema.REPLY)
 
 
-def reply_columns(status: Column, body: Column) -> list[Column]:
+def reply_columns(body: Column) -> list[Column]:
     """Columns ``_keys`` and ``_reply``: the two parses of a body."""
     return [top_keys(body).alias("_keys"), parsed_reply(body).alias("_reply")]
 

@@ -16,7 +16,7 @@ from obsflow.functions import replies as R
 
 def _parsed(calls: DataFrame, keep: list[str]) -> DataFrame:
     """``calls`` restricted to ``keep`` plus the parsed body, with the parse computed once."""
-    fields = [F.col(c) for c in keep] + R.reply_columns(F.col("http_status"), F.col("body"))
+    fields = [F.col(c) for c in keep] + R.reply_columns(F.col("body"))
     if "http_status" not in keep:
         fields.append(F.col("http_status"))
     return calls.select(F.inline(F.array(F.struct(*fields))))
@@ -85,22 +85,6 @@ def call_summary(calls: DataFrame) -> DataFrame:
 
 def with_outcome(replies: DataFrame) -> DataFrame:
     """Fetched replies with ``success``, ``usable`` and ``reason`` columns, plus the parse."""
-    keep = [c for c in replies.columns]
-    parsed = _parsed(replies, keep)
+    parsed = _parsed(replies, list(replies.columns))
     keys, reply, status = F.col("_keys"), F.col("_reply"), F.col("http_status")
     return _flags(parsed).withColumn("reason", R.failure_reason(status, keys, reply))
-
-
-def failures(outcomes: DataFrame) -> DataFrame:
-    """Planned (city, date) pairs whose reply gives no record, with the reason."""
-    return outcomes.where(~F.col("usable")).select("city", "date", "days_back", "reason")
-
-
-def published_records(outcomes: DataFrame) -> DataFrame:
-    """Records of the usable replies: ``(city, req_date, fetch_id, date, ...)``."""
-    return outcomes.where("usable").select(
-        "city",
-        F.col("date").alias("req_date"),
-        "fetch_id",
-        *R.observation_fields(F.col("_reply")),
-    )

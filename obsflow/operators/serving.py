@@ -39,15 +39,13 @@ def latest_per_key(records: DataFrame, keys: tuple[str, ...] = ("city", "date"),
 def positioned(serving: DataFrame) -> DataFrame:
     """Each city's stored days numbered from 0 in date order: adds ``position`` (BIGINT).
 
-    Repeated (city, date) rows keep only the greatest ``seq``.  Both steps use
-    one window specification, so the table is shuffled and sorted once, by
-    city.
+    Repeated (city, date) rows are first reduced to the greatest ``seq`` by
+    ``latest_per_key``, which combines copies map-side; the window that
+    numbers the days then sees at most one row per city and day, so even a
+    city with many copies of its rows cannot overload one task.
     """
-    by_city = Window.partitionBy("city").orderBy("date", F.desc("seq"))
-    first_of_day = serving.withColumn("_prev", F.lag("date").over(by_city)).where(
-        F.col("_prev").isNull() | (F.col("_prev") != F.col("date"))
-    )
-    return first_of_day.drop("_prev").withColumn(
+    by_city = Window.partitionBy("city").orderBy("date")
+    return latest_per_key(serving).withColumn(
         "position", (F.row_number().over(by_city) - 1).cast("long")
     )
 

@@ -12,8 +12,9 @@ provided:
   request has a timeout.  The access key comes from a callable evaluated on the
   executor and never enters a column or an error text.
 
-``store_replies`` writes the replies once, so that publishing, failure
-reports and cursor updates read the stored result instead of fetching again.
+A backfill run stores the replies once (``plans.backfill.fetch_and_store``),
+so that publishing, failure reports and cursor updates read the stored result
+instead of fetching again.
 """
 
 from __future__ import annotations
@@ -26,7 +27,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsflow import schema
-from obsflow.functions.dates import day_text
 
 NO_REPLY = "no reply"
 
@@ -150,14 +150,3 @@ def _urllib_get(url: str, timeout: float) -> tuple[int, str]:
             return resp.status, resp.read().decode("utf-8")
     except urllib.error.HTTPError as err:
         return err.code, err.read().decode("utf-8", "replace")
-
-
-def store_replies(spark: SparkSession, replies: DataFrame, path: str) -> DataFrame:
-    """Write fetched replies once and read them back, cutting the lineage to the fetch."""
-    replies.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(schema.REPLY_ROW).parquet(path)
-
-
-def plan_text(plan: DataFrame) -> DataFrame:
-    """A plan as text columns, for logs and retry files."""
-    return plan.select("city", day_text("date").alias("date"), "days_back")

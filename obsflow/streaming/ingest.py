@@ -94,9 +94,14 @@ def start_archive(records: DataFrame, path: str, checkpoint: str, available_now:
 
 
 def start_serving(records: DataFrame, table: ServingTable, checkpoint: str,
-                  available_now: bool = True) -> StreamingQuery:
+                  available_now: bool = True, compact_every: int | None = None) -> StreamingQuery:
+    """The keyed-table sink; with ``compact_every``, every that many batches the
+    change log is folded into a new base generation so reads stay short."""
+
     def upsert(batch: DataFrame, batch_id: int) -> None:
         table.write_batch(accepted_latest(batch), batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            table.compact(batch.sparkSession)
 
     writer = records.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
     if available_now:
@@ -105,13 +110,13 @@ def start_serving(records: DataFrame, table: ServingTable, checkpoint: str,
 
 
 def run_ingest(spark: SparkSession, messages: DataFrame, paths: IngestPaths,
-               available_now: bool = True) -> ServingTable:
+               available_now: bool = True, compact_every: int | None = None) -> ServingTable:
     """Start both sinks over one parsed stream and wait; fail when either fails."""
     records = decode_messages(messages)
     table = ServingTable(paths.serving)
     queries = [
         start_archive(records, paths.archive, f"{paths.checkpoints}/archive", available_now),
-        start_serving(records, table, f"{paths.checkpoints}/serving", available_now),
+        start_serving(records, table, f"{paths.checkpoints}/serving", available_now, compact_every),
     ]
     try:
         while any(query.isActive for query in queries):

@@ -105,3 +105,17 @@ def test_restart_replay_and_late_rows(spark):
     assert sorted(map(tuple, table.read(spark).select("city", "humidity").collect())) == sorted(
         [("A", 11.0), ("A", 20.0), ("B", 30.0), ("A", 40.0)]
     )
+
+
+def test_ingest_fails_when_either_sink_fails(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source = f"{root}/log"
+    _write_messages(spark, source, [(1, "A", "2024-01-05", 10)])
+    paths = I.IngestPaths(f"{root}/archive", f"{root}/serving", f"{root}/checkpoints")
+
+    def broken(self, rows, batch_id):
+        raise OSError("keyed table unavailable")
+
+    monkeypatch.setattr(I.ServingTable, "write_batch", broken)
+    with pytest.raises(Exception):
+        I.run_ingest(spark, I.read_stream(spark, source), paths)
