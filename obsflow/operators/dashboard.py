@@ -120,22 +120,31 @@ def range_table(positioned: DataFrame, stats: dict[str, tuple[str, str, str]], l
     """Sparse table ``(city, level, position, <stat>...)`` over each city's positions."""
     by_pos = Window.partitionBy("city").orderBy("position")
     whole_city = by_pos.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    table = positioned.select(
+    # The build is heavy per byte, so it keeps the session's full shuffle
+    # parallelism instead of letting adaptive execution merge small partitions.
+    spark = positioned.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = positioned.repartition(parts, "city").select(
         "city",
         "position",
         F.count(F.lit(1)).over(whole_city).alias("_n"),
         *[_value(col, form).alias(f"{name}__0") for name, (col, _, form) in stats.items()],
     )
-    for k in range(1, levels + 1):
-        step = 1 << (k - 1)
-        table = table.withColumns(
-            {
-                f"{name}__{k}": _combine(how)(
-                    F.col(f"{name}__{k - 1}"), F.lead(F.col(f"{name}__{k - 1}"), step).over(by_pos)
-                )
-                for name, (_, how, _) in stats.items()
-            }
-        )
+    # Two levels per window operator: from level k-1 (blocks of h = 2^(k-1)
+    # rows) the values at i, i+h, i+2h and i+3h give level k (first two) and
+    # level k+1 (all four).
+    k = 1
+    while k <= levels:
+        h = 1 << (k - 1)
+        cols = {}
+        for name, (_, how, _) in stats.items():
+            prev = F.col(f"{name}__{k - 1}")
+            ahead = [F.lead(prev, j * h).over(by_pos) for j in (1, 2, 3)]
+            cols[f"{name}__{k}"] = _combine(how)(prev, ahead[0])
+            if k + 1 <= levels:
+                cols[f"{name}__{k + 1}"] = _combine(how)(prev, *ahead)
+        table = table.withColumns(cols)
+        k += 2
     blocks = F.array(
         *[
             F.struct(

@@ -95,7 +95,8 @@ def test_text_extremes_differ_from_numbers(spark):
 
 def test_range_extremes_match_brute_force_for_every_range(spark):
     d0 = dt.date(2024, 1, 1)
-    vals = [3.0, -1.0, 7.5, None, 2.0, 7.5, -4.0, 0.0, 11.0, float("nan"), 5.0]
+    base = [3.0, -1.0, 7.5, None, 2.0, 7.5, -4.0, 0.0, 11.0, float("nan"), 5.0]
+    vals = [None if v is None else v + (i // len(base)) * 0.5 for i, v in enumerate(base * 4)][:40]
     rows = [("K", d0 + dt.timedelta(days=i), v, v, v, v, i) for i, v in enumerate(vals)]
     n = len(vals)
     reqs = [(i * 100 + j, "K", i, j) for i in range(n) for j in range(i, n)]
