@@ -406,3 +406,34 @@ def backfill_catchup(spark: SparkSession, folder: str) -> DataFrame:
     return published.select("run_date", "city", "req_date", "fetch_id", "date")
 
 
+
+
+# The cursor chain of the daily runs as a recursive statement: state k holds
+# each listed city's cursor before run k; a run moves it to its run date when
+# the city has a successful reply among its due days.
+BACKFILL_CATCHUP_SQL = f"""
+WITH RECURSIVE
+latest AS (
+  SELECT * FROM ({_CALLS_SQL}) c
+  QUALIFY row_number() OVER (PARTITION BY city, req_date ORDER BY fetch_id DESC) = 1
+),
+state(k, city, cur) AS (
+  SELECT 0, l.city, {_PARSE_CURSOR.format(c="c.next_date")}
+  FROM city_list l LEFT JOIN fetch_cursors c ON c.city = l.city
+  UNION ALL
+  SELECT s.k + 1, s.city,
+         CASE WHEN EXISTS (
+           SELECT 1 FROM latest r
+           WHERE r.city = s.city AND r.ok AND r.obj
+             AND r.req_date BETWEEN CAST(DATE '2025-01-10' + s.k - 25 AS DATE)
+                                AND CAST(DATE '2025-01-10' + s.k - 1 AS DATE)
+             AND (s.cur IS NULL OR r.req_date >= s.cur))
+         THEN CAST(DATE '2025-01-10' + s.k AS DATE) ELSE s.cur END
+  FROM state s WHERE s.k < 10
+)
+SELECT CAST(DATE '2025-01-10' + s.k AS DATE) AS run_date, s.city, r.req_date, r.fetch_id, r.date
+FROM state s JOIN latest r ON r.city = s.city
+  AND r.req_date BETWEEN CAST(DATE '2025-01-10' + s.k - 25 AS DATE) AND CAST(DATE '2025-01-10' + s.k - 1 AS DATE)
+  AND (s.cur IS NULL OR r.req_date >= s.cur)
+WHERE r.ok AND r.obj AND r.fc AND r.day1
+"""

@@ -32,6 +32,7 @@ CASES = [
     ("cursor_save", reports.cursor_save, reports.CURSOR_SAVE_SQL),
     ("incremental_backfill", reports.incremental_backfill, reports.INCREMENTAL_BACKFILL_SQL),
     ("backfill_rerun_plan", reports.backfill_rerun_plan, reports.BACKFILL_RERUN_PLAN_SQL),
+    ("backfill_catchup", reports.backfill_catchup, reports.BACKFILL_CATCHUP_SQL),
 ]
 
 
