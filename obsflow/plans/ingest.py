@@ -26,7 +26,7 @@ from obsflow.streaming import ingest as I
 
 
 def _messages(spark: SparkSession, folder: str) -> DataFrame:
-    return M.read_files(spark, TB.table_path(folder, TB.WEATHER_MESSAGES))
+    return TB.spread(M.read_files(spark, TB.table_path(folder, TB.WEATHER_MESSAGES)))
 
 
 def _stream_source(folder: str) -> str:
@@ -98,7 +98,7 @@ LATEST_PER_KEY_SQL = _LATEST_SQL
 
 def topic_replay(spark: SparkSession, folder: str) -> DataFrame:
     """The raw log: every message's key and value as UTF-8 text, unparsed, with ``seq``."""
-    return M.replay_text(_messages(spark, folder))
+    return M.replay_text(M.read_files(spark, TB.table_path(folder, TB.WEATHER_MESSAGES)))
 
 
 TOPIC_REPLAY_SQL = """

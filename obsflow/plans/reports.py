@@ -45,7 +45,7 @@ def _cursors(spark, folder):
 
 
 def _calls(spark, folder):
-    return TB.read_table(spark, folder, TB.FETCH_RESPONSES)
+    return TB.spread(TB.read_table(spark, folder, TB.FETCH_RESPONSES))
 
 
 # --- SQL fragments shared by the statements below (DuckDB) -------------------
