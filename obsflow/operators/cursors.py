@@ -91,10 +91,15 @@ def merge_cursors(stored: DataFrame, advanced: DataFrame) -> DataFrame:
     """The cursor table after a run: ``(city, next_date DATE)``.
 
     Advanced cities get their new day; every other stored cursor is kept,
-    parsed, or null when it was unreadable.  One full outer join on ``city``.
+    parsed, or null when it was unreadable.  ``advanced`` may name a city
+    more than once (for instance one row per successful fetch): the union is
+    reduced by one aggregation on ``city``, combined map-side, so the update
+    costs a single shuffle.
     """
-    old = stored.select("city", parse_day("next_date").alias("_old"))
-    new = advanced.select("city", F.col("next_date").alias("_new"))
-    return old.join(new, "city", "full").select(
-        "city", F.coalesce("_new", "_old").alias("next_date")
+    old = stored.select(
+        "city", parse_day("next_date").alias("_old"), F.lit(None).cast("date").alias("_new")
+    )
+    new = advanced.select("city", F.lit(None).cast("date").alias("_old"), F.col("next_date").alias("_new"))
+    return old.unionByName(new).groupBy("city").agg(
+        F.coalesce(F.max("_new"), F.max("_old")).alias("next_date")
     )

@@ -126,8 +126,9 @@ def run_backfill(
     failed_pairs(fetched).write.mode("errorifexists").parquet(paths.failures)
 
     advanced = C.advance_cursors(fetched, as_of)
+    successes = fetched.where("success").select("city", F.lit(as_of).alias("next_date"))
     store = store or CursorStore(paths.cursors)
-    snapshot = store.save(spark, C.merge_cursors(stored_cursors, advanced))
+    snapshot = store.save(spark, C.merge_cursors(stored_cursors, successes))
     saved = store.read(spark).select("city", parse_day("next_date").alias("next_date"))
     return RunResult(
         fetched=fetched,

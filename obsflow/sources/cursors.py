@@ -78,8 +78,12 @@ class CursorStore:
             "city", day_text("next_date").alias("next_date"), stamp.cast("timestamp").alias("saved_at")
         )
         table.write.mode("errorifexists").parquet(f"{self.root}/snapshots/{folder}")
-        commit = spark.createDataFrame([(snapshot, folder, dt.datetime.now(dt.timezone.utc))], COMMIT)
-        commit.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/commits/{snapshot}")
+        commit = spark.range(1).select(
+            F.lit(snapshot).cast("long").alias("snapshot_id"),
+            F.lit(folder).alias("folder"),
+            F.current_timestamp().alias("committed_at"),
+        )
+        commit.write.mode("errorifexists").parquet(f"{self.root}/commits/{snapshot}")
         self._known = (snapshot, folder)
         return snapshot
 
