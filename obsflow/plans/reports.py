@@ -45,7 +45,13 @@ def _cursors(spark, folder):
 
 
 def _calls(spark, folder):
-    return TB.spread(TB.read_table(spark, folder, TB.FETCH_RESPONSES))
+    """Recorded calls for the reports that parse every body, spread over the cores."""
+    return TB.spread(_recorded(spark, folder))
+
+
+def _recorded(spark, folder):
+    """Recorded calls as the stand-in transport reads them: aggregated before any parse."""
+    return TB.read_table(spark, folder, TB.FETCH_RESPONSES)
 
 
 # --- SQL fragments shared by the statements below (DuckDB) -------------------
@@ -302,7 +308,7 @@ GROUP BY city, req_date
 
 def _fetch(spark: SparkSession, folder: str, job: str) -> DataFrame:
     plan = P.fetch_plan(_cities(spark, folder), _cursors(spark, folder), RUN_DATE, LOOKBACK)
-    transport = RecordedTransport(_calls(spark, folder))
+    transport = RecordedTransport(_recorded(spark, folder))
     path = f"{new_run_dir(spark, job)}/replies"
     return B.fetch_and_store(spark, plan, transport, RUN_DATE, LOOKBACK, path)
 
@@ -341,7 +347,7 @@ SELECT DISTINCT city, DATE '2025-01-20' AS next_date FROM ({_FETCH_SQL}) f WHERE
 
 
 def _run(spark: SparkSession, folder: str, job: str) -> B.RunResult:
-    transport = RecordedTransport(_calls(spark, folder))
+    transport = RecordedTransport(_recorded(spark, folder))
     paths = B.RunPaths.below(new_run_dir(spark, job))
     return B.run_backfill(spark, _cities(spark, folder), _cursors(spark, folder), transport,
                           RUN_DATE, LOOKBACK, paths)
@@ -380,7 +386,7 @@ def backfill_rerun_plan(spark: SparkSession, folder: str) -> DataFrame:
     """The plan of a second run on the same day, from the cursors the first run saved."""
     paths = B.RunPaths.below(new_run_dir(spark, "backfill_rerun_plan"))
     B.run_backfill(spark, _cities(spark, folder), _cursors(spark, folder),
-                   RecordedTransport(_calls(spark, folder)), RUN_DATE, LOOKBACK, paths)
+                   RecordedTransport(_recorded(spark, folder)), RUN_DATE, LOOKBACK, paths)
     saved = CursorStore(paths.cursors).read(spark)
     return P.fetch_plan(_cities(spark, folder), saved, RUN_DATE, LOOKBACK)
 
@@ -398,7 +404,7 @@ def backfill_catchup(spark: SparkSession, folder: str) -> DataFrame:
         spark,
         _cities(spark, folder),
         _cursors(spark, folder),
-        RecordedTransport(_calls(spark, folder)),
+        RecordedTransport(_recorded(spark, folder)),
         run_dates,
         LOOKBACK,
         new_run_dir(spark, "backfill_catchup"),
