@@ -24,6 +24,7 @@ from obsflow.plans import backfill as B
 from obsflow.session import new_run_dir
 from obsflow.sources import tables as TB
 from obsflow.sources.cursors import CursorStore
+from obsflow.sources import messages as M
 from obsflow.sources.fetch import RecordedTransport
 
 # Run date and lookback of the packaged reports; a scheduled run passes its own.
@@ -370,6 +371,17 @@ WHERE f.ok AND f.obj AND f.fc AND f.day1
 """
 
 
+def message_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """One backfill run's published messages as written: key and JSON value as text."""
+    paths = B.RunPaths.below(new_run_dir(spark, "message_publish"))
+    B.run_backfill(spark, _cities(spark, folder), _cursors(spark, folder),
+                   RecordedTransport(_recorded(spark, folder)), RUN_DATE, LOOKBACK, paths)
+    messages = M.read_files(spark, paths.messages)
+    return messages.select(
+        "topic", F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value")
+    )
+
+
 def cursor_save(spark: SparkSession, folder: str) -> DataFrame:
     """The cursor table saved by a run, as a new snapshot written after publishing."""
     return _run(spark, folder, "cursor_save").saved

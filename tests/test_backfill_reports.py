@@ -61,3 +61,19 @@ def test_rerun_plans_nothing_for_advanced_cities(spark, data_root):
     rerun = reports.backfill_rerun_plan(spark, folder)
     advanced = reports.cursor_advance(spark, folder)
     assert rerun.join(advanced, "city", "left_semi").count() == 0
+
+
+def test_published_messages_decode_to_the_published_records(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from obsflow import schema
+    from obsflow.functions.messages import decode_value
+
+    folder = os.path.join(data_root, "odd")
+    messages = reports.message_publish(spark, folder)
+    decoded = messages.select(F.col("key"), decode_value(F.col("value").cast("binary")).alias("r"))
+    assert decoded.where(F.col("key") != F.col("r.city")).count() == 0
+    records = reports.incremental_backfill(spark, folder).select(*schema.OBSERVATION_COLUMNS)
+    got = decoded.select("r.*")
+    assert got.count() == records.count() > 0
+    assert got.exceptAll(records).count() == 0 and records.exceptAll(got).count() == 0
