@@ -50,19 +50,25 @@ _FIELDS = ",\n       ".join(
     for c in schema.OBSERVATION_COLUMNS
 )
 
-DECODED_SQL = f"""
+def decoded_sql(carried: tuple[str, ...] = ()) -> str:
+    """The decoding statement, carrying extra message columns after ``seq``."""
+    extra = "".join(f", {c}" for c in carried)
+    return f"""
 WITH raw AS (
-  SELECT seq, regexp_replace(decode(value), ':\\s*NaN\\b', ': "NaN"', 'g') AS v FROM weather_messages
+  SELECT seq{extra}, regexp_replace(decode(value), ':\\s*NaN\\b', ': "NaN"', 'g') AS v FROM weather_messages
 ),
 parsed AS (
-  SELECT seq, CASE WHEN json_valid(v) AND json_type(CAST(v AS JSON)) = 'OBJECT' THEN CAST(v AS JSON) END AS j
+  SELECT seq{extra}, CASE WHEN json_valid(v) AND json_type(CAST(v AS JSON)) = 'OBJECT' THEN CAST(v AS JSON) END AS j
   FROM raw
 )
 SELECT {_FIELDS},
-       seq
+       seq{extra}
 FROM parsed
 """
 
+
+DECODED_SQL = decoded_sql()
+
 _ACCEPTED_SQL = f"SELECT * FROM ({DECODED_SQL}) d WHERE city <> '' AND date IS NOT NULL"
 
 _LATEST_SQL = f"""
