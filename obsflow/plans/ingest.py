@@ -115,7 +115,8 @@ SELECT seq, decode(key) AS key, decode(value) AS value FROM weather_messages
 def _ingest(spark: SparkSession, folder: str, job: str) -> tuple[I.IngestPaths, object]:
     root = new_run_dir(spark, job)
     paths = I.IngestPaths(f"{root}/archive", f"{root}/serving", f"{root}/checkpoints")
-    table = I.run_ingest(spark, I.read_stream(spark, _stream_source(folder)), paths)
+    cores = spark.sparkContext.defaultParallelism
+    table = I.run_ingest(spark, I.read_stream(spark, _stream_source(folder), partitions=cores), paths)
     return paths, table
 
 

@@ -53,12 +53,18 @@ class IngestPaths:
     checkpoints: str
 
 
-def read_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
-    """The message log as a stream from a folder (or glob) of Parquet message files."""
+def read_stream(spark: SparkSession, source: str, max_files: int | None = None,
+                partitions: int | None = None) -> DataFrame:
+    """The message log as a stream from a folder (or glob) of Parquet message files.
+
+    ``partitions`` spreads each micro-batch over that many tasks before the
+    JSON parse, for logs written as few large files.
+    """
     reader = spark.readStream.schema(MESSAGE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(source)
+    stream = reader.parquet(source)
+    return stream.repartition(partitions) if partitions else stream
 
 
 def read_broker_stream(spark: SparkSession, servers: str, topic: str, starting: str = "earliest") -> DataFrame:
