@@ -71,15 +71,18 @@ def _combine(how: str):
     return F.greatest if how == "max" else F.least
 
 
-def resolve_requests(requests: DataFrame, positioned: DataFrame) -> DataFrame:
+def resolve_requests(requests: DataFrame, stored: DataFrame) -> DataFrame:
     """Requests with the city resolved and the range clamped.
 
-    Columns: ``request_id``, ``requested_city``, ``city``, ``known``,
-    ``max_index``, ``lo``, ``hi`` (clamped, BIGINT), ``rows`` and ``has_data``.
-    The default city is a scalar subquery over the stored cities.
+    ``stored`` is any table of stored days with ``city`` and ``date`` (raw or
+    positioned); each city's number of distinct days comes from one
+    aggregation, so no window is needed here.  Columns: ``request_id``,
+    ``requested_city``, ``city``, ``known``, ``max_index``, ``lo``, ``hi``
+    (clamped, BIGINT), ``rows`` and ``has_data``.  The default city is a
+    scalar subquery over the stored cities.
     """
-    first_city = positioned.agg(F.min("city")).scalar()
-    days = positioned.groupBy("city").agg(F.count(F.lit(1)).alias("_days"))
+    days = stored.groupBy("city").agg(F.count_distinct("date").alias("_days"))
+    first_city = days.agg(F.min("city")).scalar()
     chosen = requests.select(
         "request_id",
         F.col("city").alias("requested_city"),

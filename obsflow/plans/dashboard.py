@@ -38,9 +38,10 @@ def _stored_positions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _resolved(spark: SparkSession, folder: str, stored: bool = False) -> tuple[DataFrame, DataFrame]:
-    positioned = _stored_positions(spark, folder) if stored else _positioned(spark, folder)
+    """Resolved requests, and the positioned days when ``stored`` (else the raw daily table)."""
+    days = _stored_positions(spark, folder) if stored else TB.read_table(spark, folder, TB.DAILY_WEATHER)
     requests = TB.read_table(spark, folder, TB.DASHBOARD_REQUESTS)
-    return D.resolve_requests(requests, positioned), positioned
+    return D.resolve_requests(requests, days), days
 
 
 def _extremes(spark: SparkSession, folder: str, stats) -> tuple[DataFrame, DataFrame]:
@@ -234,7 +235,7 @@ FROM resolved r JOIN agg a ON a.request_id = r.request_id WHERE r.has_data
 
 def position_slice(spark: SparkSession, folder: str) -> DataFrame:
     """The stored rows each request shows, with their position."""
-    resolved, positioned = _resolved(spark, folder)
+    resolved, positioned = _resolved(spark, folder, stored=True)
     rows = D.slices(resolved, positioned)
     return rows.select(
         "request_id", "city", "position", "date", "max_temp_c", "min_temp_c", "avg_temp_c",
@@ -249,7 +250,7 @@ FROM slices
 
 
 def _series(spark, folder, column):
-    resolved, positioned = _resolved(spark, folder)
+    resolved, positioned = _resolved(spark, folder, stored=True)
     return D.slices(resolved, positioned).select("request_id", "position", "date", column)
 
 
@@ -281,7 +282,7 @@ WIND_SERIES_SQL = _RESOLVED_SQL + "SELECT request_id, position, date, wind_kph F
 
 def city_options(spark: SparkSession, folder: str) -> DataFrame:
     """The city selector's options, one per stored city."""
-    return D.city_options(_positioned(spark, folder))
+    return D.city_options(TB.read_table(spark, folder, TB.DAILY_WEATHER))
 
 
 CITY_OPTIONS_SQL = "SELECT DISTINCT city AS label, city AS value FROM daily_weather"
@@ -297,8 +298,8 @@ DISTINCT_CITIES_SQL = "SELECT DISTINCT city FROM daily_weather"
 
 def max_index(spark: SparkSession, folder: str) -> DataFrame:
     """Each city's last row position: its number of stored days minus one."""
-    positioned = _positioned(spark, folder)
-    return positioned.groupBy("city").agg((F.count(F.lit(1)) - 1).alias("max_index"))
+    stored = TB.read_table(spark, folder, TB.DAILY_WEATHER)
+    return stored.groupBy("city").agg((F.count_distinct("date") - 1).alias("max_index"))
 
 
 MAX_INDEX_SQL = """
