@@ -17,6 +17,7 @@ twice and each later step has a short lineage.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -115,8 +116,13 @@ def run_backfill(
     paths: RunPaths,
     topic: str = TOPIC,
     store: CursorStore | None = None,
+    attempt: str | None = None,
 ) -> RunResult:
-    """One incremental backfill run; see the module docstring for its steps."""
+    """One incremental backfill run; see the module docstring for its steps.
+
+    The cursor commit records ``as_of`` and ``attempt``, which marks the run
+    as complete.
+    """
     plan = P.fetch_plan(cities, stored_cursors, as_of, lookback)
     fetched = fetch_and_store(spark, plan, transport, as_of, lookback, paths.replies)
 
@@ -128,7 +134,7 @@ def run_backfill(
     advanced = C.advance_cursors(fetched, as_of)
     successes = fetched.where("success").select("city", F.lit(as_of).alias("next_date"))
     store = store or CursorStore(paths.cursors)
-    snapshot = store.save(spark, C.merge_cursors(stored_cursors, successes))
+    snapshot = store.save(spark, C.merge_cursors(stored_cursors, successes), run_date=as_of, attempt=attempt)
     saved = store.read(spark).select("city", parse_day("next_date").alias("next_date"))
     return RunResult(
         fetched=fetched,
@@ -152,25 +158,31 @@ def catch_up(
 ) -> DataFrame:
     """Run the backfill once per run date, in order, each from the cursors the last one saved.
 
-    Each run stores its replies and failures under ``run_date=<day>`` folders;
-    messages and cursor snapshots are shared by all runs below ``root``.
-    Returns every published record with its ``run_date``, read from the
-    stored replies of all runs.
+    Each attempt at a run writes its replies and failures under
+    ``run_date=<day>/attempt=<id>``; messages and cursor snapshots are shared
+    below ``root``.  A run is complete once its cursor snapshot is committed,
+    so calling this again with the same ``root`` after a failure skips the
+    complete runs and continues from the last saved cursors; a failed
+    attempt's files are never read.  Returns every record published by a
+    complete run, with its ``run_date``.
     """
-    if isinstance(transport, RecordedTransport) and transport.latest is None and run_dates:
-        first = min(run_dates) - dt.timedelta(days=lookback)
-        last = max(run_dates) - dt.timedelta(days=1)
-        transport = transport.prepare(spark, f"{root}/recorded", first, last)
-    cursors = first_cursors
     store = CursorStore(f"{root}/cursors")
-    for as_of in run_dates:
-        part = f"run_date={as_of.isoformat()}"
-        paths = RunPaths(f"{root}/replies/{part}", f"{root}/failures/{part}",
-                         f"{root}/messages", store.root)
-        run_backfill(spark, cities, cursors, transport, as_of, lookback, paths, topic, store)
+    done = {r["run_date"] for r in store.commits(spark).select("run_date").distinct().collect()}
+    todo = [d for d in sorted(run_dates) if d not in done]
+    if isinstance(transport, RecordedTransport) and transport.latest is None and todo:
+        first = min(todo) - dt.timedelta(days=lookback)
+        last = max(todo) - dt.timedelta(days=1)
+        transport = transport.prepare(spark, f"{root}/recorded-{uuid.uuid4().hex}", first, last)
+    cursors = store.read(spark) if done else first_cursors
+    for as_of in todo:
+        attempt = "a" + uuid.uuid4().hex
+        part = f"run_date={as_of.isoformat()}/attempt={attempt}"
+        paths = RunPaths(f"{root}/replies/{part}", f"{root}/failures/{part}", f"{root}/messages", store.root)
+        run_backfill(spark, cities, cursors, transport, as_of, lookback, paths, topic, store, attempt)
         cursors = store.read(spark)
     fetched = spark.read.parquet(f"{root}/replies")
-    return fetched.where("usable").select(
+    complete = store.commits(spark).where(F.col("run_date").isin(list(run_dates))).select("run_date", "attempt")
+    return fetched.join(complete, ["run_date", "attempt"], "left_semi").where("usable").select(
         "run_date",
         "city",
         F.col("date").alias("req_date"),

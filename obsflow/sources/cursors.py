@@ -7,7 +7,9 @@ Layout below ``root``::
 
 A reader takes the greatest committed id, so the previous snapshot stays the
 current one until the new one is completely written.  A snapshot folder left
-behind by a failed save is never read and never collides with a later one.  Snapshot tables have the
+behind by a failed save is never read and never collides with a later one.
+A commit may name the run date and the attempt that produced it, so a
+sequence of runs can tell which runs are complete.  Snapshot tables have the
 same layout as an imported cursor table, so one loader serves both.
 """
 
@@ -28,6 +30,8 @@ COMMIT = T.StructType(
         T.StructField("snapshot_id", T.LongType(), False),
         T.StructField("folder", T.StringType(), False),
         T.StructField("committed_at", T.TimestampType(), False),
+        T.StructField("run_date", T.DateType(), True),
+        T.StructField("attempt", T.StringType(), True),
     ]
 )
 
@@ -49,6 +53,11 @@ class CursorStore:
                 return None
             raise
 
+    def commits(self, spark: SparkSession) -> DataFrame:
+        """Every commit so far: ``(snapshot_id, folder, committed_at, run_date, attempt)``."""
+        commits = self._commits(spark)
+        return commits if commits is not None else spark.createDataFrame([], COMMIT)
+
     def latest(self, spark: SparkSession) -> tuple[int, str] | None:
         """The greatest committed snapshot id and its folder; remembered after this store's own commit."""
         if self._known is not None:
@@ -68,7 +77,8 @@ class CursorStore:
             return spark.createDataFrame([], schema.CURSOR_TEXT)
         return spark.read.schema(schema.CURSOR_TEXT).parquet(f"{self.root}/snapshots/{current[1]}")
 
-    def save(self, spark: SparkSession, cursors: DataFrame, saved_at: dt.datetime | None = None) -> int:
+    def save(self, spark: SparkSession, cursors: DataFrame, saved_at: dt.datetime | None = None,
+             run_date: dt.date | None = None, attempt: str | None = None) -> int:
         """Write ``(city, next_date DATE)`` as a new snapshot, then commit it."""
         current = self.latest(spark)
         snapshot = 0 if current is None else current[0] + 1
@@ -82,6 +92,8 @@ class CursorStore:
             F.lit(snapshot).cast("long").alias("snapshot_id"),
             F.lit(folder).alias("folder"),
             F.current_timestamp().alias("committed_at"),
+            F.lit(run_date).cast("date").alias("run_date"),
+            F.lit(attempt).cast("string").alias("attempt"),
         )
         commit.write.mode("errorifexists").parquet(f"{self.root}/commits/{snapshot}")
         self._known = (snapshot, folder)

@@ -8,6 +8,7 @@ import os
 import re
 
 import pandas as pd
+import pytest
 
 from obsflow.plans import reports
 
@@ -74,3 +75,43 @@ def test_catchup_matches_simulation(spark, data_root):
     want = simulate(folder, run_dates, reports.LOOKBACK)
     assert sorted((tuple(r) for r in got), key=repr) == want
     assert len(want) > 0
+
+
+def test_catchup_resumes_after_a_failed_run(spark, data_root, monkeypatch):
+    import tempfile
+
+    from obsflow.plans import backfill as B
+    from obsflow.sources import tables as TB
+    from obsflow.sources.cursors import CursorStore
+    from obsflow.sources.fetch import RecordedTransport
+
+    folder = os.path.join(data_root, "odd")
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    run_dates = [dt.date(2025, 1, 10) + dt.timedelta(days=i) for i in range(6)]
+    broken_day = run_dates[3]
+    real_save = CursorStore.save
+
+    def failing_save(self, spark_, cursors, saved_at=None, run_date=None, attempt=None):
+        if run_date == broken_day:
+            raise OSError("lost the driver while saving cursors")
+        return real_save(self, spark_, cursors, saved_at, run_date, attempt)
+
+    def run():
+        return B.catch_up(
+            spark,
+            TB.read_table(spark, folder, TB.CITY_LIST),
+            TB.read_table(spark, folder, TB.FETCH_CURSORS),
+            RecordedTransport(TB.read_table(spark, folder, TB.FETCH_RESPONSES)),
+            run_dates,
+            25,
+            root,
+        )
+
+    monkeypatch.setattr(CursorStore, "save", failing_save)
+    with pytest.raises(OSError):
+        run()
+    monkeypatch.setattr(CursorStore, "save", real_save)
+    got = run().select("run_date", "city", "req_date", "fetch_id", "date").collect()
+    assert sorted((tuple(r) for r in got), key=repr) == simulate(folder, run_dates, 25)
+    commits = CursorStore(f"{root}/cursors").commits(spark)
+    assert commits.count() == len(run_dates) == commits.select("run_date").distinct().count()
