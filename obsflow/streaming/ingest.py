@@ -24,20 +24,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from obsflow import schema
 from obsflow.functions.messages import decode_value
+from obsflow.operators.quality import arrival_day
 from obsflow.operators.serving import key_guard, latest_per_key
 from obsflow.sources.messages import MESSAGE, replay_text
 from obsflow.sources.serving import ServingTable
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
-    """Messages as records: ``seq`` and the 14 observation columns.
+def decode_messages(messages: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Messages as records: the 14 observation columns, ``seq`` and any ``carry`` columns.
 
     The value is parsed once; ``inline`` expands the struct so that a filter
     placed after it does not repeat the parse.  A null, empty or unreadable
     value gives a record whose columns are all null.
     """
-    flat = messages.select("seq", F.inline(F.array(decode_value(F.col("value")))))
-    return flat.select(*schema.OBSERVATION_COLUMNS, "seq")
+    flat = messages.select("seq", *carry, F.inline(F.array(decode_value(F.col("value")))))
+    return flat.select(*schema.OBSERVATION_COLUMNS, "seq", *carry)
 
 
 def accepted_latest(records: DataFrame) -> DataFrame:
@@ -88,9 +89,18 @@ def read_broker_stream(spark: SparkSession, servers: str, topic: str, starting:
 
 
 def start_archive(records: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append every record to Parquet, partitioned by the UTC month the message arrived.
+
+    Arrival-month folders let retention and reprocessing work on whole months
+    of the log without reading the rest of it; months rather than days keep a
+    replay of a long log from writing a small file per task and day.
+    """
     writer = (
-        records.writeStream.format("parquet")
+        records.withColumn("arrival_month", F.trunc(arrival_day(F.col("timestamp")), "month"))
+        .drop("timestamp")
+        .writeStream.format("parquet")
         .outputMode("append")
+        .partitionBy("arrival_month")
         .option("path", path)
         .option("checkpointLocation", checkpoint)
     )
@@ -105,7 +115,7 @@ def start_serving(records: DataFrame, table: ServingTable, checkpoint: str,
     change log is folded into a new base generation so reads stay short."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.write_batch(accepted_latest(batch), batch_id)
+        table.write_batch(accepted_latest(batch.drop("timestamp")), batch_id)
         if compact_every and (batch_id + 1) % compact_every == 0:
             table.compact(batch.sparkSession)
 
@@ -118,7 +128,7 @@ def start_serving(records: DataFrame, table: ServingTable, checkpoint: str,
 def run_ingest(spark: SparkSession, messages: DataFrame, paths: IngestPaths,
                available_now: bool = True, compact_every: int | None = None) -> ServingTable:
     """Start both sinks over one parsed stream and wait; fail when either fails."""
-    records = decode_messages(messages)
+    records = decode_messages(messages, carry=("timestamp",))
     table = ServingTable(paths.serving)
     queries = [
         start_archive(records, paths.archive, f"{paths.checkpoints}/archive", available_now),
