@@ -87,7 +87,9 @@ class HttpTransport:
 
     ``get`` takes a URL and a timeout and returns ``(status, body)``; by
     default it is ``urllib``.  ``partitions`` bounds how many requests run at
-    once across the cluster.
+    once across the cluster.  With ``retries``, a call that fails without a
+    reply, is throttled (429) or meets a server error (5xx) is tried again
+    after ``backoff`` seconds, doubling each time; the last outcome is kept.
     """
 
     def __init__(
@@ -97,7 +99,11 @@ class HttpTransport:
         partitions: int = 8,
         timeout: float = 30.0,
         get: Callable[[str, float], tuple[int, str]] | None = None,
+        retries: int = 0,
+        backoff: float = 1.0,
     ):
+        self.retries = retries
+        self.backoff = backoff
         self.base = base
         self.key = key
         self.partitions = partitions
@@ -108,6 +114,7 @@ class HttpTransport:
         from obsflow.functions.urls import history_url
 
         base, key, timeout, get = self.base, self.key, self.timeout, self.get or _urllib_get
+        retries, backoff = self.retries, self.backoff
         requests = plan.select(
             "city", "date", "days_back", history_url(base, "city", "date").alias("url")
         ).repartition(self.partitions, "city", "date")
@@ -117,15 +124,10 @@ class HttpTransport:
             for batch in batches:
                 statuses, bodies, errors = [], [], []
                 for url in batch["url"]:
-                    try:
-                        status, body = get(f"{url}&key={secret}", timeout)
-                        statuses.append(status)
-                        bodies.append(body)
-                        errors.append(None if 200 <= status < 300 else f"HTTP {status}")
-                    except Exception as exc:  # the reason is kept, the key is not
-                        statuses.append(None)
-                        bodies.append(None)
-                        errors.append(type(exc).__name__ + ": " + str(exc).replace(secret, "***"))
+                    status, body, error = _call(get, f"{url}&key={secret}", timeout, secret, retries, backoff)
+                    statuses.append(status)
+                    bodies.append(body)
+                    errors.append(error)
                 yield pd.DataFrame(
                     {
                         "city": batch["city"],
@@ -141,6 +143,27 @@ class HttpTransport:
         return requests.mapInPandas(call, schema.REPLY_ROW)
 
 
+def _call(get, url: str, timeout: float, secret: str, retries: int, backoff: float):
+    """One request with bounded retries: ``(status, body, error)``; the key never reaches the error."""
+    import time
+
+    delay = backoff
+    for attempt in range(retries + 1):
+        try:
+            status, body = get(url, timeout)
+            error = None if 200 <= status < 300 else f"HTTP {status}"
+            again = status == 429 or status >= 500
+        except Exception as exc:  # the reason is kept, the key is not
+            status, body = None, None
+            error = type(exc).__name__ + ": " + str(exc).replace(secret, "***")
+            again = True
+        if not again or attempt == retries:
+            return status, body, error
+        time.sleep(delay)
+        delay *= 2
+    return status, body, error
+
+
 def _urllib_get(url: str, timeout: float) -> tuple[int, str]:
     import urllib.error
     import urllib.request

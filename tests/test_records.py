@@ -152,3 +152,20 @@ def test_cursor_json_import(spark):
     assert cursors_from_json(spark, f"{root}/missing.json").count() == 0
     loaded = C.load_cursors(cursors_from_json(spark, f"{root}/one.json"))
     assert loaded.count() == 0
+
+
+def test_http_transport_retries_throttled_calls(spark):
+    calls = {"n": 0}
+
+    def flaky_get(url, timeout):
+        calls["n"] += 1
+        return (429, "") if "dt=2025-01-19" in url and calls["n"] < 3 else (200, GOLDEN_BODY)
+
+    plan = spark.createDataFrame([("Minsk", dt.date(2025, 1, 19), 1)], "city string, date date, days_back int")
+    transport = HttpTransport("https://h/v1/history.json", lambda: "k", partitions=1, get=flaky_get,
+                              retries=3, backoff=0.01)
+    row = transport.fetch(plan).first()
+    assert row["http_status"] == 200 and row["error"] is None
+    no_retry = HttpTransport("https://h/v1/history.json", lambda: "k", partitions=1,
+                             get=lambda url, t: (503, "busy")).fetch(plan).first()
+    assert no_retry["http_status"] == 503 and no_retry["error"] == "HTTP 503"
