@@ -18,10 +18,12 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 from obsflow import schema
 from obsflow.functions import replies as R
@@ -127,14 +129,31 @@ def run_backfill(
     fetched = fetch_and_store(spark, plan, transport, as_of, lookback, paths.replies)
 
     records = published_records(fetched)
-    publish_files(records.select(*schema.OBSERVATION_COLUMNS), paths.messages, topic)
-
-    failed_pairs(fetched).write.mode("errorifexists").parquet(paths.failures)
-
-    advanced = C.advance_cursors(fetched, as_of)
     successes = fetched.where("success").select("city", F.lit(as_of).alias("next_date"))
     store = store or CursorStore(paths.cursors)
-    snapshot = store.save(spark, C.merge_cursors(stored_cursors, successes), run_date=as_of, attempt=attempt)
+
+    # Publishing, the failure report and the new cursor snapshot's files are
+    # independent writes and run as concurrent Spark jobs.  The snapshot only
+    # becomes current with its commit, after publishing has succeeded.
+    inherit = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        published = pool.submit(
+            inherit(publish_files),
+            records.select(*schema.OBSERVATION_COLUMNS),
+            paths.messages,
+            topic,
+        )
+        reported = pool.submit(
+            inherit(lambda: failed_pairs(fetched).write.mode("errorifexists").parquet(paths.failures))
+        )
+        staged = pool.submit(
+            inherit(store.stage), spark, C.merge_cursors(stored_cursors, successes)
+        )
+        published.result()
+        reported.result()
+        staged_snapshot = staged.result()
+    snapshot = store.commit(spark, staged_snapshot, run_date=as_of, attempt=attempt)
+    advanced = C.advance_cursors(fetched, as_of)
     saved = store.read(spark).select("city", parse_day("next_date").alias("next_date"))
     return RunResult(
         fetched=fetched,

@@ -77,9 +77,8 @@ class CursorStore:
             return spark.createDataFrame([], schema.CURSOR_TEXT)
         return spark.read.schema(schema.CURSOR_TEXT).parquet(f"{self.root}/snapshots/{current[1]}")
 
-    def save(self, spark: SparkSession, cursors: DataFrame, saved_at: dt.datetime | None = None,
-             run_date: dt.date | None = None, attempt: str | None = None) -> int:
-        """Write ``(city, next_date DATE)`` as a new snapshot, then commit it."""
+    def stage(self, spark: SparkSession, cursors: DataFrame, saved_at: dt.datetime | None = None) -> tuple[int, str]:
+        """Write ``(city, next_date DATE)`` as the next snapshot's files; invisible until committed."""
         current = self.latest(spark)
         snapshot = 0 if current is None else current[0] + 1
         folder = f"{snapshot}-{uuid.uuid4().hex}"
@@ -88,6 +87,12 @@ class CursorStore:
             "city", day_text("next_date").alias("next_date"), stamp.cast("timestamp").alias("saved_at")
         )
         table.write.mode("errorifexists").parquet(f"{self.root}/snapshots/{folder}")
+        return snapshot, folder
+
+    def commit(self, spark: SparkSession, staged: tuple[int, str], run_date: dt.date | None = None,
+               attempt: str | None = None) -> int:
+        """Make a staged snapshot the current one."""
+        snapshot, folder = staged
         commit = spark.range(1).select(
             F.lit(snapshot).cast("long").alias("snapshot_id"),
             F.lit(folder).alias("folder"),
@@ -99,6 +104,11 @@ class CursorStore:
         self._known = (snapshot, folder)
         return snapshot
 
+    def save(self, spark: SparkSession, cursors: DataFrame, saved_at: dt.datetime | None = None,
+             run_date: dt.date | None = None, attempt: str | None = None) -> int:
+        """Write ``(city, next_date DATE)`` as a new snapshot, then commit it."""
+        return self.commit(spark, self.stage(spark, cursors, saved_at), run_date, attempt)
+
 
 def cursors_from_json(spark: SparkSession, path: str) -> DataFrame:
     """Import cursor files holding one JSON object that maps city to ``YYYY-MM-DD`` text.

@@ -89,12 +89,12 @@ def test_catchup_resumes_after_a_failed_run(spark, data_root, monkeypatch):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     run_dates = [dt.date(2025, 1, 10) + dt.timedelta(days=i) for i in range(6)]
     broken_day = run_dates[3]
-    real_save = CursorStore.save
+    real_commit = CursorStore.commit
 
-    def failing_save(self, spark_, cursors, saved_at=None, run_date=None, attempt=None):
+    def failing_commit(self, spark_, staged, run_date=None, attempt=None):
         if run_date == broken_day:
             raise OSError("lost the driver while saving cursors")
-        return real_save(self, spark_, cursors, saved_at, run_date, attempt)
+        return real_commit(self, spark_, staged, run_date, attempt)
 
     def run():
         return B.catch_up(
@@ -107,10 +107,10 @@ def test_catchup_resumes_after_a_failed_run(spark, data_root, monkeypatch):
             root,
         )
 
-    monkeypatch.setattr(CursorStore, "save", failing_save)
+    monkeypatch.setattr(CursorStore, "commit", failing_commit)
     with pytest.raises(OSError):
         run()
-    monkeypatch.setattr(CursorStore, "save", real_save)
+    monkeypatch.setattr(CursorStore, "commit", real_commit)
     got = run().select("run_date", "city", "req_date", "fetch_id", "date").collect()
     assert sorted((tuple(r) for r in got), key=repr) == simulate(folder, run_dates, 25)
     commits = CursorStore(f"{root}/cursors").commits(spark)
