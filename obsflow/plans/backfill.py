@@ -8,10 +8,13 @@ One run on ``as_of``:
 3. publish the usable records as keyed JSON messages;
 4. write the failed pairs with their reason (a valid plan for a retry);
 5. advance the cursors of cities with at least one successful fetch and save
-   the cursor table as a new snapshot, only after publishing succeeded.
+   the cursor table as a new snapshot, committed only after publishing
+   succeeded.
 
 Every step after the fetch reads the stored replies, so nothing is fetched
-twice and each later step has a short lineage.
+twice and each later step has a short lineage.  Steps 3, 4 and the writing of
+the snapshot's files run as concurrent Spark jobs; the commit that makes the
+snapshot current waits for them.
 """
 
 from __future__ import annotations
