@@ -166,32 +166,22 @@ def range_table(positioned: DataFrame, stats: dict[str, tuple[str, str, str]], l
 def range_extremes(resolved: DataFrame, table: DataFrame, stats: dict[str, tuple[str, str, str]]) -> DataFrame:
     """For each request with data, the statistics over its clamped range.
 
-    Two left joins on ``(city, level, position)``: the block starting at
-    ``lo`` and the block ending at ``hi``.  Both join the same table
-    DataFrame, so Spark builds and exchanges it once and reuses it.
+    A range of ``rows`` positions is covered by two blocks of level
+    ``k = floor(log2(rows))``: the one starting at ``lo`` and the one ending
+    at ``hi``.  Each request contributes both block keys, one equi-join on
+    ``(city, level, position)`` fetches them, and an aggregation per request
+    combines the pair, so the table has a single consumer and is built once.
     """
     level = (F.length(F.bin(F.col("rows"))) - 1).cast("int")
     keyed = resolved.where("has_data").select(
         "request_id",
         "city",
         level.alias("level"),
-        F.col("lo").alias("_left"),
-        (F.col("hi") - _pow2(level) + 1).alias("_right"),
-    ).alias("q")
-    blocks = table.select("city", "level", "position", *stats)
-    left, right = blocks.alias("a"), blocks.alias("b")
-
-    def on(side: str, start: str) -> Column:
-        return (
-            (F.col("q.city") == F.col(f"{side}.city"))
-            & (F.col("q.level") == F.col(f"{side}.level"))
-            & (F.col(f"q.{start}") == F.col(f"{side}.position"))
-        )
-
-    both = keyed.join(left, on("a", "_left"), "left").join(right, on("b", "_right"), "left")
-    return both.select(
-        F.col("q.request_id").alias("request_id"),
-        *[_combine(how)(F.col(f"a.{n}"), F.col(f"b.{n}")).alias(n) for n, (_, how, _) in stats.items()],
+        F.explode(F.array(F.col("lo"), F.col("hi") - _pow2(level) + 1)).alias("position"),
+    )
+    blocks = keyed.join(table.select("city", "level", "position", *stats), ["city", "level", "position"])
+    return blocks.groupBy("request_id").agg(
+        *[(F.max if how == "max" else F.min)(n).alias(n) for n, (_, how, _) in stats.items()]
     )
 
 
