@@ -33,7 +33,8 @@ def _stored_positions(spark: SparkSession, folder: str) -> DataFrame:
     slices); storing it runs its shuffle and sort once and cuts the lineage.
     """
     path = f"{new_run_dir(spark, 'dashboard')}/positioned"
-    _positioned(spark, folder).write.mode("errorifexists").parquet(path)
+    # Sorted by city within files, so row-group statistics prune city filters.
+    _positioned(spark, folder).sortWithinPartitions("city", "position").write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

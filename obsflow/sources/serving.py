@@ -85,7 +85,7 @@ class ServingTable:
         gen = 0
         if _exists(spark, self.base):
             gen = (spark.read.parquet(self.base).agg(F.max("gen")).first()[0] or 0) + 1
-        merged = self.read(spark)
+        merged = self.read(spark).sortWithinPartitions("city", "date")
         merged.withColumn("upto", F.lit(upto).cast("long")).write.mode("errorifexists").parquet(
             f"{self.base}/gen={gen}"
         )

@@ -69,7 +69,12 @@ def read_stream(spark: SparkSession, source: str, max_files: int | None = None,
 
 
 def read_broker_stream(spark: SparkSession, servers: str, topic: str, starting: str = "earliest") -> DataFrame:
-    """The message log as a stream from a broker topic, from ``starting`` offsets."""
+    """The message log as a stream from a broker topic, from ``starting`` offsets.
+
+    ``seq`` combines partition and offset.  Offsets order messages only within
+    a partition; messages are keyed by city, so all of a city's messages share
+    a partition and ``seq`` orders every (city, date) correctly.
+    """
     return (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
