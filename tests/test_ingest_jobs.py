@@ -119,3 +119,16 @@ def test_ingest_fails_when_either_sink_fails(spark, monkeypatch):
     monkeypatch.setattr(I.ServingTable, "write_batch", broken)
     with pytest.raises(Exception):
         I.run_ingest(spark, I.read_stream(spark, source), paths)
+
+
+def test_auto_compaction_keeps_reads_the_same(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source = f"{root}/log"
+    paths = I.IngestPaths(f"{root}/archive", f"{root}/serving", f"{root}/checkpoints")
+    _write_messages(spark, source, [(1, "A", "2024-01-05", 10), (2, "B", "2024-01-05", 20)])
+    I.run_ingest(spark, I.read_stream(spark, source), paths, compact_every=1)
+    _write_messages(spark, source, [(3, "A", "2024-01-05", 12), (4, "C", "2024-01-07", 30)])
+    table = I.run_ingest(spark, I.read_stream(spark, source), paths, compact_every=1)
+    assert spark.read.parquet(f"{paths.serving}/base").select("gen").distinct().count() == 2
+    served = {(r["city"], r["humidity"]) for r in table.read(spark).collect()}
+    assert served == {("A", 12.0), ("B", 20.0), ("C", 30.0)}
