@@ -139,10 +139,17 @@ def run_ingest(spark: SparkSession, messages: DataFrame, paths: IngestPaths,
         start_archive(records, paths.archive, f"{paths.checkpoints}/archive", available_now),
         start_serving(records, table, f"{paths.checkpoints}/serving", available_now, compact_every),
     ]
+    # Wait on these two queries only (not on every query of the session), and
+    # stop the other one as soon as either fails.
     try:
         while any(query.isActive for query in queries):
-            spark.streams.awaitAnyTermination()
-            spark.streams.resetTerminated()
+            if any(query.exception() is not None for query in queries):
+                break
+            waiting = next(query for query in queries if query.isActive)
+            try:
+                waiting.awaitTermination(1)
+            except Exception:
+                break
     finally:
         for query in queries:
             if query.isActive:
