@@ -123,6 +123,9 @@ def test_run_then_rerun_plans_nothing_for_advanced_cities(spark):
     assert {r["city"] for r in rerun.collect()} == {"B"} and rerun.count() == 25
     messages = spark.read.parquet(f"{root}/messages")
     assert messages.select(F.col("key").cast("string")).first()[0] == "A"
+    # The failure report is itself a plan: a retry fetches exactly those pairs.
+    retry = RecordedTransport(calls).fetch(result.failures.select("city", "date", "days_back"))
+    assert sorted((r["city"], r["date"]) for r in retry.collect()) == sorted(reasons)
 
 
 def test_cursor_store_keeps_the_old_snapshot_until_commit(spark):
