@@ -130,17 +130,60 @@ def start_serving(records: DataFrame, table: ServingTable, checkpoint: str,
     return writer.start()
 
 
+def start_combined(records: DataFrame, archive: str, table: ServingTable, checkpoint: str,
+                   available_now: bool = True, compact_every: int | None = None) -> StreamingQuery:
+    """One query writing both sinks from each micro-batch, so the log is read and parsed once.
+
+    The batch is persisted for its two writes.  The archive gets a folder per
+    micro-batch (``batch=<id>/arrival_month=<month>``), overwritten when a
+    batch is replayed, so it stays exactly-once without a file-sink log.
+    """
+
+    def both(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            (
+                batch.withColumn("arrival_month", F.trunc(arrival_day(F.col("timestamp")), "month"))
+                .drop("timestamp")
+                .write.mode("overwrite")
+                .partitionBy("arrival_month")
+                .parquet(f"{archive}/batch={batch_id}")
+            )
+            table.write_batch(accepted_latest(batch.drop("timestamp")), batch_id)
+        finally:
+            batch.unpersist()
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            table.compact(batch.sparkSession)
+
+    writer = records.writeStream.foreachBatch(both).option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
 def run_ingest(spark: SparkSession, messages: DataFrame, paths: IngestPaths,
-               available_now: bool = True, compact_every: int | None = None) -> ServingTable:
-    """Start both sinks over one parsed stream and wait; fail when either fails."""
+               available_now: bool = True, compact_every: int | None = None,
+               combined: bool = False) -> ServingTable:
+    """Start the sinks over one parsed stream and wait; fail when either fails.
+
+    By default the archive and the keyed table are two independent queries
+    with their own checkpoints, so either can run ahead of the other.  With
+    ``combined`` one query writes both and the log is read once.
+    """
     records = decode_messages(messages, carry=("timestamp",))
     table = ServingTable(paths.serving)
-    queries = [
-        start_archive(records, paths.archive, f"{paths.checkpoints}/archive", available_now),
-        start_serving(records, table, f"{paths.checkpoints}/serving", available_now, compact_every),
-    ]
-    # Wait on these two queries only (not on every query of the session), and
-    # stop the other one as soon as either fails.
+    if combined:
+        queries = [
+            start_combined(records, paths.archive, table, f"{paths.checkpoints}/combined",
+                           available_now, compact_every)
+        ]
+    else:
+        queries = [
+            start_archive(records, paths.archive, f"{paths.checkpoints}/archive", available_now),
+            start_serving(records, table, f"{paths.checkpoints}/serving", available_now, compact_every),
+        ]
+    # Wait on these queries only (not on every query of the session), and
+    # stop the others as soon as one fails.
     try:
         while any(query.isActive for query in queries):
             if any(query.exception() is not None for query in queries):

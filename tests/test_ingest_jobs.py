@@ -132,3 +132,17 @@ def test_auto_compaction_keeps_reads_the_same(spark):
     assert spark.read.parquet(f"{paths.serving}/base").select("gen").distinct().count() == 2
     served = {(r["city"], r["humidity"]) for r in table.read(spark).collect()}
     assert served == {("A", 12.0), ("B", 20.0), ("C", 30.0)}
+
+
+def test_combined_mode_matches_two_queries(spark, data_root):
+    folder = os.path.join(data_root, "odd")
+    source = os.path.join(folder, "weather_messages.parquet*")
+    results = {}
+    for combined in (False, True):
+        root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        paths = I.IngestPaths(f"{root}/archive", f"{root}/serving", f"{root}/checkpoints")
+        table = I.run_ingest(spark, I.read_stream(spark, source, max_files=1), paths, combined=combined)
+        archive = spark.read.parquet(paths.archive).select(*schema.OBSERVATION_COLUMNS, "seq")
+        results[combined] = (as_rows(table.read(spark).collect()), as_rows(archive.collect()))
+    assert results[True] == results[False]
+    assert len(results[True][1]) == spark.read.parquet(os.path.join(folder, "weather_messages.parquet")).count()
