@@ -85,6 +85,7 @@ def test_request_url_encoding(spark):
 
 
 def test_http_transport_keeps_the_key_out(spark):
+    # A made-up access key for the test.
     secret = "made-up-key-123"
 
     def fake_get(url, timeout):
