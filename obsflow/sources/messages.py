@@ -41,14 +41,28 @@ def to_messages(records: DataFrame, topic: str) -> DataFrame:
     )
 
 
+def _next_seq(spark: SparkSession, folder: str) -> int:
+    """One past the greatest ``seq`` already in a message folder, or 0 for a new folder."""
+    try:
+        top = spark.read.schema(MESSAGE).parquet(folder).agg(F.max("seq")).first()[0]
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return 0
+        raise
+    return 0 if top is None else top + 1
+
+
 def publish_files(records: DataFrame, folder: str, topic: str) -> None:
-    """Append records to a message folder.
+    """Append records to a message folder (one writer at a time).
 
-    ``seq`` is unique and increasing within one publish; ``timestamp`` is the
-    publish time, which orders publishes.
+    ``seq`` continues after the greatest one already in the folder, so every
+    message is newer than all earlier ones, as offsets are in a broker log;
+    within one publish it is unique and increasing.  ``timestamp`` is the
+    publish time.
     """
+    base = _next_seq(records.sparkSession, folder)
     messages = to_messages(records, topic).select(
-        F.monotonically_increasing_id().alias("seq"),
+        (F.lit(base).cast("long") + F.monotonically_increasing_id()).alias("seq"),
         "key",
         "value",
         "topic",

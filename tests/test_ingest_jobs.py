@@ -146,3 +146,21 @@ def test_combined_mode_matches_two_queries(spark, data_root):
         results[combined] = (as_rows(table.read(spark).collect()), as_rows(archive.collect()))
     assert results[True] == results[False]
     assert len(results[True][1]) == spark.read.parquet(os.path.join(folder, "weather_messages.parquet")).count()
+
+
+def test_later_publishes_win_after_ingest(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    folder = f"{root}/messages"
+
+    def record(humidity):
+        values = {c: None for c in schema.OBSERVATION_COLUMNS}
+        values.update(city="A", date=dt.date(2024, 1, 5), humidity=humidity)
+        ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.OBSERVATION.fields)
+        return spark.createDataFrame([tuple(values[c] for c in schema.OBSERVATION_COLUMNS)], ddl)
+
+    M.publish_files(record(10.0).repartition(4), folder, "t")
+    M.publish_files(record(20.0), folder, "t")
+    seqs = [r["seq"] for r in M.read_files(spark, folder).orderBy("timestamp", "seq").collect()]
+    assert len(seqs) == 2 and len(set(seqs)) == 2
+    latest = I.accepted_latest(I.decode_messages(M.read_files(spark, folder))).collect()
+    assert [r["humidity"] for r in latest] == [20.0]
