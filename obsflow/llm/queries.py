@@ -6,7 +6,18 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from obsflow.llm import mixing, packing, perplexity_filter, quality_rules, secret_scan, similarity_join, token_files, toxicity
+from obsflow.llm import (
+    language_model,
+    mixing,
+    packing,
+    perplexity_filter,
+    quality_rules,
+    secret_scan,
+    similarity_join,
+    token_files,
+    toxicity,
+    vector_search,
+)
 from obsflow.sources.tables import read_table
 
 
@@ -53,3 +64,13 @@ def perplexity_quality(spark: SparkSession, folder: str) -> DataFrame:
 def rule_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's counts, its distance from ordinary prose, and whether it is kept."""
     return quality_rules.judge_texts(read_table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every 20th one."""
+    return vector_search.nearest(read_table(spark, folder, "embeddings"))
+
+
+def document_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log probability under a language model of nine tenths of them."""
+    return language_model.score_documents(read_table(spark, folder, "documents"))
