@@ -35,14 +35,14 @@ def running_total(df: DataFrame, group: list[str], order: list[str], value: Colu
     """Add column `name`: the sum of `value` over the group's rows before this one.
 
     `df` should be a stored table: it is read three times. Rows are dealt by a
-    hash of `order` into about sqrt(rows) buckets; each bucket is summed, the
-    bucket sums are accumulated, and rows are accumulated within their bucket.
-    No task holds a whole group, however large. The order is the same in every
-    run, but is not that of `order`. Rows equal in `order` may swap places.
+    hash of the first column in `order` into about sqrt(rows) buckets; each
+    bucket is summed, the bucket sums are accumulated, and rows are accumulated
+    within their bucket. No task holds a whole group, however large. The order
+    is the same in every run, but is not that of `order`.
     """
     buckets = max(1, math.isqrt(df.count()))
     keys = [*group, "_bucket"]
-    dealt = df.withColumn("_bucket", F.pmod(F.xxhash64(*order), F.lit(buckets))).withColumn("_value", value)
+    dealt = df.withColumn("_bucket", F.pmod(F.xxhash64(order[0]), F.lit(buckets))).withColumn("_value", value)
     within, before = _earlier(keys, order), _earlier(group, ["_bucket"])
     totals = dealt.groupBy(*keys).agg(F.sum("_value").alias("_sum"))
     totals = totals.withColumn("_base", F.coalesce(F.sum("_sum").over(before), F.lit(0))).drop("_sum")

@@ -80,23 +80,27 @@ def draw_blocks(targets: DataFrame, block_words: int, shard_slots: int, seed: in
     return slots.select(F.expr(f"id div {shard_slots}").alias("shard"), F.expr(f"id % {shard_slots}").alias("slot"), "source_no", "pass_no", block.alias("block"))
 
 
-def sized(docs: DataFrame, text: str) -> DataFrame:
-    """`docs` with a row number `row_id` and the count of words `size` of column `text`; a null text has none."""
+def sized(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """`docs` with a row number `row_id`, the count of words `size` of column `text`, and a hash `place`.
+
+    A null text has no words. `place` depends on the row's id and text alone,
+    so the mix does not change with the files' layout.
+    """
     size = F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
-    return docs.withColumn("row_id", F.monotonically_increasing_id()).withColumn("size", size)
+    return docs.withColumns({"row_id": F.monotonically_increasing_id(), "size": size, "place": F.xxhash64(doc_id, text)})
 
 
 def mix_sources(sizes: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float = 1.5, limit: int = 2, block_words: int = 64, shard_slots: int = 4096, seed: int = 1) -> tuple[DataFrame, DataFrame]:
     """The sources' targets, and the mix as pieces of documents.
 
-    `sizes` is a stored table with row_id, source and size. The pieces have
+    `sizes` is a stored table with row_id, place, source and size. The pieces have
     shard, slot, pass_no, row_id, first_word and n_words; the pieces of a slot
     make one block. Rows without words, and empty tables, give no pieces.
     """
     targets = stored(source_targets(sizes, weights, share, limit), "mixing")
     drawn = draw_blocks(targets, block_words, shard_slots, seed)
-    named = sizes.where("size > 0").select("row_id", "source", "size")
-    laid = running_total(named, ["source"], ["row_id"], F.col("size"), "begin")
+    named = sizes.where("size > 0").select("row_id", "place", "source", "size")
+    laid = running_total(named, ["source"], ["place", "row_id"], F.col("size"), "begin")
     numbers = targets.select(F.col("source").alias("named"), "source_no")
     laid = laid.join(numbers, F.col("source").eqNullSafe(F.col("named")))
     blocks = F.explode(F.expr(f"sequence(begin div {block_words}, (begin + size - 1) div {block_words})"))
@@ -113,7 +117,7 @@ def words_taken(docs: DataFrame) -> DataFrame:
     Rows without text have size 0. Rows without a source form a source of
     their own. Repeated rows are mixed one by one.
     """
-    sizes = stored(sized(docs.select("doc_id", "source", "text"), "text").drop("text"), "mixing")
+    sizes = stored(sized(docs.select("doc_id", "source", "text"), "doc_id", "text").drop("text"), "mixing")
     targets, pieces = mix_sources(sizes)
     taken = pieces.groupBy("row_id").agg(F.sum("n_words").alias("taken"))
     named = targets.withColumnRenamed("source", "named")
@@ -128,8 +132,8 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     these words in their order and the white space before them, and n_chars
     counted anew. Documents without words are in no mix.
     """
-    rows = stored(sized(docs.select(F.struct("*").alias("document")), "document.text"), "mixing")
-    _, pieces = mix_sources(rows.select("row_id", F.col("document.source").alias("source"), "size"))
+    rows = stored(sized(docs.select(F.struct("*").alias("document")), "document.doc_id", "document.text"), "mixing")
+    _, pieces = mix_sources(rows.select("row_id", "place", F.col("document.source").alias("source"), "size"))
     pieces = pieces.groupBy("row_id", "pass_no").agg(F.sort_array(F.collect_list(F.struct("first_word", "n_words"))).alias("pieces"), F.sum("n_words").alias("taken"))
     spaced = F.regexp_extract_all("document.text", F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
     some = rows.join(pieces, "row_id").withColumn("words", F.when(F.col("taken") < F.col("size"), spaced))

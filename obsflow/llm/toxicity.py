@@ -182,8 +182,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5) -> Toxici
     # Copies of one text repeat its words after the same words; they count once.
     words = words.withColumn("toxic", F.least("toxic", "followed")).where("toxic > 0")
     rate = known.agg(F.coalesce(F.avg("toxic"), F.lit(0.0))).first()[0]
+    untaught = ToxicityModel(np.zeros(0, np.uint64), np.zeros(1), np.array([[0.0, -9.0], [0.0, -9.0]]))
     if not 0 < rate < 1:
-        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(1), np.array([[0.0, -9.0], [0.0, -9.0]]))
+        return untaught
     # Log likelihood ratio of the word's own toxic share against the overall one.
     share = F.col("toxic") / (F.col("toxic") + F.col("clean"))
     surprise = F.col("toxic") * F.log(share / rate) + F.when(share < 1, F.col("clean") * F.log((1 - share) / (1 - rate))).otherwise(0)
@@ -194,6 +195,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5) -> Toxici
     sample = train.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS).select("text", "toxic")
     rows = sample.mapInArrow(_windows(chosen), "toxic int, features array<int>").collect()
     rows = [r for r in rows if r["features"]]
+    if not rows:
+        return untaught
     features, lengths = np.zeros((len(rows), WINDOW), np.int64), np.array([len(r["features"]) for r in rows])
     for i, r in enumerate(rows):
         features[i, : lengths[i]] = r["features"]
