@@ -33,8 +33,13 @@ def status_ok(status: Column) -> Column:
 
 
 def top_keys(body: Column) -> Column:
-    """Top-level keys of a JSON object body; null for null, invalid JSON or non-objects."""
-    return F.json_object_keys(body)
+    """Top-level keys of a JSON object body; null for null, invalid JSON or non-objects.
+
+    Spark reads the first value of a text and ignores what follows.  Inside
+    brackets, text after the object makes the array invalid or longer.
+    """
+    alone = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
+    return F.when(F.size(alone) == 1, F.json_object_keys(body))
 
 
 def parsed_reply(body: Column) -> Column:
@@ -55,7 +60,8 @@ def has_forecast(keys: Column) -> Column:
 
 
 def first_day(reply: Column) -> Column:
-    return F.get(reply["forecast"]["forecastday"], 0)
+    """The first forecast day; later ones are not parsed, so they cannot spoil it."""
+    return F.from_json(F.get(reply["forecast"]["forecastday"], 0), schema.FORECAST_DAY)
 
 
 def has_first_day(reply: Column) -> Column:
@@ -89,7 +95,7 @@ def observation_fields(reply: Column) -> list[Column]:
     day = first["day"]
     cols = {"date": parse_day(first["date"])}
     for field, name in schema.REPLY_FIELDS.items():
-        cols[name] = day[field]
+        cols[name] = F.when(F.abs(day[field]) < float("inf"), day[field])  # texts such as "NaN" are no measures
     cols["condition_text"] = day["condition"]["text"]
     order = [c for c in schema.OBSERVATION_COLUMNS if c != "city"]
     return [cols[name].alias(name) for name in order]

@@ -21,7 +21,7 @@ from obsflow.functions.urls import history_url
 from obsflow.operators.cursors import load_cursors
 
 
-def _expand_days(cities: DataFrame, as_of: dt.date, lookback: int) -> DataFrame:
+def expand_days(cities: DataFrame, as_of: dt.date, lookback: int) -> DataFrame:
     days_back = F.explode(lookback_offsets(lookback)).alias("days_back")
     return cities.select("*", days_back).withColumn(
         "date", F.date_sub(day_literal(as_of), F.col("days_back"))
@@ -30,7 +30,7 @@ def _expand_days(cities: DataFrame, as_of: dt.date, lookback: int) -> DataFrame:
 
 def city_day_grid(cities: DataFrame, as_of: dt.date, lookback: int) -> DataFrame:
     """Every listed city with every lookback day: ``(city, date, days_back)``."""
-    grid = _expand_days(cities.select("city"), as_of, lookback)
+    grid = expand_days(cities.select("city"), as_of, lookback)
     return grid.select("city", "date", F.col("days_back").cast("int"))
 
 
@@ -45,7 +45,7 @@ def fetch_plan(cities: DataFrame, stored: DataFrame, as_of: dt.date, lookback: i
     A day is due when the city has no readable cursor or the day is on or
     after it.  A cursor on or after the run date leaves nothing due.
     """
-    grid = _expand_days(_with_cursor(cities, stored), as_of, lookback)
+    grid = expand_days(_with_cursor(cities, stored), as_of, lookback)
     due = F.col("next_date").isNull() | (F.col("date") >= F.col("next_date"))
     return grid.where(due).select("city", "date", F.col("days_back").cast("int"))
 
@@ -55,7 +55,7 @@ def covered_days(cities: DataFrame, stored: DataFrame, as_of: dt.date, lookback:
 
     The complement of ``fetch_plan`` within ``city_day_grid``.
     """
-    grid = _expand_days(_with_cursor(cities, stored), as_of, lookback)
+    grid = expand_days(_with_cursor(cities, stored), as_of, lookback)
     return grid.where(F.col("date") < F.col("next_date")).select(
         "city", "date", F.col("days_back").cast("int"), "next_date"
     )

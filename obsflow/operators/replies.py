@@ -35,7 +35,7 @@ def _flags(df: DataFrame) -> DataFrame:
 
 def classify_calls(calls: DataFrame) -> DataFrame:
     """Every call with ``success``: 2xx and a JSON object body with at least one key."""
-    keys = F.json_object_keys("body")
+    keys = R.top_keys(F.col("body"))
     return calls.select(
         "fetch_id", "city", "req_date", R.is_success(F.col("http_status"), keys).alias("success")
     )
@@ -43,7 +43,7 @@ def classify_calls(calls: DataFrame) -> DataFrame:
 
 def forecast_calls(calls: DataFrame) -> DataFrame:
     """Calls whose body is a JSON object with the key ``forecast``, whatever the status."""
-    return calls.where(R.has_forecast(F.json_object_keys("body"))).select(
+    return calls.where(R.has_forecast(R.top_keys(F.col("body")))).select(
         "fetch_id", "city", "req_date"
     )
 

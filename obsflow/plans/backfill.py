@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -106,6 +107,17 @@ def published_records(fetched: DataFrame) -> DataFrame:
     )
 
 
+def in_publishing_order(records: DataFrame) -> DataFrame:
+    """Each city's records in one partition and a fixed order.
+
+    A reply may describe another day than the requested one.  Of several
+    records for a city and day, the one whose reply matches its requested day
+    comes last, so it is the one that a keyed table keeps.
+    """
+    matches = F.col("date").eqNullSafe(F.col("req_date"))
+    return records.repartition("city").sortWithinPartitions("city", "date", matches, "req_date", "fetch_id")
+
+
 def failed_pairs(fetched: DataFrame) -> DataFrame:
     """Planned pairs whose reply gives no record, with the reason."""
     return fetched.where(~F.col("usable")).select("city", "date", "days_back", "reason")
@@ -122,9 +134,13 @@ def run_backfill(
     topic: str = TOPIC,
     store: CursorStore | None = None,
     attempt: str | None = None,
+    publish: Callable[[DataFrame], None] | None = None,
 ) -> RunResult:
     """One incremental backfill run; see the module docstring for its steps.
 
+    ``publish`` sends the observation records, for example to a broker; by
+    default they go to the message folder in ``paths``.
+
     The cursor commit records ``as_of`` and ``attempt``, which marks the run
     as complete.
     """
@@ -141,10 +157,8 @@ def run_backfill(
     inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=3) as pool:
         published = pool.submit(
-            inherit(publish_files),
-            records.select(*schema.OBSERVATION_COLUMNS),
-            paths.messages,
-            topic,
+            inherit(publish or (lambda ordered: publish_files(ordered, paths.messages, topic))),
+            in_publishing_order(records).select(*schema.OBSERVATION_COLUMNS),
         )
         reported = pool.submit(
             inherit(lambda: failed_pairs(fetched).write.mode("errorifexists").parquet(paths.failures))

@@ -26,7 +26,7 @@ from obsflow.streaming import ingest as I
 
 
 def _messages(spark: SparkSession, folder: str) -> DataFrame:
-    return TB.spread(M.read_files(spark, TB.table_path(folder, TB.WEATHER_MESSAGES)))
+    return M.read_files(spark, TB.table_path(folder, TB.WEATHER_MESSAGES))
 
 
 def _stream_source(folder: str) -> str:
@@ -112,17 +112,16 @@ SELECT seq, decode(key) AS key, decode(value) AS value FROM weather_messages
 """
 
 
-def _ingest(spark: SparkSession, folder: str, job: str) -> tuple[I.IngestPaths, object]:
+def _ingest(spark: SparkSession, folder: str, job: str):
     root = new_run_dir(spark, job)
     paths = I.IngestPaths(f"{root}/archive", f"{root}/serving", f"{root}/checkpoints")
-    cores = spark.sparkContext.defaultParallelism
-    table = I.run_ingest(spark, I.read_stream(spark, _stream_source(folder), partitions=cores), paths)
-    return paths, table
+    table = I.run_ingest(spark, I.read_stream(spark, _stream_source(folder)), paths)
+    return table
 
 
 def ingest_pipeline(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the whole log into the archive and the keyed table; return the keyed table."""
-    _, table = _ingest(spark, folder, "ingest_pipeline")
+    table = _ingest(spark, folder, "ingest_pipeline")
     return table.read(spark).select(*schema.OBSERVATION_COLUMNS, "seq")
 
 
@@ -131,8 +130,10 @@ INGEST_PIPELINE_SQL = _LATEST_SQL
 
 def archive_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the whole log into the archive; return the archive (every message, repeats kept)."""
-    paths, _ = _ingest(spark, folder, "archive_sink")
-    return spark.read.parquet(paths.archive).select(*schema.OBSERVATION_COLUMNS, "seq")
+    root = new_run_dir(spark, "archive_sink")
+    records = I.decode_messages(I.read_stream(spark, _stream_source(folder)), carry=("timestamp",))
+    I.start_archive(records, f"{root}/archive", f"{root}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{root}/archive").select(*schema.OBSERVATION_COLUMNS, "seq")
 
 
 ARCHIVE_SINK_SQL = DECODED_SQL

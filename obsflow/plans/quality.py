@@ -62,14 +62,14 @@ FROM daily_weather GROUP BY city
 
 def message_lateness(spark: SparkSession, folder: str) -> DataFrame:
     """Per city, how many accepted messages arrive later than any backfill window, or early."""
-    log = TB.spread(M.read_files(spark, TB.table_path(folder, TB.WEATHER_MESSAGES)))
-    decoded = log.select("timestamp", F.inline(F.array(decode_value(F.col("value")))))
-    accepted, _ = key_guard(decoded)
+    log = M.read_files(spark, TB.table_path(folder, TB.WEATHER_MESSAGES))
+    decoded = log.select("seq", "timestamp", F.inline(F.array(decode_value(F.col("value")))))
+    accepted, _ = key_guard(decoded.dropDuplicates(["seq"]))  # rows equal in seq are copies of one message
     return Q.lateness(accepted, LOOKBACK)
 
 
 MESSAGE_LATENESS_SQL = f"""
-WITH d AS ({decoded_sql(('"timestamp"',))}),
+WITH d AS (SELECT DISTINCT ON (seq) * FROM ({decoded_sql(('"timestamp"',))}) m),
 t AS (
   SELECT city, date_diff('day', date, CAST(timezone('UTC', "timestamp") AS DATE)) AS delay
   FROM d WHERE city <> '' AND date IS NOT NULL

@@ -46,8 +46,8 @@ def _cursors(spark, folder):
 
 
 def _calls(spark, folder):
-    """Recorded calls for the reports that parse every body, spread over the cores."""
-    return TB.spread(_recorded(spark, folder))
+    """Recorded calls for the reports that parse every body."""
+    return _recorded(spark, folder)
 
 
 def _recorded(spark, folder):
@@ -139,8 +139,8 @@ def lookback_dates(spark: SparkSession, folder: str) -> DataFrame:
     One row per lookback day with the number of listed cities it is a
     candidate for; every day has them all.
     """
-    grid = P.city_day_grid(_cities(spark, folder), RUN_DATE, LOOKBACK)
-    return grid.groupBy("days_back", "date").agg(F.count(F.lit(1)).alias("cities"))
+    counted = _cities(spark, folder).agg(F.count("*").alias("cities")).where("cities > 0")
+    return P.expand_days(counted, RUN_DATE, LOOKBACK).select(F.col("days_back").cast("int"), "date", "cities")
 
 
 LOOKBACK_DATES_SQL = f"""

@@ -69,8 +69,11 @@ DAY = T.StructType(
     + [T.StructField("condition", T.StructType([T.StructField("text", T.StringType(), True)]), True)]
 )
 
+FORECAST_DAY = T.StructType([T.StructField("date", T.StringType(), True), T.StructField("day", DAY, True)])
+
 # Only the part of a history reply that is read; everything else is skipped by
-# the parser.  ``date`` stays text so that an invalid day can be told apart.
+# the parser.  Forecast days stay JSON text, so that each can be read on its
+# own, and ``date`` stays text so that an invalid day can be told apart.
 REPLY = T.StructType(
     [
         T.StructField(
@@ -79,14 +82,7 @@ REPLY = T.StructType(
                 [
                     T.StructField(
                         "forecastday",
-                        T.ArrayType(
-                            T.StructType(
-                                [
-                                    T.StructField("date", T.StringType(), True),
-                                    T.StructField("day", DAY, True),
-                                ]
-                            )
-                        ),
+                        T.ArrayType(T.StringType()),
                         True,
                     )
                 ]

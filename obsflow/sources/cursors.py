@@ -3,7 +3,7 @@
 Layout below ``root``::
 
     snapshots/<id>-<unique>/   the cursor table (city, next_date TEXT, saved_at)
-    commits/<id>/              one row naming that folder, written after it is complete
+    commits/<id>-<unique>/     one row naming that folder, written after it is complete
 
 A reader takes the greatest committed id, so the previous snapshot stays the
 current one until the new one is completely written.  A snapshot folder left
@@ -100,7 +100,7 @@ class CursorStore:
             F.lit(run_date).cast("date").alias("run_date"),
             F.lit(attempt).cast("string").alias("attempt"),
         )
-        commit.write.mode("errorifexists").parquet(f"{self.root}/commits/{snapshot}")
+        commit.write.mode("errorifexists").parquet(f"{self.root}/commits/{folder}")
         self._known = (snapshot, folder)
         return snapshot
 

@@ -20,6 +20,7 @@ instead of fetching again.
 from __future__ import annotations
 
 import datetime as dt
+from urllib.parse import quote
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -124,7 +125,7 @@ class HttpTransport:
             for batch in batches:
                 statuses, bodies, errors = [], [], []
                 for url in batch["url"]:
-                    status, body, error = _call(get, f"{url}&key={secret}", timeout, secret, retries, backoff)
+                    status, body, error = _call(get, f"{url}&key={quote(secret, safe='')}", timeout, secret, retries, backoff)
                     statuses.append(status)
                     bodies.append(body)
                     errors.append(error)
@@ -155,7 +156,7 @@ def _call(get, url: str, timeout: float, secret: str, retries: int, backoff: flo
             again = status == 429 or status >= 500
         except Exception as exc:  # the reason is kept, the key is not
             status, body = None, None
-            error = type(exc).__name__ + ": " + str(exc).replace(secret, "***")
+            error = type(exc).__name__ + ": " + str(exc).replace(quote(secret, safe=""), "***").replace(secret, "***")
             again = True
         if not again or attempt == retries:
             return status, body, error

@@ -7,8 +7,7 @@ Two transports with the same columns:
 * a folder of Parquet files holding the broker's columns (``key``, ``value``,
   ``topic``, ``timestamp``, ``seq``), which needs no service.
 
-Messages are keyed by city, so all messages of a city land in one broker
-partition and their offsets give a valid arrival order.
+Published messages are keyed by city, so a broker keeps each city's in order.
 """
 
 from __future__ import annotations
@@ -85,6 +84,18 @@ def publish_broker(records: DataFrame, servers: str, topic: str) -> None:
     )
 
 
+def from_broker(messages: DataFrame) -> DataFrame:
+    """A broker's columns as the message log's, with an arrival order ``seq``.
+
+    Messages without a key may lie in any partition, and offsets order only
+    one of them, so ``seq`` follows the broker's time in milliseconds and then
+    the offset.  That is the best order such a topic allows: of messages in
+    different partitions within the same millisecond either may be the newer.
+    """
+    seq = F.unix_millis("timestamp") * F.lit(1 << 22) + F.col("offset") % F.lit(1 << 22)
+    return messages.select(seq.alias("seq"), "key", "value", "topic", "partition", "offset", "timestamp")
+
+
 def read_files(spark: SparkSession, path: str) -> DataFrame:
     """A message folder or file as a batch DataFrame."""
     return spark.read.schema(MESSAGE).parquet(path)
@@ -92,7 +103,7 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
 
 def read_broker(spark: SparkSession, servers: str, topic: str) -> DataFrame:
     """Every message of a topic from its earliest offset, as a batch DataFrame."""
-    return (
+    return from_broker(
         spark.read.format("kafka")
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", topic)

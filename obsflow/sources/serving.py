@@ -3,18 +3,21 @@
 Layout below ``root``::
 
     changes/batch=<id>/   rows written by micro-batch <id>, one per key
-    base/gen=<n>/          a compacted copy of all changes up to some batch
+    merged/<unique>/       all changes up to some batch merged, one row per key
+    commits/<unique>/      one row naming such a folder and its last batch
 
 Writing a batch overwrites only its own ``batch=<id>`` folder, so replaying a
 micro-batch after a failure replaces what the failed attempt wrote and never
 duplicates it.  Reading applies the upsert rule (greatest ``seq`` per
-``(city, date)``) over the latest base and the changes after it.  ``compact``
-rewrites that merged state as a new base generation; older data stays
-readable until the new generation is complete.
+``(city, date)``) over the latest committed merge and the changes after it.
+``merge_changes`` is a batch job to run now and then.  It commits its folder
+only when that is complete, so one that breaks off changes nothing.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,52 +46,36 @@ class ServingTable:
     def changes(self) -> str:
         return f"{self.root}/changes"
 
-    @property
-    def base(self) -> str:
-        return f"{self.root}/base"
-
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Write one micro-batch's rows (already one per key) as its own change folder."""
         rows.select(*ROW.fieldNames()).write.mode("overwrite").parquet(f"{self.changes}/batch={batch_id}")
 
-    def _latest_base(self, spark: SparkSession) -> tuple[DataFrame | None, int]:
-        if not _exists(spark, self.base):
+    def _merged(self, spark: SparkSession) -> tuple[str | None, int]:
+        """The folder of the latest committed merge and the last batch it covers."""
+        if not _exists(spark, f"{self.root}/commits/*"):
             return None, -1
-        bases = spark.read.parquet(self.base)
-        found = bases.select("gen", "upto").agg(F.max_by("upto", "gen"), F.max("gen")).first()
-        if found is None or found[1] is None:
-            return None, -1
-        upto, gen = found
-        return bases.where(F.col("gen") == gen).select(*ROW.fieldNames()), upto
+        commits = spark.read.schema("folder string, upto long").parquet(f"{self.root}/commits/*")
+        last = commits.agg(F.max(F.struct("upto", "folder"))).first()[0]
+        return (last["folder"], last["upto"]) if last else (None, -1)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current table: one row per (city, date), the greatest ``seq`` winning."""
-        base, upto = self._latest_base(spark)
-        parts = []
-        if base is not None:
-            parts.append(base)
+        folder, upto = self._merged(spark)
+        rows = spark.createDataFrame([], ROW) if folder is None else spark.read.schema(ROW).parquet(f"{self.root}/merged/{folder}")
         if _exists(spark, self.changes):
-            changes = spark.read.parquet(self.changes)
-            parts.append(changes.where(F.col("batch") > upto).select(*ROW.fieldNames()))
-        if not parts:
-            return spark.createDataFrame([], ROW)
-        merged = parts[0]
-        for part in parts[1:]:
-            merged = merged.unionByName(part)
-        return latest_per_key(merged)
-
-    def compact(self, spark: SparkSession) -> None:
-        """Write the merged state as a new base generation covering every batch so far."""
+            changes = spark.read.parquet(self.changes).where(F.col("batch") > upto)
+            rows = rows.unionByName(changes.select(*ROW.fieldNames()))
+        return latest_per_key(rows)
+
+    def merge_changes(self, spark: SparkSession) -> None:
+        """Store the current table and commit it as the start of later reads."""
         if not _exists(spark, self.changes):
             return
         upto = spark.read.parquet(self.changes).agg(F.max("batch")).first()[0]
-        gen = 0
-        if _exists(spark, self.base):
-            gen = (spark.read.parquet(self.base).agg(F.max("gen")).first()[0] or 0) + 1
-        merged = self.read(spark).sortWithinPartitions("city", "date")
-        merged.withColumn("upto", F.lit(upto).cast("long")).write.mode("errorifexists").parquet(
-            f"{self.base}/gen={gen}"
-        )
+        folder = uuid.uuid4().hex
+        self.read(spark).sortWithinPartitions("city", "date").write.parquet(f"{self.root}/merged/{folder}")
+        commit = spark.range(1).select(F.lit(folder).alias("folder"), F.lit(upto).cast("long").alias("upto"))
+        commit.write.parquet(f"{self.root}/commits/{folder}")
 
 
 def write_keyed_store(rows: DataFrame, keyspace: str, table: str) -> None:

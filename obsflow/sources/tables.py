@@ -23,16 +23,3 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``name`` stored below ``folder``."""
     return spark.read.parquet(table_path(folder, name))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster when it arrives in fewer splits than cores.
-
-    Parsing JSON is heavy per byte; a table stored as one large row group is
-    read by a single task.  Large inputs already come in many splits and are
-    returned unchanged, so this adds a shuffle only where it buys parallelism.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

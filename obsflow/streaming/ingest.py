@@ -16,6 +16,7 @@ for any day must replace the stored row, however late it arrives.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,10 +27,16 @@ from obsflow import schema
 from obsflow.functions.messages import decode_value
 from obsflow.operators.quality import arrival_day
 from obsflow.operators.serving import key_guard, latest_per_key
-from obsflow.sources.messages import MESSAGE, replay_text
+from obsflow.sources.messages import MESSAGE, from_broker, replay_text
 from obsflow.sources.serving import ServingTable
 
 
+#: Stores a micro-batch's rows under its id.
+Writer = Callable[[DataFrame, int], None]
+#: Most message files in a micro-batch.
+FILES_PER_BATCH = 1000
+
+
 def decode_messages(messages: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Messages as records: the 14 observation columns, ``seq`` and any ``carry`` columns.
 
@@ -54,42 +61,23 @@ class IngestPaths:
     checkpoints: str
 
 
-def read_stream(spark: SparkSession, source: str, max_files: int | None = None,
-                partitions: int | None = None) -> DataFrame:
+def read_stream(spark: SparkSession, source: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
     """The message log as a stream from a folder (or glob) of Parquet message files.
 
-    ``partitions`` spreads each micro-batch over that many tasks before the
-    JSON parse, for logs written as few large files.
+    A micro-batch takes at most ``max_files`` files, so its size does not grow
+    with the log.
     """
-    reader = spark.readStream.schema(MESSAGE)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", str(max_files))
-    stream = reader.parquet(source)
-    return stream.repartition(partitions) if partitions else stream
+    return spark.readStream.schema(MESSAGE).option("maxFilesPerTrigger", str(max_files)).parquet(source)
 
 
 def read_broker_stream(spark: SparkSession, servers: str, topic: str, starting: str = "earliest") -> DataFrame:
-    """The message log as a stream from a broker topic, from ``starting`` offsets.
-
-    ``seq`` combines partition and offset.  Offsets order messages only within
-    a partition; messages are keyed by city, so all of a city's messages share
-    a partition and ``seq`` orders every (city, date) correctly.
-    """
-    return (
+    """The message log as a stream from a broker topic, from ``starting`` offsets."""
+    return from_broker(
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting)
         .load()
-        .select(
-            (F.col("partition").cast("long") * F.lit(1 << 40) + F.col("offset")).alias("seq"),
-            "key",
-            "value",
-            "topic",
-            "partition",
-            "offset",
-            "timestamp",
-        )
     )
 
 
@@ -115,14 +103,16 @@ def start_archive(records: DataFrame, path: str, checkpoint: str, available_now:
 
 
 def start_serving(records: DataFrame, table: ServingTable, checkpoint: str,
-                  available_now: bool = True, compact_every: int | None = None) -> StreamingQuery:
-    """The keyed-table sink; with ``compact_every``, every that many batches the
-    change log is folded into a new base generation so reads stay short."""
+                  available_now: bool = True, write: Writer | None = None) -> StreamingQuery:
+    """The keyed-table sink.
+
+    ``write`` takes a micro-batch's rows, one per (city, date), and its id; by
+    default they go to ``table``.  A keyed store's writer fits here too.
+    """
+    write = write or table.write_batch
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.write_batch(accepted_latest(batch.drop("timestamp")), batch_id)
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            table.compact(batch.sparkSession)
+        write(accepted_latest(batch.drop("timestamp")), batch_id)
 
     writer = records.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
     if available_now:
@@ -131,7 +121,7 @@ def start_serving(records: DataFrame, table: ServingTable, checkpoint: str,
 
 
 def start_combined(records: DataFrame, archive: str, table: ServingTable, checkpoint: str,
-                   available_now: bool = True, compact_every: int | None = None) -> StreamingQuery:
+                   available_now: bool = True, write: Writer | None = None) -> StreamingQuery:
     """One query writing both sinks from each micro-batch, so the log is read and parsed once.
 
     The batch is persisted for its two writes.  The archive gets a folder per
@@ -149,11 +139,9 @@ def start_combined(records: DataFrame, archive: str, table: ServingTable, checkp
                 .partitionBy("arrival_month")
                 .parquet(f"{archive}/batch={batch_id}")
             )
-            table.write_batch(accepted_latest(batch.drop("timestamp")), batch_id)
+            (write or table.write_batch)(accepted_latest(batch.drop("timestamp")), batch_id)
         finally:
             batch.unpersist()
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            table.compact(batch.sparkSession)
 
     writer = records.writeStream.foreachBatch(both).option("checkpointLocation", checkpoint)
     if available_now:
@@ -162,7 +150,7 @@ def start_combined(records: DataFrame, archive: str, table: ServingTable, checkp
 
 
 def run_ingest(spark: SparkSession, messages: DataFrame, paths: IngestPaths,
-               available_now: bool = True, compact_every: int | None = None,
+               available_now: bool = True, write: Writer | None = None,
                combined: bool = False) -> ServingTable:
     """Start the sinks over one parsed stream and wait; fail when either fails.
 
@@ -175,12 +163,12 @@ def run_ingest(spark: SparkSession, messages: DataFrame, paths: IngestPaths,
     if combined:
         queries = [
             start_combined(records, paths.archive, table, f"{paths.checkpoints}/combined",
-                           available_now, compact_every)
+                           available_now, write)
         ]
     else:
         queries = [
             start_archive(records, paths.archive, f"{paths.checkpoints}/archive", available_now),
-            start_serving(records, table, f"{paths.checkpoints}/serving", available_now, compact_every),
+            start_serving(records, table, f"{paths.checkpoints}/serving", available_now, write),
         ]
     # Wait on these queries only (not on every query of the session), and
     # stop the others as soon as one fails.

@@ -101,7 +101,7 @@ def test_restart_replay_and_late_rows(spark):
     stored = spark.read.parquet(f"{paths.serving}/changes").where("batch = 0").drop("batch")
     table.write_batch(spark.createDataFrame(stored.collect(), stored.schema), 0)
     assert table.read(spark).count() == 4
-    table.compact(spark)
+    table.merge_changes(spark)
     assert sorted(map(tuple, table.read(spark).select("city", "humidity").collect())) == sorted(
         [("A", 11.0), ("A", 20.0), ("B", 30.0), ("A", 40.0)]
     )
@@ -121,17 +121,42 @@ def test_ingest_fails_when_either_sink_fails(spark, monkeypatch):
         I.run_ingest(spark, I.read_stream(spark, source), paths)
 
 
-def test_auto_compaction_keeps_reads_the_same(spark):
+def test_merge_that_breaks_off_changes_nothing(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     source = f"{root}/log"
     paths = I.IngestPaths(f"{root}/archive", f"{root}/serving", f"{root}/checkpoints")
     _write_messages(spark, source, [(1, "A", "2024-01-05", 10), (2, "B", "2024-01-05", 20)])
-    I.run_ingest(spark, I.read_stream(spark, source), paths, compact_every=1)
+    table = I.run_ingest(spark, I.read_stream(spark, source), paths)
+    # Half-written folders that a crash leaves: a part of a merge, and a commit without its file.
+    table.read(spark).where("city = 'A'").write.parquet(f"{paths.serving}/merged/half")
+    os.makedirs(f"{paths.serving}/commits/half/_temporary")
+    assert {r["city"] for r in table.read(spark).collect()} == {"A", "B"}
+    table.merge_changes(spark)
     _write_messages(spark, source, [(3, "A", "2024-01-05", 12), (4, "C", "2024-01-07", 30)])
-    table = I.run_ingest(spark, I.read_stream(spark, source), paths, compact_every=1)
-    assert spark.read.parquet(f"{paths.serving}/base").select("gen").distinct().count() == 2
-    served = {(r["city"], r["humidity"]) for r in table.read(spark).collect()}
-    assert served == {("A", 12.0), ("B", 20.0), ("C", 30.0)}
+    table = I.run_ingest(spark, I.read_stream(spark, source), paths)
+    table.merge_changes(spark)
+    assert {(r["city"], r["humidity"]) for r in table.read(spark).collect()} == {("A", 12.0), ("B", 20.0), ("C", 30.0)}
+
+
+def test_small_micro_batches_give_the_same_table_through_any_writer(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source = f"{root}/log"
+    for seq in range(4):
+        _write_messages(spark, source, [(seq, "A", "2024-01-05", seq), (seq + 10, "B", f"2024-01-0{seq + 1}", seq)])
+    stored = []
+    paths = I.IngestPaths(f"{root}/archive", f"{root}/serving", f"{root}/checkpoints")
+    files = len([f for f in os.listdir(source) if f.startswith("part-")])
+    I.run_ingest(spark, I.read_stream(spark, source, max_files=1), paths, write=lambda rows, batch_id: stored.append((batch_id, rows.collect())))
+    assert len(stored) == files > 1
+    newest = {(r["city"], r["date"]): r["humidity"] for _, rows in stored for r in sorted(rows, key=lambda r: r["seq"]) if r["city"] == "B"}
+    assert sorted(newest.values()) == [0.0, 1.0, 2.0, 3.0]
+
+
+def test_broker_messages_are_ordered_by_time_across_partitions(spark):
+    at = lambda s: dt.datetime(2024, 1, 5, 0, 0, s)
+    rows = [(None, b"new", "t", 0, 1, at(9)), (None, b"old", "t", 1, 70, at(3)), (b"A", b"newest", "t", 0, 2, at(9))]
+    broker = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long, timestamp timestamp")
+    assert [r["value"] for r in M.replay_text(M.from_broker(broker)).orderBy("seq").collect()] == ["old", "new", "newest"]
 
 
 def test_combined_mode_matches_two_queries(spark, data_root):
