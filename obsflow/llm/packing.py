@@ -127,7 +127,7 @@ def _cut(tokenizer: str, length: int, end_id: int, keep_ids: bool):
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = ColumnTokenizer(tokenizer)
         for batch in batches:
-            for rows in row_slices(batch.column("text"), 8 << 20):
+            for rows in row_slices(batch.column("text"), 2 << 20):
                 part = batch.slice(rows.start, rows.stop - rows.start)
                 ids, borders = encoder.encode(part.column("text"))
                 doc, start, raw, total = [], [], [], []

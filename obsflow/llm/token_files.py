@@ -103,7 +103,7 @@ def _write(tokenizer: str, folder: str, length: int, end_id: int):
         with store.open_output_stream(f"{name}.arrow") as sink, store.open_output_stream(f"{name}.index.arrow") as beside:
             out, index = SequenceWriter(sink, length, id_type), pa.ipc.new_file(beside, INDEX)
             for batch in batches:
-                for rows in row_slices(batch.column("text"), 8 << 20):
+                for rows in row_slices(batch.column("text"), 2 << 20):
                     ids, borders = encoder.encode(batch.column("text")[rows.start : rows.stop])
                     ids = np.insert(ids, borders[1:], end_id)
                     sizes = np.diff(borders) + 1

@@ -18,7 +18,7 @@ import pyarrow as pa
 from obsflow.llm.textbytes import hash_words, mix, text_bytes
 
 #: Distinct words kept per task before starting afresh; about 30 bytes each.
-KEPT_WORDS = 3_000_000
+KEPT_WORDS = 1_500_000
 
 _CASED = mix(np.arange(1, 257, dtype=np.uint64)) | np.uint64(1)
 _SPACE = np.isin(np.arange(256), [*range(9, 14), 32])
