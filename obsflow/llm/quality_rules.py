@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from obsflow.llm.common import WORD, stored
 
 #: Regular expressions of the character classes; all other characters form one more.
-CHARACTER_CLASSES = [r"[\p{L}\p{M}]", r"\p{N}", r"[\x20\x09-\x0D]", r"[.,;:!?'\"()-]"]
+CHARACTER_CLASSES = [r"[\p{L}\p{M}]", r"[\p{N}]", r"[\x20\x09-\x0D]", r"[.,;:!?'\"()-]"]
 COMMON_WORDS = 12
 #: Longest word that counts as a common one: function words are short.
 SHORT = 4
@@ -51,12 +51,15 @@ def text_measures(docs: DataFrame) -> DataFrame:
     """`docs` (doc_id, lang, text) without text but with the counts that the rules need; a null text has none."""
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", "lang", text.alias("text")).withColumn("words", F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))
+    # Letters make up most of a text; the other classes are counted in what is left.
+    rows = rows.withColumn("rest", F.regexp_replace("text", CHARACTER_CLASSES[0] + "+", ""))
     n = F.size("words")
     window = F.transform(F.sequence(F.lit(0), n - 3), lambda i: F.xxhash64(*(F.get("words", i + d) for d in range(3))))
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     without = lambda characters: F.length(F.translate("text", characters, ""))
     length = F.length("text")
-    classes = [F.regexp_count("text", F.lit(c)).cast("long") for c in CHARACTER_CLASSES]
+    others = [(F.length("rest") - F.length(F.regexp_replace("rest", c + "+", ""))).cast("long") for c in CHARACTER_CLASSES[1:]]
+    classes = [(length - F.length("rest")).cast("long"), *others]
     rows = rows.select(
         "doc_id", "lang",
         n.cast("long").alias("n_words"),
