@@ -1,4 +1,4 @@
-"""obsflow: daily weather observations as Spark jobs.
+"""obsflow: daily observations as Spark jobs.
 
 Three jobs, each a set of DataFrame operators:
 
