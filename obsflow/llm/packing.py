@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from obsflow.llm.common import running_total, stored
 from obsflow.llm.textbytes import row_slices
-from obsflow.llm.tokens import ColumnTokenizer
+from obsflow.llm.tokens import worker_tokenizer
 
 #: Lengths are planned in steps of sequence length / CLASSES.
 CLASSES = 256
@@ -125,7 +125,7 @@ def _places(histogram: dict[int, int]) -> list[tuple[int, int, int, int, int]]:
 
 def _cut(tokenizer: str, length: int, end_id: int, keep_ids: bool):
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ColumnTokenizer(tokenizer)
+        encoder = worker_tokenizer(tokenizer)
         for batch in batches:
             for rows in row_slices(batch.column("text"), 2 << 20):
                 part = batch.slice(rows.start, rows.stop - rows.start)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from obsflow.llm.common import stored
 from obsflow.llm.textbytes import row_slices
-from obsflow.llm.tokens import ColumnTokenizer
+from obsflow.llm.tokens import worker_tokenizer
 from obsflow.session import new_run_dir
 
 SEQUENCES_PER_BATCH = 512
@@ -93,7 +93,7 @@ class SequenceReader:
 
 def _write(tokenizer: str, folder: str, length: int, end_id: int):
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ColumnTokenizer(tokenizer)
+        encoder = worker_tokenizer(tokenizer)
         id_type = pa.uint16() if encoder.tokenizer.get_vocab_size() <= 1 << 16 else pa.uint32()
         # A task that runs again writes new files; only listed ones count.
         path = f"{folder}/{uuid.uuid4().hex}"

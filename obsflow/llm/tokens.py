@@ -2,13 +2,14 @@
 
 These tokenizers never join a character with the white space after it, so a
 text's ids are those of its words (each with the white space before it) put
-together. Every distinct word of a task goes through the tokenizer once; its
-ids are kept for later batches. Texts of natural language repeat most words, so
+together. Every distinct word goes through the tokenizer once in a Python
+worker; its ids are kept for later batches and tasks. Texts of natural language repeat most words, so
 this saves most of the work; the ids equal those of encoding the whole text.
 """
 
 from __future__ import annotations
 
+import functools
 import itertools
 import os
 
@@ -17,7 +18,7 @@ import pyarrow as pa
 
 from obsflow.llm.textbytes import hash_words, mix, text_bytes
 
-#: Distinct words kept per task before starting afresh; about 30 bytes each.
+#: Distinct words kept per worker before starting afresh; about 30 bytes each.
 KEPT_WORDS = 1_500_000
 
 _CASED = mix(np.arange(1, 257, dtype=np.uint64)) | np.uint64(1)
@@ -29,8 +30,14 @@ _WIDE_END = np.isin(np.arange(256), [0x85, 0xA0, *range(0x80, 0x8B), 0xA8, 0xA9,
 _WIDE_BEFORE = np.isin(np.arange(256), [0xC2, 0x9A, 0x80, 0x81])
 
 
+@functools.lru_cache(maxsize=1)
+def worker_tokenizer(path: str) -> ColumnTokenizer:
+    """The tokenizer of this Python worker, which Spark reuses for many tasks, with the words it has met."""
+    return ColumnTokenizer(path)
+
+
 class ColumnTokenizer:
-    """Encodes Arrow text columns; made once per task."""
+    """Encodes Arrow text columns and remembers their words."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
