@@ -12,20 +12,18 @@ row positions in the city's date-ordered history (``serving.positioned``).
   lowest ``humidity`` and ``wind_kph`` over the slice.  NaN counts as missing
   and missing values are skipped.
 
-Extremes of a range come from a sparse table per city: level ``k`` holds,
-for every position ``i``, the extremes over positions ``i .. i + 2^k - 1``.
-Any range is covered by two blocks of the same level, so each request needs
-two equi-joins instead of a join with every row of its slice.  The table has
-``n log n`` rows per city of ``n`` days and is built with ``lead`` windows
-that share one partitioning and ordering, so it costs one shuffle and one sort.
+Each requested city's history is one array in date order, one entry a day, so
+its length is bounded by the calendar. A request's slice is a slice of that
+array: no row of a slice is shuffled, and equal ranges are answered once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsflow.functions import text as TX
+from obsflow.operators.serving import latest_per_key
 
 # Statistic -> (stored column, how blocks combine, value form).  "number"
 # treats NaN as missing and skips missing values; "text" compares the
@@ -62,15 +60,6 @@ def _value(column: str, form: str) -> Column:
     return F.col(column)
 
 
-def _pow2(exponent: Column) -> Column:
-    """2 to an integer power, exact up to 2^53."""
-    return F.pow(F.lit(2), exponent).cast("long")
-
-
-def _combine(how: str):
-    return F.greatest if how == "max" else F.least
-
-
 def resolve_requests(requests: DataFrame, stored: DataFrame) -> DataFrame:
     """Requests with the city resolved and the range clamped.
 
@@ -113,87 +102,45 @@ def resolve_requests(requests: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def max_level(positioned: DataFrame) -> int:
-    """Highest sparse-table level needed: floor(log2(most days of any city))."""
-    last = positioned.agg(F.max("position")).first()[0]
-    return 0 if last is None else int(last + 1).bit_length() - 1
+def city_histories(resolved: DataFrame, stored: DataFrame, values: dict[str, Column]) -> DataFrame:
+    """``(city, days)`` of every city that a request shows rows of.
 
+    ``days`` holds a struct per stored day, in date order: the date and
+    ``values``.  Repeated days are reduced to the greatest ``seq`` first.
+    """
+    shown = resolved.where("has_data").select("city").distinct()
+    days = latest_per_key(stored.join(shown, "city", "left_semi").select("city", "date", "seq", *[v.alias(f"_{n}") for n, v in values.items()]))
+    day = F.struct("date", *[F.col(f"_{n}").alias(n) for n in values])
+    return days.groupBy("city").agg(F.sort_array(F.collect_list(day)).alias("days"))
 
-def range_table(positioned: DataFrame, stats: dict[str, tuple[str, str, str]], levels: int) -> DataFrame:
-    """Sparse table ``(city, level, position, <stat>...)`` over each city's positions."""
-    by_pos = Window.partitionBy("city").orderBy("position")
-    whole_city = by_pos.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # The build is heavy per byte, so it keeps the session's full shuffle
-    # parallelism instead of letting adaptive execution merge small partitions.
-    spark = positioned.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    table = positioned.repartition(parts, "city").select(
-        "city",
-        "position",
-        F.count(F.lit(1)).over(whole_city).alias("_n"),
-        *[_value(col, form).alias(f"{name}__0") for name, (col, _, form) in stats.items()],
-    )
-    # Two levels per window operator: from level k-1 (blocks of h = 2^(k-1)
-    # rows) the values at i, i+h, i+2h and i+3h give level k (first two) and
-    # level k+1 (all four).
-    k = 1
-    while k <= levels:
-        h = 1 << (k - 1)
-        cols = {}
-        for name, (_, how, _) in stats.items():
-            prev = F.col(f"{name}__{k - 1}")
-            ahead = [F.lead(prev, j * h).over(by_pos) for j in (1, 2, 3)]
-            cols[f"{name}__{k}"] = _combine(how)(prev, ahead[0])
-            if k + 1 <= levels:
-                cols[f"{name}__{k + 1}"] = _combine(how)(prev, *ahead)
-        table = table.withColumns(cols)
-        k += 2
-    blocks = F.array(
-        *[
-            F.struct(
-                F.lit(k).alias("level"),
-                *[F.col(f"{name}__{k}").alias(name) for name in stats],
-            )
-            for k in range(levels + 1)
-        ]
-    )
-    exploded = table.select("city", "position", "_n", F.inline(blocks))
-    return exploded.where(F.col("position") + _pow2(F.col("level")) <= F.col("_n")).drop(
-        "_n"
-    )
 
+def _slice(days: Column) -> Column:
+    return F.slice(days, (F.col("lo") + 1).cast("int"), (F.col("hi") - F.col("lo") + 1).cast("int"))
 
-def range_extremes(resolved: DataFrame, table: DataFrame, stats: dict[str, tuple[str, str, str]]) -> DataFrame:
-    """For each request with data, the statistics over its clamped range.
-
-    A range of ``rows`` positions is covered by two blocks of level
-    ``k = floor(log2(rows))``: the one starting at ``lo`` and the one ending
-    at ``hi``.  Each request contributes both block keys, one equi-join on
-    ``(city, level, position)`` fetches them, and an aggregation per request
-    combines the pair, so the table has a single consumer and is built once.
-    """
-    level = (F.length(F.bin(F.col("rows"))) - 1).cast("int")
-    keyed = resolved.where("has_data").select(
-        "request_id",
-        "city",
-        level.alias("level"),
-        F.explode(F.array(F.col("lo"), F.col("hi") - _pow2(level) + 1)).alias("position"),
-    )
-    blocks = keyed.join(table.select("city", "level", "position", *stats), ["city", "level", "position"])
-    return blocks.groupBy("request_id").agg(
-        *[(F.max if how == "max" else F.min)(n).alias(n) for n, (_, how, _) in stats.items()]
-    )
 
+def range_extremes(resolved: DataFrame, stored: DataFrame, stats: dict[str, tuple[str, str, str]]) -> DataFrame:
+    """``resolved`` with the statistics over each clamped range; null for requests without data.
 
-def summary(resolved: DataFrame, extremes: DataFrame) -> DataFrame:
-    """One row per request: range, span, numeric extremes, labels and chart titles."""
-    row = resolved.join(extremes, "request_id", "left")
+    Each distinct (city, lo, hi) is answered once, however many requests ask for it.
+    """
+    histories = city_histories(resolved, stored, {n: _value(column, form) for n, (column, _, form) in stats.items()})
+    ranges = resolved.where("has_data").select("city", "lo", "hi").distinct()
+    figures = [
+        (F.array_max if how == "max" else F.array_min)(_slice(F.col(f"days.{n}"))).alias(n)
+        for n, (_, how, _) in stats.items()
+    ]
+    answers = ranges.join(histories, "city").select("city", "lo", "hi", *figures)
+    return resolved.join(answers, ["city", "lo", "hi"], "left").select(*resolved.columns, *stats)
+
+
+def summary(answered: DataFrame) -> DataFrame:
+    """One row per request of ``range_extremes``: range, span, numeric extremes, labels and chart titles."""
     data = F.col("has_data")
 
     def stats_text(a: str, b: str, ka: str, kb: str) -> Column:
         return F.when(data, F.concat(TX.label(ka, F.col(a)), TX.label(kb, F.col(b)))).otherwise(F.lit(TX.NO_DATA))
 
-    return row.select(
+    return answered.select(
         "request_id",
         "city",
         "has_data",
@@ -213,16 +160,12 @@ def summary(resolved: DataFrame, extremes: DataFrame) -> DataFrame:
     )
 
 
-def slices(resolved: DataFrame, positioned: DataFrame) -> DataFrame:
-    """The rows each request shows: ``(request_id, position, <stored columns>)``.
-
-    Each request's range is expanded to its positions and joined with the
-    stored rows on ``(city, position)``; the output is exactly the slices.
-    """
-    wanted = resolved.where("has_data").select(
-        "request_id", "city", F.explode(F.sequence(F.col("lo"), F.col("hi"))).alias("position")
-    )
-    return wanted.join(positioned, ["city", "position"], "inner")
+def slices(resolved: DataFrame, stored: DataFrame, columns: list[str]) -> DataFrame:
+    """The rows each request shows: ``(request_id, city, position, date, <columns>)``."""
+    histories = city_histories(resolved, stored, {c: F.col(c) for c in columns})
+    shown = resolved.where("has_data").join(histories, "city")
+    rows = shown.select("request_id", "city", "lo", F.posexplode(_slice(F.col("days"))).alias("_at", "_day"))
+    return rows.select("request_id", "city", (F.col("lo") + F.col("_at")).alias("position"), "_day.*")
 
 
 def city_options(positioned: DataFrame) -> DataFrame:

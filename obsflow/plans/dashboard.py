@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from obsflow.functions import text as TX
 from obsflow.operators import dashboard as D
 from obsflow.operators import serving as S
-from obsflow.session import new_run_dir
 from obsflow.sources import tables as TB
 
 ALL_STATS = {**D.NUMERIC_STATS, **D.SPAN_STATS, **D.TEXT_STATS}
@@ -26,32 +25,13 @@ def _positioned(spark: SparkSession, folder: str) -> DataFrame:
     return S.positioned(TB.read_table(spark, folder, TB.DAILY_WEATHER))
 
 
-def _stored_positions(spark: SparkSession, folder: str) -> DataFrame:
-    """The positioned daily table, written once per run and read back.
-
-    Several steps read it (default city, day counts, the sparse table,
-    slices); storing it runs its shuffle and sort once and cuts the lineage.
-    """
-    path = f"{new_run_dir(spark, 'dashboard')}/positioned"
-    # Sorted by city within files, so row-group statistics prune city filters.
-    _positioned(spark, folder).sortWithinPartitions("city", "position").write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
-
-
-def _resolved(spark: SparkSession, folder: str, stored: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Resolved requests, and the positioned days when ``stored`` (else the raw daily table)."""
-    days = _stored_positions(spark, folder) if stored else TB.read_table(spark, folder, TB.DAILY_WEATHER)
+def _resolved(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Resolved requests, and the stored days."""
+    days = TB.read_table(spark, folder, TB.DAILY_WEATHER)
     requests = TB.read_table(spark, folder, TB.DASHBOARD_REQUESTS)
     return D.resolve_requests(requests, days), days
 
 
-def _extremes(spark: SparkSession, folder: str, stats) -> tuple[DataFrame, DataFrame]:
-    resolved, positioned = _resolved(spark, folder, stored=True)
-    levels = D.max_level(positioned)
-    table = D.range_table(positioned, stats, levels)
-    return resolved, D.range_extremes(resolved, table, stats)
-
-
 # --- DuckDB statements ---------------------------------------------------------
 
 _RESOLVED_SQL = """
@@ -122,8 +102,7 @@ def _labels(a: str, b: str, pa: str, ua: str, pb: str, ub: str) -> str:
 
 def dashboard_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Every dashboard request answered: range, span, extremes, stat labels and titles."""
-    resolved, extremes = _extremes(spark, folder, {**D.NUMERIC_STATS, **D.SPAN_STATS})
-    return D.summary(resolved, extremes)
+    return D.summary(D.range_extremes(*_resolved(spark, folder), {**D.NUMERIC_STATS, **D.SPAN_STATS}))
 
 
 DASHBOARD_SUMMARY_SQL = _RESOLVED_SQL + f"""
@@ -184,9 +163,8 @@ FROM resolved WHERE NOT has_data
 
 
 def _stat_query(spark, folder, names):
-    resolved, extremes = _extremes(spark, folder, {n: ALL_STATS[n] for n in names})
-    with_city = resolved.where("has_data").select("request_id", "city")
-    return with_city.join(extremes, "request_id").select("request_id", "city", *names)
+    answered = D.range_extremes(*_resolved(spark, folder), {n: ALL_STATS[n] for n in names})
+    return answered.where("has_data").select("request_id", "city", *names)
 
 
 def temperature_extremes(spark: SparkSession, folder: str) -> DataFrame:
@@ -236,12 +214,7 @@ FROM resolved r JOIN agg a ON a.request_id = r.request_id WHERE r.has_data
 
 def position_slice(spark: SparkSession, folder: str) -> DataFrame:
     """The stored rows each request shows, with their position."""
-    resolved, positioned = _resolved(spark, folder, stored=True)
-    rows = D.slices(resolved, positioned)
-    return rows.select(
-        "request_id", "city", "position", "date", "max_temp_c", "min_temp_c", "avg_temp_c",
-        "humidity", "wind_kph",
-    )
+    return D.slices(*_resolved(spark, folder), ["max_temp_c", "min_temp_c", "avg_temp_c", "humidity", "wind_kph"])
 
 
 POSITION_SLICE_SQL = _RESOLVED_SQL + """
@@ -251,8 +224,7 @@ FROM slices
 
 
 def _series(spark, folder, column):
-    resolved, positioned = _resolved(spark, folder, stored=True)
-    return D.slices(resolved, positioned).select("request_id", "position", "date", column)
+    return D.slices(*_resolved(spark, folder), [column]).drop("city")
 
 
 def temperature_series(spark: SparkSession, folder: str) -> DataFrame:
@@ -334,9 +306,8 @@ SELECT * FROM daily_weather WHERE city IN (SELECT city FROM resolved WHERE known
 
 def stat_labels(spark: SparkSession, folder: str) -> DataFrame:
     """The six stat labels and three chart titles of every request with data."""
-    resolved, extremes = _extremes(spark, folder, dict(D.NUMERIC_STATS))
-    row = resolved.where("has_data").join(extremes, "request_id")
-    return row.select(
+    answered = D.range_extremes(*_resolved(spark, folder), D.NUMERIC_STATS)
+    return answered.where("has_data").select(
         "request_id",
         TX.label("max_temp", F.col("max_temp_c")).alias("max_temp_label"),
         TX.label("min_temp", F.col("min_temp_c")).alias("min_temp_label"),

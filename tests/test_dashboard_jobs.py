@@ -49,12 +49,8 @@ def _requests(spark, rows):
 
 
 def _answer(spark, stored, requests):
-    positioned = S.positioned(stored)
-    resolved = D.resolve_requests(requests, positioned)
     stats = {**D.NUMERIC_STATS, **D.SPAN_STATS, **D.TEXT_STATS}
-    table = D.range_table(positioned, stats, D.max_level(positioned))
-    extremes = D.range_extremes(resolved, table, stats)
-    out = resolved.join(extremes, "request_id", "left")
+    out = D.range_extremes(D.resolve_requests(requests, stored), stored, stats)
     return {r["request_id"]: r for r in out.collect()}
 
 
@@ -116,11 +112,9 @@ def test_repeated_days_keep_the_newest_row(spark):
 
 def test_labels(spark):
     stored = _stored(spark, [("L", dt.date(2024, 1, 1), 27.3, -23.0, 87.0, 39.9, 1)])
-    positioned = S.positioned(stored)
-    resolved = D.resolve_requests(_requests(spark, [(1, "L", 0, 0), (2, "Z", 0, 0)]), positioned)
-    stats = {**D.NUMERIC_STATS, **D.SPAN_STATS}
-    extremes = D.range_extremes(resolved, D.range_table(positioned, stats, 0), stats)
-    rows = {r["request_id"]: r for r in D.summary(resolved, extremes).collect()}
+    resolved = D.resolve_requests(_requests(spark, [(1, "L", 0, 0), (2, "Z", 0, 0)]), stored)
+    answered = D.range_extremes(resolved, stored, {**D.NUMERIC_STATS, **D.SPAN_STATS})
+    rows = {r["request_id"]: r for r in D.summary(answered).collect()}
     assert rows[1]["temperature_stats"] == "Maximum Temperature: 27.3°C \tMinimum Temperature: -23.0°C \t"
     assert rows[1]["wind_stats"] == "Maximum Wind Speed: 39.9 kph \tMinimum Wind Speed: 39.9 kph \t"
     assert rows[1]["temperature_title"] == "Average Temperature Over Time - L"
