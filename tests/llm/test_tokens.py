@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import functools
 import os
 import random
 import zlib
@@ -21,8 +22,11 @@ ODD = [(5, "plain words here", 1), (None, "no id", 1), (7, None, 1), (3, "", 2),
 SCHEMA = "doc_id long, text string, size int"
 
 
+tokenizer = functools.lru_cache(Tokenizer.from_file)
+
+
 def _whole(path, text):
-    return Tokenizer.from_file(path).encode(text or "", add_special_tokens=False).ids + [2]
+    return tokenizer(path).encode(text or "", add_special_tokens=False).ids + [2]
 
 
 def _crc(ids):
