@@ -192,8 +192,11 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5) -> Toxici
     picked = telling.orderBy(F.desc("surprise"), "word").limit(MAX_FEATURES).collect()
     chosen = np.sort(np.array([r["word"] for r in picked], np.int64).view(np.uint64))
 
-    sample = train.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS).select("text", "toxic")
-    rows = sample.mapInArrow(_windows(chosen), "toxic int, features array<int>").collect()
+    # Ids are drawn first, so that the other texts are not shuffled again. An id may have many rows, hence the second limit.
+    drawn = train.select("doc_id", "toxic").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS)
+    sample = docs.where("text IS NOT NULL").select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "toxic")
+    windows = sample.mapInArrow(_windows(chosen), "toxic int, features array<int>")
+    rows = windows.orderBy(F.xxhash64("toxic", "features"), "features").limit(SAMPLE_ROWS).collect()
     rows = [r for r in rows if r["features"]]
     if not rows:
         return untaught
