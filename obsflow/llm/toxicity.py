@@ -136,27 +136,30 @@ def _features(words: np.ndarray, tokens: np.ndarray) -> np.ndarray:
 def fit_field(features: np.ndarray, tags: np.ndarray, lengths: np.ndarray, n_features: int, turns: int = 300, ridge: float = 1e-4) -> tuple[np.ndarray, np.ndarray]:
     """Weights and moves that maximise the penalised likelihood of `tags` (rows of windows), by gradient ascent with momentum."""
     n, width = features.shape
+    # Most windows are alike; each distinct one counts as often as it occurs.
+    distinct, times = np.unique(np.column_stack([features, tags, lengths]), axis=0, return_counts=True)
+    features, tags, lengths = distinct[:, :width], distinct[:, width:-1], distinct[:, -1]
     weights, moves = np.zeros(n_features + 1), np.zeros((2, 2))
     speed = [np.zeros_like(weights), np.zeros_like(moves)]
     scale = [np.full_like(weights, 1e-8), np.full_like(moves, 1e-8)]
     real = np.arange(width) < lengths[:, None]
-    before = np.column_stack([np.zeros(n, np.int64), tags[:, :-1]])
-    seen = np.bincount(features[real], tags[real], n_features + 1)
-    moved = np.bincount((before * 2 + tags)[real], minlength=4).reshape(2, 2)
+    before = np.column_stack([np.zeros(len(times), np.int64), tags[:, :-1]])
+    seen = np.bincount(features[real], (tags * times[:, None])[real], n_features + 1)
+    moved = np.bincount((before * 2 + tags)[real], np.broadcast_to(times[:, None], tags.shape)[real], 4).reshape(2, 2)
     for turn in range(1, turns + 1):
-        emit = np.stack([np.ones((n, width)), np.exp(weights[features])], axis=2)
+        emit = np.stack([np.ones(features.shape), np.exp(weights[features])], axis=2)
         step = np.exp(moves)
-        ahead, state = np.zeros((n, width, 2)), np.tile([1.0, 0.0], (n, 1))
+        ahead, state = np.zeros((*features.shape, 2)), np.tile([1.0, 0.0], (len(times), 1))
         for t in range(width):
             state = np.where(real[:, t, None], (state @ step) * emit[:, t], state)
             state /= state.sum(axis=1, keepdims=True)
             ahead[:, t] = state
-        back, gain_w, gain_m = np.ones((n, 2)), np.zeros_like(weights), np.zeros_like(moves)
+        back, gain_w, gain_m = np.ones((len(times), 2)), np.zeros_like(weights), np.zeros_like(moves)
         for t in range(width - 1, -1, -1):
             on = real[:, t]
-            previous = ahead[:, t - 1] if t else np.tile([1.0, 0.0], (n, 1))
+            previous = ahead[:, t - 1] if t else np.tile([1.0, 0.0], (len(times), 1))
             joint = previous[:, :, None] * step * (emit[:, t] * back)[:, None, :]
-            joint /= joint.sum(axis=(1, 2), keepdims=True)
+            joint *= (times / joint.sum(axis=(1, 2)))[:, None, None]
             gain_w += np.bincount(features[on, t], joint[on, :, 1].sum(axis=1), n_features + 1)
             gain_m += joint[on].sum(axis=0)
             back = np.where(on[:, None], (emit[:, t] * back) @ step.T, back)
