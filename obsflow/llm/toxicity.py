@@ -1,6 +1,6 @@
 """Toxic spans by a linear-chain conditional random field.
 
-Only documents are labelled, so the tokens' labels are derived first: over all
+Only documents are labelled, so the tokens' labels are derived first: over the
 training rows, a word that toxic documents hold far more often than chance
 allows, each time after another word, marks its places in toxic documents as
 toxic. The field is trained on short windows of tokens with these labels. To
@@ -28,7 +28,9 @@ SEPARATORS = np.array([not (b >= 128 or chr(b).isalnum() or b == 39) for b in ra
 MAX_FEATURES = 4096
 #: A word's evidence must be rarer by chance than one in this many.
 WORDS_TRIED = 1_000_000
-#: Labelled rows that the field is fitted to; the words' evidence comes from all.
+#: About how many labelled documents the words' evidence comes from; their ids are broadcast, some 16 bytes each.
+LABELLED_ROWS = 500_000
+#: About how many of these the field is fitted to.
 SAMPLE_ROWS = 20_000
 WINDOW = 16
 SLICE = 4 << 20
@@ -171,23 +173,30 @@ def fit_field(features: np.ndarray, tags: np.ndarray, lengths: np.ndarray, n_fea
     return weights, moves
 
 
+def _labelled(docs: DataFrame, known: DataFrame, share: float) -> DataFrame:
+    """Text and label of about this share of the labelled documents; texts stay where they are read."""
+    drawn = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(min(share, 1) * (1 << 30)))
+    return docs.where("text IS NOT NULL").select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "toxic")
+
+
 def train_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5) -> ToxicityModel:
     """Fit the model to the labelled documents whose fold is not 0.
 
     Rows without text, id or label, or with another label than 0 and 1, teach
-    nothing. Without labelled toxic documents no word gets a weight.
+    nothing. Without labelled toxic documents no word gets a weight. Beyond
+    `LABELLED_ROWS` labelled documents, a draw by the hash of their ids stands for all.
     """
     known = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")).where(fold(F.col("doc_id"), folds) != 0)
-    train = docs.where("text IS NOT NULL").select("doc_id", "text").join(known, "doc_id")
-    found = train.select("text", "toxic").mapInArrow(_evidence, "word long, before long, followed long, toxic long, clean long")
+    total, rate = known.agg(F.count("*"), F.coalesce(F.avg("toxic"), F.lit(0.0))).first()
+    untaught = ToxicityModel(np.zeros(0, np.uint64), np.zeros(1), np.array([[0.0, -9.0], [0.0, -9.0]]))
+    if not 0 < rate < 1:
+        return untaught
+    train = _labelled(docs, known, LABELLED_ROWS / total)
+    found = train.mapInArrow(_evidence, "word long, before long, followed long, toxic long, clean long")
     words = found.groupBy("word", "before").agg(F.max("followed").alias("followed"), F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     words = words.groupBy("word").agg(F.sum("followed").alias("followed"), F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     # Copies of one text repeat its words after the same words; they count once.
     words = words.withColumn("toxic", F.least("toxic", "followed")).where("toxic > 0")
-    rate = known.agg(F.coalesce(F.avg("toxic"), F.lit(0.0))).first()[0]
-    untaught = ToxicityModel(np.zeros(0, np.uint64), np.zeros(1), np.array([[0.0, -9.0], [0.0, -9.0]]))
-    if not 0 < rate < 1:
-        return untaught
     # Log likelihood ratio of the word's own toxic share against the overall one.
     share = F.col("toxic") / (F.col("toxic") + F.col("clean"))
     surprise = F.col("toxic") * F.log(share / rate) + F.when(share < 1, F.col("clean") * F.log((1 - share) / (1 - rate))).otherwise(0)
@@ -195,9 +204,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5) -> Toxici
     picked = telling.orderBy(F.desc("surprise"), "word").limit(MAX_FEATURES).collect()
     chosen = np.sort(np.array([r["word"] for r in picked], np.int64).view(np.uint64))
 
-    # Ids are drawn first, so that the other texts are not shuffled again. An id may have many rows, hence the second limit.
-    drawn = train.select("doc_id", "toxic").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS)
-    sample = docs.where("text IS NOT NULL").select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "toxic")
+    # An id may have many rows, hence the limit.
+    sample = _labelled(docs, known, SAMPLE_ROWS / total)
     windows = sample.mapInArrow(_windows(chosen), "toxic int, features array<int>")
     rows = windows.orderBy(F.xxhash64("toxic", "features"), "features").limit(SAMPLE_ROWS).collect()
     rows = [r for r in rows if r["features"]]
