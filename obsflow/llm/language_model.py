@@ -1,84 +1,92 @@
 """Document probabilities under a hierarchical Pitman-Yor language model.
 
-Counts cover all training words. The commonest words are classes of their own
-and all others share one. A restaurant per preceding class seats the classes
-that follow it; all these restaurants share a parent, which receives a customer
-for each of their tables. Gibbs sweeps draw the seating anew, and the
-predictive probabilities of the later sweeps are averaged. A word of the shared
-class is then drawn from a restaurant with one table per word. The chance of a
-new table there is that of the unknown word, for which all unseen words stand.
-
-The class tables have a fixed size. The words do not, so their counts are
-joined: each chunk of documents asks for the words that it holds.
+Every word of the training texts has a restaurant that seats the words that
+follow it. All restaurants share a parent, which receives a customer for each
+of their tables. Gibbs sweeps draw the seating anew; the probabilities follow
+from the mean seating of the later sweeps. All unseen words count as one
+unknown word.
+
+Nothing here has the size of the vocabulary in one place. Pairs that occur once
+have one table in every draw, so only the others are swept: parts of whole
+restaurants draw their tables, these are summed by word, the parent draws its
+own, and each part gets back the words that it holds. Each chunk of documents
+then asks for the pairs and words that it holds.
 """
 
 from __future__ import annotations
 
+import io
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from obsflow.llm.common import fold, stored
-from obsflow.llm.textbytes import row_slices, words
+from obsflow.llm.textbytes import mix, row_slices, words
+from obsflow.session import new_run_dir
 
-COMMON_WORDS = 1024
 CHUNK_DOCUMENTS = 4000
+#: About how many repeated pairs are swept in one task.
+PART_PAIRS = 250_000
 SWEEPS, AVERAGED = 30, 20
+#: Sweeps planned as one job.
+JOB_SWEEPS = 5
 DISCOUNT, STRENGTH = 0.8, 1.0
 SLICE = 4 << 20
 #: The token that ends each document; no word hashes to it but by chance.
 END = np.uint64(0)
 
+_USED = "chunk long, before long, word long, n long"
+_TABLES = "part long, word long, tables long, alone long"
+_PARENT = "part long, word long, sent double, top double"
+_SEATED = "before long, word long, value double, base double"
 _SCORED = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
 class Tokens:
-    """The words and document ends of a text column, in order."""
+    """The words and document ends of a text column, in order; a text follows another's end."""
 
     def __init__(self, column: pa.Array):
         found, at = words(column)
         self.all = np.insert(found, at[1:], END)
+        self.before = np.r_[END, self.all[:-1]]
         self.borders = at + np.arange(len(at))
 
 
-def _words_used(table: pa.Table) -> pa.Table:
-    """The chunk's distinct tokens and how often its training documents hold each."""
-    found, column, train = [], table["text"].combine_chunks(), np.asarray(table["train"])
-    for rows in row_slices(column, SLICE):
-        tokens = Tokens(column[rows])
-        taught = np.repeat(train[rows], np.diff(tokens.borders))
-        held, place = np.unique(tokens.all, return_inverse=True)
-        found.append((held, np.bincount(place, taught, len(held)).astype(np.int64)))
-    held, place = np.unique(np.concatenate([w for w, _ in found]), return_inverse=True)
-    n = np.bincount(place, np.concatenate([n for _, n in found]), len(held)).astype(np.int64)
-    return pa.table({"chunk": pa.array(np.full(len(held), table["chunk"][0].as_py())), "word": held.view(np.int64), "n": n})
+def _pair(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return mix(mix(before + np.uint64(1)) + word)
 
 
-def _classes(common: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    """Place among the common words, or their number for all others."""
-    if not len(common):
-        return np.zeros(len(tokens), np.int64)
-    at = np.minimum(np.searchsorted(common, tokens), len(common) - 1)
-    return np.where(common[at] == tokens, at, len(common))
+def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys, the place where each comes first, and its sum."""
+    held, first, place = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+    return held, first, np.bincount(place, np.concatenate(counts), len(held)).astype(np.int64)
 
 
-def _class_pairs(common: np.ndarray):
-    """Counts of each class after each other one; a document follows another's end."""
+def _taught_pairs(column: pa.Array, train: np.ndarray):
+    """Distinct pairs of the texts (key, before, word) and how often the training texts hold each."""
+    found = []
+    for rows in row_slices(column, SLICE):
+        tokens = Tokens(column[rows])
+        taught = np.repeat(train[rows], np.diff(tokens.borders))
+        keys, first, n = _summed([_pair(tokens.before, tokens.all)], [taught])
+        found.append((keys, tokens.before[first], tokens.all[first], n))
+    keys, before, word, n = zip(*found)
+    keys, first, n = _summed(keys, n)
+    return keys, np.concatenate(before)[first], np.concatenate(word)[first], n
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in row_slices(batch["text"], SLICE):
-                tokens = Tokens(batch["text"][rows])
-                kinds = _classes(common, tokens.all)
-                before = np.r_[int(_classes(common, np.array([END]))[0]), kinds[:-1]]
-                pairs, n = np.unique(before * (len(common) + 1) + kinds, return_counts=True)
-                yield pa.RecordBatch.from_pydict({"pair": pa.array(pairs), "n": pa.array(n)})
 
-    return counted
+def _used(table: pa.Table) -> pa.Table:
+    """The chunk's distinct pairs, and its distinct words with a null before them, with their training counts."""
+    _, before, word, n = _taught_pairs(table["text"].combine_chunks(), np.asarray(table["train"]))
+    held, _, of_word = _summed([word], [n])
+    before = pa.chunked_array([pa.array(before.view(np.int64)), pa.nulls(len(held), pa.int64())])
+    chunk = np.full(len(before), table["chunk"][0].as_py())
+    return pa.table({"chunk": chunk, "before": before, "word": np.r_[word, held].view(np.int64), "n": np.r_[n, of_word]})
 
 
 def seat(customers: np.ndarray, pull: np.ndarray, rng: np.random.Generator) -> np.ndarray:
@@ -102,48 +110,169 @@ def seat(customers: np.ndarray, pull: np.ndarray, rng: np.random.Generator) -> n
     return tables
 
 
-def predictive(counts: np.ndarray, seed: int = 1) -> np.ndarray:
-    """Averaged probabilities of each class (column) after each class (row), from their counts."""
-    rng, n = np.random.default_rng(seed), len(counts)
-    context, dish = np.nonzero(counts)
-    customers = counts[context, dish]
-    of_context = counts.sum(axis=1)
-    parent, tables = np.full(n, 1 / n), np.ones(len(customers))
-    total = np.zeros((n, n))
-    for sweep in range(SWEEPS):
-        opened = np.bincount(context, tables, n)
-        tables = seat(customers, (STRENGTH + DISCOUNT * opened[context]) * parent[dish], rng)
-        opened = np.bincount(context, tables, n)
-        sent = np.bincount(dish, tables, n).astype(np.int64)
-        top = np.minimum(sent, 1).astype(np.float64)
-        top = seat(sent, (STRENGTH + DISCOUNT * top.sum()) / n * np.ones(n), rng)
-        parent = (sent - DISCOUNT * top + (STRENGTH + DISCOUNT * top.sum()) / n) / (STRENGTH + sent.sum())
-        if sweep >= SWEEPS - AVERAGED:
-            chance = (STRENGTH + DISCOUNT * opened)[:, None] * parent
-            chance[context, dish] += customers - DISCOUNT * tables
-            total += chance / (STRENGTH + of_context)[:, None]
-    return total / AVERAGED
-
-
-def _score(common: np.ndarray, after: np.ndarray, n_train: int, n_words: int, n_rare: int, rare_words: int):
-    start = int(_classes(common, np.array([END]))[0])
+def _keep(path: str, **arrays: np.ndarray) -> None:
+    data = io.BytesIO()
+    np.savez(data, **arrays)
+    store, name = fs.FileSystem.from_uri(path)
+    store.create_dir(name.rsplit("/", 1)[0])
+    with store.open_output_stream(name) as sink:
+        sink.write(data.getvalue())
+
+
+def _kept(path: str) -> dict[str, np.ndarray]:
+    store, name = fs.FileSystem.from_uri(path)
+    with store.open_input_file(name) as source:
+        return dict(np.load(io.BytesIO(source.read())))
+
+
+def _sent(part: int, held: dict[str, np.ndarray], tables: np.ndarray) -> pa.Table:
+    sums = np.bincount(held["word"], tables, len(held["words"])).astype(np.int64)
+    return pa.table({"part": np.full(len(sums), part), "word": held["words"], "tables": sums, "alone": held["alone"]})
+
+
+def _open(folder: str):
+    """Store a part's restaurants, one table for each word in them."""
+
+    def opened(key: tuple, pairs: pa.Table) -> pa.Table:
+        part, pairs = key[0].as_py(), pairs.sort_by([("before", "ascending"), ("word", "ascending")])
+        contexts, first, context = np.unique(np.asarray(pairs["before"]), return_index=True, return_inverse=True)
+        listed, at, word = np.unique(np.asarray(pairs["word"]), return_index=True, return_inverse=True)
+        held = {"contexts": contexts, "context": context, "words": listed, "word": word, "n": np.asarray(pairs["total"])}
+        held |= {"single": np.asarray(pairs["single"])[first], "alone": np.asarray(pairs["alone"])[at]}
+        _keep(f"{folder}/pairs-{part}", **held)
+        tables = np.ones(len(word))
+        nothing = {"tables": 0 * tables, "opened": np.zeros(len(contexts)), "parent": np.zeros(len(listed)), "scale": np.zeros(2)}
+        _keep(f"{folder}/seats-{part}-0", now=tables, **nothing)
+        return _sent(part, held, tables)
+
+    return opened
+
+
+def _draw_parent(sweep: int, parts: int, pull: float):
+    """The parent's customers and tables of each word, for all parts that hold it; their sums, without a word, for every part."""
+
+    def drawn(key: tuple, table: pa.Table) -> pa.Table:
+        listed, first, place = np.unique(np.asarray(table["word"]), return_index=True, return_inverse=True)
+        sent = np.bincount(place, np.asarray(table["tables"]), len(listed)) + np.asarray(table["alone"])[first]
+        top = seat(sent.astype(np.int64), np.full(len(sent), pull), np.random.default_rng([0, sweep, key[0].as_py()]))
+        word = pa.chunked_array([table["word"].combine_chunks(), pa.nulls(parts, pa.int64())])
+        return pa.table({
+            "part": np.r_[np.asarray(table["part"]), np.arange(parts)],
+            "word": word,
+            "sent": np.r_[sent[place], np.full(parts, sent.sum())],
+            "top": np.r_[top[place], np.full(parts, top.sum())],
+        })
+
+    return drawn
+
+
+def _sweep(folder: str, sweep: int, n_words: int, quiet: tuple[float, float]):
+    """Draw a part's tables given the parent; the last sweep returns the mean seating.
+
+    That is the tables of each pair, those of each restaurant (no word), the
+    parent's probability of each word (nothing before it), and the parent's
+    factor for a customer and its probability of the unknown word (neither).
+    """
 
+    def drawn(key: tuple, table: pa.Table) -> pa.Table:
+        part = key[0].as_py()
+        held, seats = _kept(f"{folder}/pairs-{part}"), _kept(f"{folder}/seats-{part}-{(sweep - 1) % 2}")
+        total = table["word"].is_null().to_numpy()
+        sent, top = np.asarray(table["sent"]), np.asarray(table["top"])
+        scale = 1 / (STRENGTH + quiet[0] + sent[total].sum())
+        base = (STRENGTH + DISCOUNT * (quiet[1] + top[total].sum())) / n_words * scale
+        order = np.argsort(table["word"].filter(pa.array(~total)).to_numpy())
+        parent = (sent[~total] - DISCOUNT * top[~total])[order] * scale + base
+        context, open_now = held["context"], lambda x: held["single"] + np.bincount(context, x, len(held["contexts"]))
+        pull = (STRENGTH + DISCOUNT * open_now(seats["now"])[context]) * parent[held["word"]]
+        now = seat(held["n"], pull, np.random.default_rng([1, sweep, part]))
+        if sweep > SWEEPS - AVERAGED:
+            for name, value in (("tables", now), ("opened", open_now(now)), ("parent", parent), ("scale", np.array([scale, base]))):
+                seats[name] = seats[name] + value / AVERAGED
+        if sweep < SWEEPS:
+            _keep(f"{folder}/seats-{part}-{sweep % 2}", **seats | {"now": now})
+            return _sent(part, held, now)
+        contexts, listed = pa.array(held["contexts"]), pa.array(held["words"])
+        none = lambda n: pa.nulls(n, pa.int64())
+        return pa.table({
+            "before": pa.chunked_array([contexts.take(pa.array(context)), contexts, none(len(listed) + 1)]),
+            "word": pa.chunked_array([listed.take(pa.array(held["word"])), none(len(contexts)), listed, none(1)]),
+            "value": np.r_[seats["tables"], seats["opened"], seats["parent"], seats["scale"][0]],
+            "base": np.full(len(context) + len(contexts) + len(listed) + 1, seats["scale"][1]),
+        })
+
+    return drawn
+
+
+def _quiet(pull: float):
+    """The parent's mean number of tables for words without repeated pairs, whose customers never change."""
+
+    def drawn(key: tuple, table: pa.Table) -> pa.Table:
+        table, rng = table.sort_by("word"), np.random.default_rng([2, key[0].as_py()])
+        alone = np.asarray(table["alone"])
+        top = sum(seat(alone, np.full(len(alone), pull), rng) for _ in range(AVERAGED)) / AVERAGED
+        return pa.table({"word": table["word"], "alone": alone, "top": top})
+
+    return drawn
+
+
+def _seated(seen: DataFrame, n_words: int) -> tuple[DataFrame, DataFrame, float]:
+    """From the training pairs (before, word, total): the mean tables of repeated ones (before, word,
+    tables), each word's place in the model (word, parent, opened), and the unknown word's parent probability."""
+    spark = seen.sparkSession
+    once = F.count(F.when(F.col("total") == 1, 1))
+    contexts = seen.groupBy("before").agg(once.alias("single"))
+    followers = stored(seen.groupBy("word").agg(once.alias("alone"), (F.max("total") > 1).alias("busy")), "language-model")
+    pairs = seen.where("total > 1").join(contexts, "before").join(followers.select("word", "alone"), "word")
+    parts = max(1, math.ceil(seen.where("total > 1").count() / PART_PAIRS))
+    pull = (STRENGTH + DISCOUNT * (n_words - 1)) / n_words
+    bucket = F.pmod(F.xxhash64("word"), F.lit(parts)).alias("bucket")
+    quiet = followers.where("NOT busy").select("word", "alone", bucket).groupBy("bucket").applyInArrow(_quiet(pull), "word long, alone long, top double")
+    quiet = stored(quiet, "language-model")
+    fixed = tuple(float(x or 0) for x in quiet.agg(F.sum("alone"), F.sum("top")).first())
+
+    folder = new_run_dir(spark, "language-model")
+    part = F.pmod(F.xxhash64("before"), F.lit(parts)).alias("part")
+    state = stored(pairs.select("*", part).groupBy("part").applyInArrow(_open(folder), _TABLES), "language-model")
+    for sweep in range(1, SWEEPS + 1):
+        parent = state.select("*", bucket).groupBy("bucket").applyInArrow(_draw_parent(sweep, parts, pull), _PARENT)
+        state = parent.groupBy("part").applyInArrow(_sweep(folder, sweep, n_words, fixed), _TABLES if sweep < SWEEPS else _SEATED)
+        if sweep % JOB_SWEEPS == 0 or sweep == SWEEPS:
+            state = stored(state, "language-model")
+    scale = 1 / (STRENGTH + fixed[0])
+    scale, base = state.where("before IS NULL AND word IS NULL").select("value", "base").first() or (scale, (STRENGTH + DISCOUNT * fixed[1]) / n_words * scale)
+
+    parents = state.where("before IS NULL AND word IS NOT NULL").groupBy("word").agg(F.max("value").alias("parent"))
+    parents = parents.union(quiet.select("word", (F.col("alone") - DISCOUNT * F.col("top")) * scale + base))
+    opened = state.where("before IS NOT NULL AND word IS NULL").select("before", F.col("value").alias("swept"))
+    opened = contexts.join(opened, "before", "left").select(F.col("before").alias("word"), F.coalesce("swept", "single").alias("opened"))
+    tables = state.where("before IS NOT NULL AND word IS NOT NULL").select("before", "word", F.col("value").alias("tables"))
+    return tables, parents.join(opened, "word", "left"), base
+
+
+def _score(n_train: int, n_words: int, unknown: float):
     def scored(texts: pa.Table, asked: pa.Table) -> pa.Table:
         if not texts.num_rows:
             return pa.table({"doc_id": pa.array([], pa.int64()), "n_tokens": pa.array([], pa.int64()), "n_known": pa.array([], pa.int64()), "base_score": pa.array([], pa.float64()), "score": pa.array([], pa.float64())})
-        known = np.asarray(asked["word"]).view(np.uint64)
-        order = np.argsort(known)
-        known, total = known[order], np.asarray(asked["total"])[order]
-        column, out = texts["text"].combine_chunks(), []
+        alone = asked["before"].is_null()
+        listed = asked.filter(alone)
+        order = np.argsort(np.asarray(listed["word"]).view(np.uint64))
+        known, total, opened, parent = (np.asarray(listed[x])[order] for x in ("word", "total", "tables", "parent"))
+        known = known.view(np.uint64)
+        column = texts["text"].combine_chunks()
+        # Pairs seen once, and here, are not sent; their customer has a table.
+        keys, _, _, own = _taught_pairs(column, np.asarray(texts["train"]))
+        taken = np.where(own == 1, 1 - DISCOUNT, 0.0)
+        pairs = asked.filter(pc.invert(alone))
+        before, word = (np.asarray(pairs[x]).view(np.uint64) for x in ("before", "word"))
+        taken[np.searchsorted(keys, _pair(before, word))] = np.asarray(pairs["total"]) - DISCOUNT * np.asarray(pairs["tables"])
+        out = []
         for rows in row_slices(column, SLICE):
             tokens = Tokens(column[rows])
-            count = total[np.searchsorted(known, tokens.all)]
-            kinds = _classes(common, tokens.all)
-            before = np.r_[start, kinds[:-1]]
-            chance = np.log10(after[before, kinds])
-            rare = np.flatnonzero(kinds == len(common))
-            own = np.where(count[rare] > 0, count[rare] - DISCOUNT, STRENGTH + DISCOUNT * rare_words)
-            chance[rare] += np.log10(own / (STRENGTH + n_rare))
+            at, context = np.searchsorted(known, tokens.all), np.searchsorted(known, tokens.before)
+            count = total[at]
+            new = (STRENGTH + DISCOUNT * opened[context]) * np.where(count > 0, parent[at], unknown)
+            chance = np.log10((taken[np.searchsorted(keys, _pair(tokens.before, tokens.all))] + new) / (STRENGTH + total[context]))
             base = np.log10((count + 0.1) / (n_train + 0.1 * (n_words + 1)))
             sums = [np.add.reduceat(x, tokens.borders[:-1]) for x in (count > 0, base, chance)]
             out.append((np.diff(tokens.borders), sums[0].astype(np.int64), *sums[1:]))
@@ -165,20 +294,19 @@ def score_documents(docs: DataFrame, folds: int = 10) -> DataFrame:
     chunks = max(1, math.ceil(docs.count() / CHUNK_DOCUMENTS))
     learnt = F.coalesce(fold(F.col("doc_id"), folds) != 0, F.lit(False))
     docs = docs.withColumn("train", learnt).withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)))
-    used = docs.groupBy("chunk").applyInArrow(_words_used, "chunk long, word long, n long")
-    used = stored(used.withColumn("total", F.sum("n").over(Window.partitionBy("word"))), "language-model")
-    known = used.where("n > 0").groupBy("word").agg(F.max("total").alias("total"))
-    n_train, n_words = (x or 0 for x in known.agg(F.sum("total"), F.count("*")).first())
-    top = known.orderBy(F.desc("total"), "word").limit(COMMON_WORDS).collect()
-    common = np.unique(np.array([*(r["word"] for r in top), END.view(np.int64)], np.int64).view(np.uint64))
-
-    pairs = docs.where("train").select("text").mapInArrow(_class_pairs(common), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    size = len(common) + 1
-    counts = np.zeros(size * size, np.int64)
-    for batch in pairs.toArrow().to_batches():  # at most one row per pair of classes
-        counts[batch["pair"].to_numpy()] = batch["n"].to_numpy()
-    shared = sum(r["total"] for r in top)
-    score = _score(common, predictive(counts.reshape(size, size)), n_train, n_words, n_train - shared, n_words - len(top))
-    scored = docs.select("doc_id", "text", "chunk").groupBy("chunk").cogroup(used.select("chunk", "word", "total").groupBy("chunk")).applyInArrow(score, _SCORED)
+    same = Window.partitionBy("before", "word")
+    used = docs.groupBy("chunk").applyInArrow(_used, _USED)
+    used = used.withColumn("first", F.row_number().over(same.orderBy(F.desc("n"), "chunk")) == 1).withColumn("total", F.sum("n").over(same))
+    used = stored(used, "language-model")
+    seen = used.where("first AND total > 0")
+    n_train, n_words = (x or 0 for x in seen.where("before IS NULL").agg(F.sum("total"), F.count("*")).first())
+    tables, places, unknown = _seated(seen.where("before IS NOT NULL").select("before", "word", "total"), n_words + 1)
+
+    pairs = used.where("before IS NOT NULL AND (total > 1 OR total > n)").join(tables, ["before", "word"], "left")
+    pairs = pairs.select("chunk", "before", "word", "total", F.coalesce("tables", F.lit(1.0)).alias("tables"), F.lit(0.0).alias("parent"))
+    listed = used.where("before IS NULL").join(places, "word", "left")
+    listed = listed.select("chunk", "before", "word", "total", F.coalesce("opened", F.lit(0.0)), F.coalesce("parent", F.lit(0.0)))
+    asked = pairs.union(listed).groupBy("chunk")
+    scored = docs.groupBy("chunk").cogroup(asked).applyInArrow(_score(n_train, n_words, unknown), _SCORED)
     held_out = (fold(F.col("doc_id"), folds) == 0).alias("held_out")
     return scored.select("doc_id", held_out, "n_tokens", "n_known", F.lit(n_train).cast("long").alias("train_tokens"), "base_score", "score")
