@@ -200,7 +200,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5) -> Toxici
     # Log likelihood ratio of the word's own toxic share against the overall one.
     share = F.col("toxic") / (F.col("toxic") + F.col("clean"))
     surprise = F.col("toxic") * F.log(share / rate) + F.when(share < 1, F.col("clean") * F.log((1 - share) / (1 - rate))).otherwise(0)
-    telling = words.where(share > 3 * rate).select("word", surprise.alias("surprise")).where(F.col("surprise") > np.log(WORDS_TRIED))
+    # Odds, unlike shares, can be a multiple of the overall ones at any rate.
+    often = F.col("toxic") * (1 - rate) > 3 * rate * F.col("clean")
+    telling = words.where(often).select("word", surprise.alias("surprise")).where(F.col("surprise") > np.log(WORDS_TRIED))
     picked = telling.orderBy(F.desc("surprise"), "word").limit(MAX_FEATURES).collect()
     chosen = np.sort(np.array([r["word"] for r in picked], np.int64).view(np.uint64))
 
