@@ -47,9 +47,10 @@ class SequenceWriter:
     def add(self, ids: np.ndarray) -> None:
         self.waiting.append(ids.astype(self.id_type.to_pandas_dtype()))
         self.count += len(ids)
-        if self.count >= self.length * SEQUENCES_PER_BATCH:
+        step = self.length * SEQUENCES_PER_BATCH
+        if self.count >= step:  # only the last batch may be shorter
             ids = np.concatenate(self.waiting)
-            full = len(ids) // self.length * self.length
+            full = len(ids) // step * step
             self._write(ids[:full], full)
             self.waiting, self.count = [ids[full:]], len(ids) - full
 

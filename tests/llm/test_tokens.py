@@ -12,7 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from obsflow.llm.packing import cutting_stock, pack_documents
-from obsflow.llm.token_files import SequenceReader, token_file_documents, write_token_files
+from obsflow.llm.token_files import SequenceReader, SequenceWriter, token_file_documents, write_token_files
 from obsflow.llm.tokens import ColumnTokenizer
 
 WORDS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -93,6 +93,19 @@ def test_token_files_round_trip(spark):
     assert ids.tolist() == stream[64:128] and mask.true_count == 64
 
 
+def test_any_sequence_of_a_long_file_is_found(tmp_path):
+    ids = np.arange(4 * 2000 + 3)
+    with pa.OSFile(str(tmp_path / "ids.arrow"), "wb") as sink:
+        out = SequenceWriter(sink, 4, pa.uint32())
+        for at in range(0, len(ids), 2500):
+            out.add(ids[at : at + 2500])
+        out.close()
+    reader = SequenceReader(str(tmp_path / "ids.arrow"))
+    assert [reader.sequence(k)[0].tolist() for k in range(2000)] == ids[:8000].reshape(-1, 4).tolist()
+    last, mask = reader.sequence(2000)
+    assert last.tolist() == [8000, 8001, 8002, 0] and mask.to_pylist() == [True, True, True, False]
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert pack_documents(none, WORDS).collect() == []
