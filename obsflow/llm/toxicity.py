@@ -1,9 +1,8 @@
 """Toxic spans by a linear-chain conditional random field.
 
 Only documents are labelled, so the tokens' labels are derived first: over the
-training rows, a word that toxic documents hold far more often than chance
-allows, each time after another word, marks its places in toxic documents as
-toxic. The field is trained on short windows of tokens with these labels. To
+different training texts, a word that toxic ones hold far more often than chance
+allows marks its places in toxic documents as toxic. The field is trained on short windows of tokens with these labels. To
 score a text, the forward-backward algorithm runs over all its tokens; runs of
 words without weight are crossed with one matrix power each.
 """
@@ -84,29 +83,22 @@ def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
 
 
 def _evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per batch each word's number of toxic and clean texts; for toxic texts also each word before it."""
+    """Per batch each word's number of toxic and clean texts; the copies of a text share its one count."""
     for batch in batches:
         for rows in row_slices(batch["text"], SLICE):
             _, _, _, words, borders = _tokens(batch["text"][rows.start : rows.stop])
             if not len(words):
                 continue
             toxic = np.asarray(batch["toxic"][rows.start : rows.stop]) == 1
+            count = 1 / np.asarray(batch["copies"][rows.start : rows.stop])
             owner = np.repeat(np.arange(len(toxic)), np.diff(borders))
-            pairs = np.unique(np.column_stack([words, np.r_[np.uint64(0), words[:-1]]])[toxic[owner]], axis=0)
-            counts = []
-            for chosen in (toxic[owner], ~toxic[owner]):
-                order = np.lexsort((owner[chosen], words[chosen]))
-                word, text = words[chosen][order], owner[chosen][order]
-                new = np.r_[True, (word[1:] != word[:-1]) | (text[1:] != text[:-1])][: len(word)]
-                counts.append(np.unique(word[new], return_counts=True))
-            zeros = [np.zeros(len(x), np.int64) for x in (pairs, counts[0][0], counts[1][0])]
-            yield pa.RecordBatch.from_pydict({
-                "word": pa.array(np.concatenate([pairs[:, 0], counts[0][0], counts[1][0]]).view(np.int64)),
-                "before": pa.array(np.concatenate([pairs[:, 1].view(np.int64), zeros[1], zeros[2]])),
-                "followed": pa.array(np.concatenate([zeros[0] + 1, zeros[1], zeros[2]])),
-                "toxic": pa.array(np.concatenate([zeros[0], counts[0][1], zeros[2]])),
-                "clean": pa.array(np.concatenate([zeros[0], zeros[1], counts[1][1]])),
-            })
+            order = np.lexsort((owner, words))
+            word, text = words[order], owner[order]
+            new = np.r_[True, (word[1:] != word[:-1]) | (text[1:] != text[:-1])]
+            text = text[new]
+            held, place = np.unique(word[new], return_inverse=True)
+            sums = [np.bincount(place, (count * of)[text], len(held)) for of in (toxic, ~toxic)]
+            yield pa.RecordBatch.from_pydict({"word": pa.array(held.view(np.int64)), "toxic": pa.array(sums[0]), "clean": pa.array(sums[1])})
 
 
 def _windows(words: np.ndarray):
@@ -192,14 +184,15 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5) -> Toxici
     if not 0 < rate < 1:
         return untaught
     train = _labelled(docs, known, LABELLED_ROWS / total)
-    found = train.mapInArrow(_evidence, "word long, before long, followed long, toxic long, clean long")
-    words = found.groupBy("word", "before").agg(F.max("followed").alias("followed"), F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    words = words.groupBy("word").agg(F.sum("followed").alias("followed"), F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    # Copies of one text repeat its words after the same words; they count once.
-    words = words.withColumn("toxic", F.least("toxic", "followed")).where("toxic > 0")
+    # Only hashes are shuffled and broadcast, at most one for two drawn rows.
+    train = train.withColumn("hash", F.xxhash64("text"))
+    repeated = train.groupBy("hash").agg(F.count("*").alias("copies")).where("copies > 1")
+    train = train.join(F.broadcast(repeated), "hash", "left").select("text", "toxic", F.coalesce("copies", F.lit(1)).alias("copies"))
+    found = train.mapInArrow(_evidence, "word long, toxic double, clean double")
+    words = found.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).where("toxic > 0")
     # Log likelihood ratio of the word's own toxic share against the overall one.
     share = F.col("toxic") / (F.col("toxic") + F.col("clean"))
-    surprise = F.col("toxic") * F.log(share / rate) + F.when(share < 1, F.col("clean") * F.log((1 - share) / (1 - rate))).otherwise(0)
+    surprise = F.col("toxic") * F.log(share / rate) + F.when(F.col("clean") > 0, F.col("clean") * F.log((1 - share) / (1 - rate))).otherwise(0)
     # Odds, unlike shares, can be a multiple of the overall ones at any rate.
     often = F.col("toxic") * (1 - rate) > 3 * rate * F.col("clean")
     telling = words.where(often).select("word", surprise.alias("surprise")).where(F.col("surprise") > np.log(WORDS_TRIED))
