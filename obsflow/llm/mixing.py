@@ -1,9 +1,9 @@
 """Mixing documents of several sources to target weights.
 
 Every source's documents are laid end to end and cut into blocks of equal word
-counts. The mix consists of shards with a fixed number of slots. Each slot
-draws its source with the targets as probabilities, so a shard's counts by
-source are multinomial; the draws come from strata of the whole mix, so each
+counts. The mix consists of shards with a fixed number of slots. The sources'
+draws, fixed in number by the targets, are permuted over all slots, so a shard's
+counts by source are a draw without replacement, and each
 source's total meets its target to within a block. A source's draws then run
 through pseudorandom permutations of its block numbers: every pass takes each
 block once, in a new order, before any block comes again.
