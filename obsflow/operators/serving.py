@@ -1,8 +1,8 @@
 """The serving table: one observation per (city, date), last write wins.
 
 ``latest_per_key`` is the upsert rule of the keyed table written as an
-aggregation: among all records of a key the one with the greatest arrival
-order ``seq`` survives, whole.  The aggregation combines map-side first, so a
+aggregation: among all records of a key the one that arrived last survives,
+whole.  The aggregation combines map-side first, so a
 city that sends many messages per day is reduced before the shuffle.
 
 ``positioned`` numbers each city's stored days in date order (position 0 is
@@ -11,6 +11,8 @@ the oldest), which is what dashboard row ranges refer to.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,11 +29,11 @@ def key_guard(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     return records.where(ok), records.where(~ok)
 
 
-def latest_per_key(records: DataFrame, keys: tuple[str, ...] = ("city", "date"), order: str = "seq") -> DataFrame:
-    """One record per key: the one with the greatest ``order``; columns as in ``records``."""
+def latest_per_key(records: DataFrame, keys: tuple[str, ...] = ("city", "date"), order: Sequence[str] = ("seq",)) -> DataFrame:
+    """One record per key: the one greatest in the ``order`` columns, compared in turn; columns as in ``records``."""
     rest = [c for c in records.columns if c not in keys]
     latest = records.groupBy(*keys).agg(
-        F.max_by(F.struct(*[F.col(c) for c in rest]), F.col(order)).alias("_latest")
+        F.max_by(F.struct(*[F.col(c) for c in rest]), F.struct(*order)).alias("_latest")
     )
     return latest.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in rest])
 

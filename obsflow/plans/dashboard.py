@@ -1,6 +1,6 @@
 """Dashboard jobs over the stored daily table and a table of dashboard requests.
 
-Each function takes ``(spark, folder)`` and reads ``daily_weather`` and, where
+Each function takes ``(spark, folder)`` and reads the daily table and, where
 requests are involved, ``dashboard_requests`` below ``folder``.
 
 Beside each function is a DuckDB statement that states the same result by
@@ -22,12 +22,12 @@ ALL_STATS = {**D.NUMERIC_STATS, **D.SPAN_STATS, **D.TEXT_STATS}
 
 
 def _positioned(spark: SparkSession, folder: str) -> DataFrame:
-    return S.positioned(TB.read_table(spark, folder, TB.DAILY_WEATHER))
+    return S.positioned(TB.read_table(spark, folder, TB.DAILY_TABLE))
 
 
 def _resolved(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """Resolved requests, and the stored days."""
-    days = TB.read_table(spark, folder, TB.DAILY_WEATHER)
+    days = TB.read_table(spark, folder, TB.DAILY_TABLE)
     requests = TB.read_table(spark, folder, TB.DASHBOARD_REQUESTS)
     return D.resolve_requests(requests, days), days
 
@@ -255,7 +255,7 @@ WIND_SERIES_SQL = _RESOLVED_SQL + "SELECT request_id, position, date, wind_kph F
 
 def city_options(spark: SparkSession, folder: str) -> DataFrame:
     """The city selector's options, one per stored city."""
-    return D.city_options(TB.read_table(spark, folder, TB.DAILY_WEATHER))
+    return D.city_options(TB.read_table(spark, folder, TB.DAILY_TABLE))
 
 
 CITY_OPTIONS_SQL = "SELECT DISTINCT city AS label, city AS value FROM daily_weather"
@@ -263,7 +263,7 @@ CITY_OPTIONS_SQL = "SELECT DISTINCT city AS label, city AS value FROM daily_weat
 
 def distinct_cities(spark: SparkSession, folder: str) -> DataFrame:
     """Every city with stored days."""
-    return TB.read_table(spark, folder, TB.DAILY_WEATHER).select("city").distinct()
+    return TB.read_table(spark, folder, TB.DAILY_TABLE).select("city").distinct()
 
 
 DISTINCT_CITIES_SQL = "SELECT DISTINCT city FROM daily_weather"
@@ -271,7 +271,7 @@ DISTINCT_CITIES_SQL = "SELECT DISTINCT city FROM daily_weather"
 
 def max_index(spark: SparkSession, folder: str) -> DataFrame:
     """Each city's last row position: its number of stored days minus one."""
-    stored = TB.read_table(spark, folder, TB.DAILY_WEATHER)
+    stored = TB.read_table(spark, folder, TB.DAILY_TABLE)
     return stored.groupBy("city").agg((F.count_distinct("date") - 1).alias("max_index"))
 
 
@@ -295,7 +295,7 @@ FROM (SELECT * FROM daily_weather
 def city_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Stored rows of every city some request resolves to."""
     resolved, _ = _resolved(spark, folder)
-    stored = TB.read_table(spark, folder, TB.DAILY_WEATHER)
+    stored = TB.read_table(spark, folder, TB.DAILY_TABLE)
     return S.city_rows(stored, resolved.where("known"))
 
 

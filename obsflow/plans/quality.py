@@ -21,7 +21,7 @@ LOOKBACK = 25
 
 def unit_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     """Stored days whose °F, kph or inch columns disagree with °C, mph or mm beyond rounding."""
-    return Q.unit_mismatches(TB.read_table(spark, folder, TB.DAILY_WEATHER))
+    return Q.unit_mismatches(TB.read_table(spark, folder, TB.DAILY_TABLE))
 
 
 def _off(expected: str, actual: str, tolerance: float) -> str:
@@ -49,7 +49,7 @@ WHERE max_temp OR min_temp OR avg_temp OR wind OR precipitation
 
 def city_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per city: stored days, first and last day, span and missing days (gaps to refetch)."""
-    return Q.coverage(TB.read_table(spark, folder, TB.DAILY_WEATHER))
+    return Q.coverage(TB.read_table(spark, folder, TB.DAILY_TABLE))
 
 
 CITY_COVERAGE_SQL = """
@@ -62,7 +62,7 @@ FROM daily_weather GROUP BY city
 
 def message_lateness(spark: SparkSession, folder: str) -> DataFrame:
     """Per city, how many accepted messages arrive later than any backfill window, or early."""
-    log = M.read_files(spark, TB.table_path(folder, TB.WEATHER_MESSAGES))
+    log = M.read_files(spark, TB.table_path(folder, TB.MESSAGE_LOG))
     decoded = log.select("seq", "timestamp", F.inline(F.array(decode_value(F.col("value")))))
     accepted, _ = key_guard(decoded.dropDuplicates(["seq"]))  # rows equal in seq are copies of one message
     return Q.lateness(accepted, LOOKBACK)

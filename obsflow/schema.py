@@ -48,6 +48,19 @@ OBSERVATION = T.StructType(
     ]
 )
 
+# Where a message stands in the order of arrival: the log's own number, if it has
+# one, then broker time, partition and offset.  A broker's messages have no
+# number; offsets order a single partition only.  Compared field by field, a
+# missing one first.
+ARRIVAL = T.StructType(
+    [
+        T.StructField("seq", T.LongType(), True),
+        T.StructField("timestamp", T.TimestampType(), True),
+        T.StructField("partition", T.IntegerType(), True),
+        T.StructField("offset", T.LongType(), True),
+    ]
+)
+
 # Reply field of the day object -> observation column.  The condition text sits
 # one level deeper, at day.condition.text.
 REPLY_FIELDS = {

@@ -40,8 +40,8 @@ def to_messages(records: DataFrame, topic: str) -> DataFrame:
     )
 
 
-def _next_seq(spark: SparkSession, folder: str) -> int:
-    """One past the greatest ``seq`` already in a message folder, or 0 for a new folder."""
+def next_seq(spark: SparkSession, folder: str) -> int:
+    """One past the greatest ``seq`` in a message folder, or 0 for a new folder; reads the whole folder's column."""
     try:
         top = spark.read.schema(MESSAGE).parquet(folder).agg(F.max("seq")).first()[0]
     except Exception as exc:
@@ -51,25 +51,29 @@ def _next_seq(spark: SparkSession, folder: str) -> int:
     return 0 if top is None else top + 1
 
 
-def publish_files(records: DataFrame, folder: str, topic: str) -> None:
-    """Append records to a message folder (one writer at a time).
+def publish_files(records: DataFrame, folder: str, topic: str, seq: int | None = None) -> int:
+    """Append records to a message folder (one writer at a time); returns their ``seq``.
 
-    ``seq`` continues after the greatest one already in the folder, so every
-    message is newer than all earlier ones, as offsets are in a broker log;
-    within one publish it is unique and increasing.  ``timestamp`` is the
-    publish time.
+    All messages of one publish share a ``seq``, greater than that of earlier
+    ones; ``partition`` and ``offset`` order them within it, as in a broker
+    log.  ``timestamp`` is the publish time: when a publish breaks off and is
+    tried again under the same ``seq``, the later attempt's messages are the
+    newer.  A caller that remembers its last ``seq`` passes the next one;
+    without it, the folder's messages are read to find it.
     """
-    base = _next_seq(records.sparkSession, folder)
+    if seq is None:
+        seq = next_seq(records.sparkSession, folder)
     messages = to_messages(records, topic).select(
-        (F.lit(base).cast("long") + F.monotonically_increasing_id()).alias("seq"),
+        F.lit(seq).cast("long").alias("seq"),
         "key",
         "value",
         "topic",
-        F.lit(None).cast("int").alias("partition"),
-        F.lit(None).cast("long").alias("offset"),
+        F.spark_partition_id().alias("partition"),
+        F.monotonically_increasing_id().alias("offset"),
         F.current_timestamp().alias("timestamp"),
     )
     messages.write.mode("append").parquet(folder)
+    return seq
 
 
 def publish_broker(records: DataFrame, servers: str, topic: str) -> None:
@@ -85,15 +89,15 @@ def publish_broker(records: DataFrame, servers: str, topic: str) -> None:
 
 
 def from_broker(messages: DataFrame) -> DataFrame:
-    """A broker's columns as the message log's, with an arrival order ``seq``.
+    """A broker's columns as the message log's.
 
-    Messages without a key may lie in any partition, and offsets order only
-    one of them, so ``seq`` follows the broker's time in milliseconds and then
-    the offset.  That is the best order such a topic allows: of messages in
-    different partitions within the same millisecond either may be the newer.
+    A broker numbers the messages of each partition only, so ``seq`` is null
+    and the order of arrival is that of time, partition and offset
+    (``schema.ARRIVAL``).  Messages without a key may lie in any partition; of
+    two with the same time in different ones, the greater partition's counts as
+    the newer, in every run.
     """
-    seq = F.unix_millis("timestamp") * F.lit(1 << 22) + F.col("offset") % F.lit(1 << 22)
-    return messages.select(seq.alias("seq"), "key", "value", "topic", "partition", "offset", "timestamp")
+    return messages.select(F.lit(None).cast("long").alias("seq"), "key", "value", "topic", "partition", "offset", "timestamp")
 
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:

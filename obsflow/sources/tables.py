@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 CITY_LIST = "city_list"
 FETCH_CURSORS = "fetch_cursors"
 FETCH_RESPONSES = "fetch_responses"
-WEATHER_MESSAGES = "weather_messages"
-DAILY_WEATHER = "daily_weather"
+MESSAGE_LOG = "weather_messages"
+DAILY_TABLE = "daily_weather"
 DASHBOARD_REQUESTS = "dashboard_requests"
 
 

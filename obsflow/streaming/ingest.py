@@ -7,8 +7,8 @@ offsets:
 * the archive appends every parsed message, repeats and all-null records
   included, to Parquet;
 * the serving sink keeps, per micro-batch, the accepted records (non-empty
-  city and a date), reduces them to one per (city, date) by greatest ``seq``
-  and writes them to the serving table's change log.
+  city and a date), reduces them to the last to arrive per (city, date) and
+  writes them to the serving table's change log.
 
 There is no watermark: backfills send old days on purpose and a correction
 for any day must replace the stored row, however late it arrives.
@@ -21,12 +21,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from obsflow import schema
 from obsflow.functions.messages import decode_value
 from obsflow.operators.quality import arrival_day
 from obsflow.operators.serving import key_guard, latest_per_key
+from obsflow.sources.batches import BatchTable
 from obsflow.sources.messages import MESSAGE, from_broker, replay_text
 from obsflow.sources.serving import ServingTable
 
@@ -35,23 +37,36 @@ from obsflow.sources.serving import ServingTable
 Writer = Callable[[DataFrame, int], None]
 #: Most message files in a micro-batch.
 FILES_PER_BATCH = 1000
+#: What the archive keeps of a message.
+ARCHIVED = T.StructType([*schema.OBSERVATION.fields, *schema.ARRIVAL.fields, T.StructField("arrival_month", T.DateType(), True)])
 
 
-def decode_messages(messages: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
-    """Messages as records: the 14 observation columns, ``seq`` and any ``carry`` columns.
+def decode_messages(messages: DataFrame) -> DataFrame:
+    """Messages as records: the 14 observation columns and the place in the order of arrival.
+
+    That place is ``seq`` and what else of ``schema.ARRIVAL`` the messages have.
 
     The value is parsed once; ``inline`` expands the struct so that a filter
     placed after it does not repeat the parse.  A null, empty or unreadable
     value gives a record whose columns are all null.
     """
-    flat = messages.select("seq", *carry, F.inline(F.array(decode_value(F.col("value")))))
-    return flat.select(*schema.OBSERVATION_COLUMNS, "seq", *carry)
+    place = [c for c in schema.ARRIVAL.fieldNames() if c in messages.columns]
+    flat = messages.select(*place, F.inline(F.array(decode_value(F.col("value")))))
+    return flat.select(*schema.OBSERVATION_COLUMNS, *place)
 
 
 def accepted_latest(records: DataFrame) -> DataFrame:
-    """Records the keyed table accepts, one per (city, date): the greatest ``seq``."""
+    """Records the keyed table accepts, one per (city, date): the last to arrive.
+
+    The order is that of the ``schema.ARRIVAL`` columns which the records carry.
+    """
     accepted, _ = key_guard(records)
-    return latest_per_key(accepted)
+    return latest_per_key(accepted, order=[c for c in schema.ARRIVAL.fieldNames() if c in records.columns])
+
+
+def by_month(records: DataFrame) -> DataFrame:
+    """Records with the UTC month in which their message arrived."""
+    return records.withColumn("arrival_month", F.trunc(arrival_day(F.col("timestamp")), "month"))
 
 
 @dataclass
@@ -60,6 +75,14 @@ class IngestPaths:
     serving: str
     checkpoints: str
 
+    def checkpoint(self, sink: str) -> str:
+        """The checkpoint folder of a query: 'archive', 'serving' or, for both in one, 'combined'."""
+        return f"{self.checkpoints}/{sink}"
+
+    def batch_archive(self) -> BatchTable:
+        """The archive as the combined query writes it."""
+        return BatchTable(self.archive, self.checkpoint("combined"))
+
 
 def read_stream(spark: SparkSession, source: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
     """The message log as a stream from a folder (or glob) of Parquet message files.
@@ -89,8 +112,7 @@ def start_archive(records: DataFrame, path: str, checkpoint: str, available_now:
     replay of a long log from writing a small file per task and day.
     """
     writer = (
-        records.withColumn("arrival_month", F.trunc(arrival_day(F.col("timestamp")), "month"))
-        .drop("timestamp")
+        by_month(records)
         .writeStream.format("parquet")
         .outputMode("append")
         .partitionBy("arrival_month")
@@ -112,7 +134,7 @@ def start_serving(records: DataFrame, table: ServingTable, checkpoint: str,
     write = write or table.write_batch
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        write(accepted_latest(batch.drop("timestamp")), batch_id)
+        write(accepted_latest(batch), batch_id)
 
     writer = records.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
     if available_now:
@@ -120,26 +142,20 @@ def start_serving(records: DataFrame, table: ServingTable, checkpoint: str,
     return writer.start()
 
 
-def start_combined(records: DataFrame, archive: str, table: ServingTable, checkpoint: str,
+def start_combined(records: DataFrame, archive: BatchTable, table: ServingTable, checkpoint: str,
                    available_now: bool = True, write: Writer | None = None) -> StreamingQuery:
     """One query writing both sinks from each micro-batch, so the log is read and parsed once.
 
-    The batch is persisted for its two writes.  The archive gets a folder per
-    micro-batch (``batch=<id>/arrival_month=<month>``), overwritten when a
-    batch is replayed, so it stays exactly-once without a file-sink log.
+    The batch is persisted for its two writes.  Read the archive through
+    ``archive``: it shows a batch once both writes are done, and a replay
+    overwrites it, so it stays exactly-once without a file-sink log.
     """
 
     def both(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            (
-                batch.withColumn("arrival_month", F.trunc(arrival_day(F.col("timestamp")), "month"))
-                .drop("timestamp")
-                .write.mode("overwrite")
-                .partitionBy("arrival_month")
-                .parquet(f"{archive}/batch={batch_id}")
-            )
-            (write or table.write_batch)(accepted_latest(batch.drop("timestamp")), batch_id)
+            archive.write(by_month(batch), batch_id, ("arrival_month",))
+            (write or table.write_batch)(accepted_latest(batch), batch_id)
         finally:
             batch.unpersist()
 
@@ -158,17 +174,16 @@ def run_ingest(spark: SparkSession, messages: DataFrame, paths: IngestPaths,
     with their own checkpoints, so either can run ahead of the other.  With
     ``combined`` one query writes both and the log is read once.
     """
-    records = decode_messages(messages, carry=("timestamp",))
-    table = ServingTable(paths.serving)
+    records = decode_messages(messages)
+    table = ServingTable(paths.serving, paths.checkpoint("combined" if combined else "serving"))
     if combined:
         queries = [
-            start_combined(records, paths.archive, table, f"{paths.checkpoints}/combined",
-                           available_now, write)
+            start_combined(records, paths.batch_archive(), table, paths.checkpoint("combined"), available_now, write)
         ]
     else:
         queries = [
-            start_archive(records, paths.archive, f"{paths.checkpoints}/archive", available_now),
-            start_serving(records, table, f"{paths.checkpoints}/serving", available_now, write),
+            start_archive(records, paths.archive, paths.checkpoint("archive"), available_now),
+            start_serving(records, table, paths.checkpoint("serving"), available_now, write),
         ]
     # Wait on these queries only (not on every query of the session), and
     # stop the others as soon as one fails.
@@ -192,6 +207,17 @@ def run_ingest(spark: SparkSession, messages: DataFrame, paths: IngestPaths,
     return table
 
 
+def read_archive(spark: SparkSession, paths: IngestPaths, combined: bool = False) -> DataFrame:
+    """Every archived message as a record with its place in the order of arrival.
+
+    Either kind of archive shows whole micro-batches only: the file sink keeps
+    its own list of finished files, the combined query's is in its checkpoint.
+    """
+    if combined:
+        return paths.batch_archive().read(spark, ARCHIVED).select(*ARCHIVED.fieldNames())
+    return spark.read.schema(ARCHIVED).parquet(paths.archive)
+
+
 def follow_log(messages: DataFrame, available_now: bool = False) -> StreamingQuery:
     """Print every message of a stream as text to the console, unparsed."""
     writer = replay_text(messages).writeStream.format("console").option("truncate", "false")

@@ -13,11 +13,13 @@ from obsflow import schema
 from obsflow.functions.messages import decode_value, encode_value
 from obsflow.plans import ingest
 from obsflow.sources import messages as M
+from obsflow.sources import serving
 from obsflow.streaming import ingest as I
 
 from .conftest import as_rows, duck_for
 
-NAMES = ["json_decode", "key_guard", "latest_per_key", "topic_replay", "ingest_pipeline", "archive_sink"]
+NAMES = ["json_decode", "key_guard", "latest_per_key", "topic_replay", "ingest_pipeline", "archive_sink",
+         "checkpoint_resume", "served_cities"]
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
@@ -152,11 +154,79 @@ def test_small_micro_batches_give_the_same_table_through_any_writer(spark):
     assert sorted(newest.values()) == [0.0, 1.0, 2.0, 3.0]
 
 
+def _ingest_paths():
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    return f"{root}/log", I.IngestPaths(f"{root}/archive", f"{root}/serving", f"{root}/checkpoints")
+
+
+def _served(table, spark):
+    return {(r["city"], r["humidity"]) for r in table.read(spark).collect()}
+
+
+@pytest.mark.parametrize("combined", [False, True])
+def test_merge_leaves_a_half_written_batch_to_its_replay(spark, combined):
+    source, paths = _ingest_paths()
+    _write_messages(spark, source, [(1, "A", "2024-01-05", 10)])
+    table = I.run_ingest(spark, I.read_stream(spark, source), paths, combined=combined)
+    _write_messages(spark, source, [(2, "B", "2024-01-05", 20), (3, "C", "2024-01-05", 30)])
+
+    def half(rows, batch_id):
+        table.write_batch(rows.where("city = 'B'"), batch_id)
+        raise OSError("stopped half-way")
+
+    with pytest.raises(Exception, match="stopped half-way"):
+        I.run_ingest(spark, I.read_stream(spark, source), paths, write=half, combined=combined)
+    assert _served(table, spark) == {("A", 10.0)}
+    if combined:
+        assert [r["city"] for r in I.read_archive(spark, paths, combined).collect()] == ["A"]
+    table.merge_changes(spark)
+    I.run_ingest(spark, I.read_stream(spark, source), paths, combined=combined)
+    assert _served(table, spark) == {("A", 10.0), ("B", 20.0), ("C", 30.0)}
+    assert sorted(r["city"] for r in I.read_archive(spark, paths, combined).collect()) == ["A", "B", "C"]
+
+
+def test_stream_that_starts_anew_adds_to_the_merged_table(spark):
+    source, paths = _ingest_paths()
+    _write_messages(spark, source, [(1, "A", "2024-01-05", 10)])
+    I.run_ingest(spark, I.read_stream(spark, source), paths).merge_changes(spark)
+    again = I.IngestPaths(paths.archive + "2", paths.serving, paths.checkpoints + "2")
+    _write_messages(spark, source, [(2, "B", "2024-01-05", 20)])
+    table = I.run_ingest(spark, I.read_stream(spark, source), again)
+    assert _served(table, spark) == {("A", 10.0), ("B", 20.0)}
+    table.merge_changes(spark)
+    assert _served(table, spark) == {("A", 10.0), ("B", 20.0)}
+
+
+def test_few_cities_read_few_folders_of_the_merged_table(spark, monkeypatch):
+    monkeypatch.setattr(serving, "BUCKET_ROWS", 2)
+    source, paths = _ingest_paths()
+    cities = [f"City {i}" for i in range(40)]
+    _write_messages(spark, source, [(i, c, "2024-01-05", i) for i, c in enumerate(cities)])
+    table = I.run_ingest(spark, I.read_stream(spark, source), paths)
+    table.merge_changes(spark)
+    _write_messages(spark, source, [(50, "City 7", "2024-01-05", 50), (51, "City 7", "2024-01-06", 51), (52, "City 8", "2024-01-06", 52)])
+    table = I.run_ingest(spark, I.read_stream(spark, source), paths)
+    spark.createDataFrame([(c, i) for i, c in enumerate(cities)], "city string, n int").write.parquet(f"{source}-asked")
+    rows = table.city_rows(spark, spark.read.parquet(f"{source}-asked").where("n in (7, 9)"))
+    assert {(r["city"], r["humidity"]) for r in rows.collect()} == {("City 7", 50.0), ("City 7", 51.0), ("City 9", 9.0)}
+    assert "dynamicpruning" in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_broker_order_has_no_ties_and_no_end_date(spark):
+    at = dt.datetime(2040, 1, 5)
+    value = '{"city": "A", "date": "2040-01-04", "humidity": %d}'
+    rows = [(None, (value % p).encode(), "t", p, 7, at) for p in (1, 0)] + [(None, (value % 9).encode(), "t", 1, 6, at)]
+    broker = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long, timestamp timestamp")
+    for order in ("partition", "offset"):
+        records = I.decode_messages(M.from_broker(broker.orderBy(order)))
+        assert [r["humidity"] for r in I.accepted_latest(records).collect()] == [1.0]
+
+
 def test_broker_messages_are_ordered_by_time_across_partitions(spark):
     at = lambda s: dt.datetime(2024, 1, 5, 0, 0, s)
     rows = [(None, b"new", "t", 0, 1, at(9)), (None, b"old", "t", 1, 70, at(3)), (b"A", b"newest", "t", 0, 2, at(9))]
     broker = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long, timestamp timestamp")
-    assert [r["value"] for r in M.replay_text(M.from_broker(broker)).orderBy("seq").collect()] == ["old", "new", "newest"]
+    assert [bytes(r["value"]).decode() for r in M.from_broker(broker).orderBy(*schema.ARRIVAL.fieldNames()).collect()] == ["old", "new", "newest"]
 
 
 def test_combined_mode_matches_two_queries(spark, data_root):
