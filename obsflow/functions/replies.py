@@ -9,10 +9,10 @@ backfill does with it:
 * usable: a success with a forecast whose ``forecastday`` list has a first
   element; only a usable reply becomes an observation record.
 
-The body is parsed twice at most: once for its top-level keys and once into
-the part of ``schema.REPLY`` that is read.  Callers should project
-``reply_columns`` once and filter on the result, so that the parse is not
-repeated inside a filter.
+A body is parsed once, into a map of its top-level keys to their raw values.
+Only the value of ``forecast`` is looked into further.  Callers should project
+``top_level`` once and filter on the result, so that the parse is not repeated
+inside a filter.
 """
 
 from __future__ import annotations
@@ -32,66 +32,54 @@ def status_ok(status: Column) -> Column:
     return F.coalesce(status.between(200, 299), F.lit(False))
 
 
-def top_keys(body: Column) -> Column:
-    """Top-level keys of a JSON object body; null for null, invalid JSON or non-objects.
+def top_level(body: Column) -> Column:
+    """A JSON object's top-level keys and raw values; null for null, invalid JSON or non-objects.
 
     Spark reads the first value of a text and ignores what follows.  Inside
     brackets, text after the object makes the array invalid or longer.
     """
-    alone = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
-    return F.when(F.size(alone) == 1, F.json_object_keys(body))
+    values = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<map<string,string>>", {"allowSingleQuotes": "false"})
+    alone = F.filter(F.array(values), lambda found: F.size(found) == 1)  # names the parse once, so that it runs once
+    return F.get(F.get(alone, 0), 0)
 
 
-def parsed_reply(body: Column) -> Column:
-    return F.from_json(body, schema.REPLY)
+def has_keys(top: Column) -> Column:
+    return F.coalesce(F.size(top) > 0, F.lit(False))
 
 
-def reply_columns(body: Column) -> list[Column]:
-    """Columns ``_keys`` and ``_reply``: the two parses of a body."""
-    return [top_keys(body).alias("_keys"), parsed_reply(body).alias("_reply")]
+def has_forecast(top: Column) -> Column:
+    return F.coalesce(F.map_contains_key(top, "forecast"), F.lit(False))
 
 
-def is_object_with_keys(keys: Column) -> Column:
-    return F.coalesce(F.size(keys) > 0, F.lit(False))
+def forecast_days(top: Column) -> Column:
+    """The forecast's days, each as JSON text, so that one can be read without the others."""
+    return F.from_json(F.element_at(top, "forecast"), schema.FORECAST)["forecastday"]
 
 
-def has_forecast(keys: Column) -> Column:
-    return F.coalesce(F.array_contains(keys, "forecast"), F.lit(False))
+def is_success(status: Column, top: Column) -> Column:
+    return status_ok(status) & has_keys(top)
 
 
-def first_day(reply: Column) -> Column:
-    """The first forecast day; later ones are not parsed, so they cannot spoil it."""
-    return F.from_json(F.get(reply["forecast"]["forecastday"], 0), schema.FORECAST_DAY)
+def is_usable(status: Column, top: Column, days: Column) -> Column:
+    return is_success(status, top) & F.coalesce(F.size(days) > 0, F.lit(False))
 
 
-def has_first_day(reply: Column) -> Column:
-    return F.coalesce(F.size(reply["forecast"]["forecastday"]) > 0, F.lit(False))
-
-
-def is_success(status: Column, keys: Column) -> Column:
-    return status_ok(status) & is_object_with_keys(keys)
-
-
-def is_usable(status: Column, keys: Column, reply: Column) -> Column:
-    return is_success(status, keys) & has_forecast(keys) & has_first_day(reply)
-
-
-def failure_reason(status: Column, keys: Column, reply: Column) -> Column:
+def failure_reason(status: Column, top: Column, days: Column) -> Column:
     """Why a reply gives no record: 'failed', 'empty', 'no_day'; null when usable."""
     return (
         F.when(~status_ok(status), F.lit(FAILED))
-        .when(~is_object_with_keys(keys), F.lit(EMPTY))
-        .when(~(has_forecast(keys) & has_first_day(reply)), F.lit(NO_DAY))
+        .when(~has_keys(top), F.lit(EMPTY))
+        .when(~is_usable(status, top, days), F.lit(NO_DAY))
     )
 
 
-def observation_fields(reply: Column) -> list[Column]:
-    """The reply's first forecast day as ``date`` and the 12 value columns.
+def observation_fields(days: Column) -> list[Column]:
+    """The first forecast day as ``date`` and the 12 value columns.
 
     Integers widen to double; a missing or non-numeric measure is null.  The
     day's ``date`` must be valid ``YYYY-MM-DD`` text, else it is null.
     """
-    first = first_day(reply)
+    first = F.from_json(F.get(days, 0), schema.FORECAST_DAY)
     day = first["day"]
     cols = {"date": parse_day(first["date"])}
     for field, name in schema.REPLY_FIELDS.items():

@@ -83,7 +83,7 @@ def fetch_and_store(spark: SparkSession, plan: DataFrame, transport, as_of: dt.d
     ``reason``, ``reply_date`` (the first forecast day) and the 12 values.
     """
     outcomes = RP.with_outcome(transport.fetch(plan, as_of, lookback))
-    fields = R.observation_fields(F.col("_reply"))
+    fields = R.observation_fields(F.col("_days"))
     stored = outcomes.select(
         *schema.REPLY_ROW.fieldNames(),
         "success",
@@ -134,7 +134,7 @@ def run_backfill(
     topic: str = TOPIC,
     store: CursorStore | None = None,
     attempt: str | None = None,
-    publish: Callable[[DataFrame], None] | None = None,
+    publish: Callable[[DataFrame], int | None] | None = None,
 ) -> RunResult:
     """One incremental backfill run; see the module docstring for its steps.
 
@@ -142,7 +142,7 @@ def run_backfill(
     default they go to the message folder in ``paths``.
 
     The cursor commit records ``as_of`` and ``attempt``, which marks the run
-    as complete.
+    as complete, and the ``seq`` of its messages, from which the next run goes on.
     """
     plan = P.fetch_plan(cities, stored_cursors, as_of, lookback)
     fetched = fetch_and_store(spark, plan, transport, as_of, lookback, paths.replies)
@@ -150,6 +150,8 @@ def run_backfill(
     records = published_records(fetched)
     successes = fetched.where("success").select("city", F.lit(as_of).alias("next_date"))
     store = store or CursorStore(paths.cursors)
+    before = store.latest(spark)
+    seq = None if before is None or before[2] is None else before[2] + 1
 
     # Publishing, the failure report and the new cursor snapshot's files are
     # independent writes and run as concurrent Spark jobs.  The snapshot only
@@ -157,7 +159,7 @@ def run_backfill(
     inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=3) as pool:
         published = pool.submit(
-            inherit(publish or (lambda ordered: publish_files(ordered, paths.messages, topic))),
+            inherit(publish or (lambda ordered: publish_files(ordered, paths.messages, topic, seq))),
             in_publishing_order(records).select(*schema.OBSERVATION_COLUMNS),
         )
         reported = pool.submit(
@@ -166,10 +168,10 @@ def run_backfill(
         staged = pool.submit(
             inherit(store.stage), spark, C.merge_cursors(stored_cursors, successes)
         )
-        published.result()
+        last_seq = published.result()
         reported.result()
         staged_snapshot = staged.result()
-    snapshot = store.commit(spark, staged_snapshot, run_date=as_of, attempt=attempt)
+    snapshot = store.commit(spark, staged_snapshot, run_date=as_of, attempt=attempt, last_seq=last_seq)
     advanced = C.advance_cursors(fetched, as_of)
     saved = store.read(spark).select("city", parse_day("next_date").alias("next_date"))
     return RunResult(
@@ -205,7 +207,7 @@ def catch_up(
     store = CursorStore(f"{root}/cursors")
     done = {r["run_date"] for r in store.commits(spark).select("run_date").distinct().collect()}
     todo = [d for d in sorted(run_dates) if d not in done]
-    if isinstance(transport, RecordedTransport) and transport.latest is None and todo:
+    if isinstance(transport, RecordedTransport) and not transport.prepared and todo:
         first = min(todo) - dt.timedelta(days=lookback)
         last = max(todo) - dt.timedelta(days=1)
         transport = transport.prepare(spark, f"{root}/recorded-{uuid.uuid4().hex}", first, last)

@@ -84,26 +84,10 @@ DAY = T.StructType(
 
 FORECAST_DAY = T.StructType([T.StructField("date", T.StringType(), True), T.StructField("day", DAY, True)])
 
-# Only the part of a history reply that is read; everything else is skipped by
-# the parser.  Forecast days stay JSON text, so that each can be read on its
-# own, and ``date`` stays text so that an invalid day can be told apart.
-REPLY = T.StructType(
-    [
-        T.StructField(
-            "forecast",
-            T.StructType(
-                [
-                    T.StructField(
-                        "forecastday",
-                        T.ArrayType(T.StringType()),
-                        True,
-                    )
-                ]
-            ),
-            True,
-        )
-    ]
-)
+# The part of a reply's forecast that is read; everything else is skipped by the
+# parser.  Days stay JSON text, so that each can be read on its own, and
+# ``date`` stays text so that an invalid day can be told apart.
+FORECAST = T.StructType([T.StructField("forecastday", T.ArrayType(T.StringType()), True)])
 
 # Stored download cursors: next_date is YYYY-MM-DD text, as written by the
 # cursor store and as found in older cursor tables.

@@ -9,7 +9,8 @@ A reader takes the greatest committed id, so the previous snapshot stays the
 current one until the new one is completely written.  A snapshot folder left
 behind by a failed save is never read and never collides with a later one.
 A commit may name the run date and the attempt that produced it, so a
-sequence of runs can tell which runs are complete.  Snapshot tables have the
+sequence of runs can tell which runs are complete, and the ``seq`` of the
+messages published by then, so that the next run need not look for it.  Snapshot tables have the
 same layout as an imported cursor table, so one loader serves both.
 """
 
@@ -32,6 +33,7 @@ COMMIT = T.StructType(
         T.StructField("committed_at", T.TimestampType(), False),
         T.StructField("run_date", T.DateType(), True),
         T.StructField("attempt", T.StringType(), True),
+        T.StructField("last_seq", T.LongType(), True),
     ]
 )
 
@@ -39,7 +41,7 @@ COMMIT = T.StructType(
 class CursorStore:
     def __init__(self, root: str):
         self.root = root.rstrip("/")
-        self._known: tuple[int, str] | None = None
+        self._known: tuple[int, str, int | None] | None = None
 
     def _commits(self, spark: SparkSession) -> DataFrame | None:
         try:
@@ -58,17 +60,17 @@ class CursorStore:
         commits = self._commits(spark)
         return commits if commits is not None else spark.createDataFrame([], COMMIT)
 
-    def latest(self, spark: SparkSession) -> tuple[int, str] | None:
-        """The greatest committed snapshot id and its folder; remembered after this store's own commit."""
+    def latest(self, spark: SparkSession) -> tuple[int, str, int | None] | None:
+        """The greatest committed snapshot id, its folder and last ``seq``; remembered after this store's own commit."""
         if self._known is not None:
             return self._known
         commits = self._commits(spark)
         if commits is None:
             return None
-        row = commits.agg(F.max_by(F.struct("snapshot_id", "folder"), "snapshot_id")).first()
+        row = commits.agg(F.max_by(F.struct("snapshot_id", "folder", "last_seq"), "snapshot_id")).first()
         if row is None or row[0] is None:
             return None
-        return row[0]["snapshot_id"], row[0]["folder"]
+        return tuple(row[0])
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current cursor table; empty when nothing was committed."""
@@ -90,7 +92,7 @@ class CursorStore:
         return snapshot, folder
 
     def commit(self, spark: SparkSession, staged: tuple[int, str], run_date: dt.date | None = None,
-               attempt: str | None = None) -> int:
+               attempt: str | None = None, last_seq: int | None = None) -> int:
         """Make a staged snapshot the current one."""
         snapshot, folder = staged
         commit = spark.range(1).select(
@@ -99,9 +101,10 @@ class CursorStore:
             F.current_timestamp().alias("committed_at"),
             F.lit(run_date).cast("date").alias("run_date"),
             F.lit(attempt).cast("string").alias("attempt"),
+            F.lit(last_seq).cast("long").alias("last_seq"),
         )
         commit.write.mode("errorifexists").parquet(f"{self.root}/commits/{folder}")
-        self._known = (snapshot, folder)
+        self._known = (snapshot, folder, last_seq)
         return snapshot
 
     def save(self, spark: SparkSession, cursors: DataFrame, saved_at: dt.datetime | None = None,

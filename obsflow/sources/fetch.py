@@ -35,16 +35,17 @@ NO_REPLY = "no reply"
 class RecordedTransport:
     """Answers a plan from recorded calls ``(fetch_id, city, req_date, http_status, body, error)``.
 
-    The latest call per (city, day) is found with one aggregation whose
-    partial (map-side) step keeps a single candidate per key and partition,
-    so a city with a large share of the calls is combined before the
-    shuffle.  ``prepare`` stores that lookup once for a range of run dates,
-    so that repeated runs only join against it.
+    The latest call per (city, day) is found from the calls' ids alone, combined
+    map-side, so a city with a large share of the calls shuffles few rows.  Its
+    reply is looked up by that id afterwards, in a hash join over the planned
+    pairs: bodies are neither sorted nor held in an aggregation.  ``prepare``
+    stores the latest calls once for a range of run dates, so that repeated runs
+    do not read the others again.
     """
 
-    def __init__(self, calls: DataFrame, latest: DataFrame | None = None):
+    def __init__(self, calls: DataFrame, prepared: bool = False):
         self.calls = calls
-        self.latest = latest
+        self.prepared = prepared
 
     @staticmethod
     def _window(calls: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
@@ -53,34 +54,25 @@ class RecordedTransport:
 
     @staticmethod
     def _latest(calls: DataFrame) -> DataFrame:
-        return calls.groupBy("city", F.col("req_date").alias("date")).agg(
-            F.max_by(F.struct("fetch_id", "http_status", "body", "error"), "fetch_id").alias("_reply")
-        )
+        return calls.groupBy("city", "req_date").agg(F.max("fetch_id").alias("fetch_id"))
 
     def prepare(self, spark: SparkSession, path: str, first: dt.date, last: dt.date) -> "RecordedTransport":
         """Store the latest call per (city, day) for days ``first``..``last``."""
-        self._latest(self._window(self.calls, first, last)).write.mode("errorifexists").parquet(path)
-        return RecordedTransport(self.calls, spark.read.parquet(path))
+        calls = self._window(self.calls, first, last)
+        latest = self._latest(calls).select("fetch_id").hint("shuffle_hash")
+        calls.join(latest, "fetch_id", "left_semi").write.mode("errorifexists").parquet(path)
+        return RecordedTransport(spark.read.parquet(path), prepared=True)
 
     def fetch(self, plan: DataFrame, as_of: dt.date | None = None, lookback: int | None = None) -> DataFrame:
-        latest = self.latest
-        if latest is None:
-            calls = self.calls
-            if as_of is not None and lookback is not None:
-                calls = self._window(calls, as_of - dt.timedelta(days=lookback), as_of - dt.timedelta(days=1))
-            latest = self._latest(calls)
-        joined = plan.select("city", "date", "days_back").join(latest, ["city", "date"], "left")
-        return joined.select(
-            "city",
-            "date",
-            "days_back",
-            F.col("_reply.fetch_id").alias("fetch_id"),
-            F.col("_reply.http_status").cast("int").alias("http_status"),
-            F.col("_reply.body").alias("body"),
-            F.when(F.col("_reply").isNull(), F.lit(NO_REPLY))
-            .otherwise(F.col("_reply.error"))
-            .alias("error"),
-        )
+        calls = self.calls
+        if as_of is not None and lookback is not None:
+            calls = self._window(calls, as_of - dt.timedelta(days=lookback), as_of - dt.timedelta(days=1))
+        latest = self._latest(calls).withColumnRenamed("req_date", "date")
+        wanted = plan.select("city", "date", "days_back").join(latest, ["city", "date"], "left")
+        replies = calls.select("city", F.col("req_date").alias("date"), "fetch_id", F.col("http_status").cast("int").alias("http_status"), "body", "error")
+        error = F.when(F.col("fetch_id").isNull(), F.lit(NO_REPLY)).otherwise(F.col("error"))
+        joined = wanted.hint("shuffle_hash").join(replies, ["city", "date", "fetch_id"], "left")
+        return joined.select("city", "date", "days_back", "fetch_id", "http_status", "body", error.alias("error"))
 
 
 class HttpTransport:

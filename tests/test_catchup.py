@@ -81,6 +81,7 @@ def test_catchup_resumes_after_a_failed_run(spark, data_root, monkeypatch):
     import tempfile
 
     from obsflow.plans import backfill as B
+    from obsflow.sources import messages as M
     from obsflow.sources import tables as TB
     from obsflow.sources.cursors import CursorStore
     from obsflow.sources.fetch import RecordedTransport
@@ -91,10 +92,14 @@ def test_catchup_resumes_after_a_failed_run(spark, data_root, monkeypatch):
     broken_day = run_dates[3]
     real_commit = CursorStore.commit
 
-    def failing_commit(self, spark_, staged, run_date=None, attempt=None):
+    def failing_commit(self, spark_, staged, run_date=None, attempt=None, last_seq=None):
         if run_date == broken_day:
             raise OSError("lost the driver while saving cursors")
-        return real_commit(self, spark_, staged, run_date, attempt)
+        return real_commit(self, spark_, staged, run_date, attempt, last_seq)
+
+    reads = []
+    next_seq = M.next_seq
+    monkeypatch.setattr(M, "next_seq", lambda *args: reads.append(args) or next_seq(*args))
 
     def run():
         return B.catch_up(
@@ -115,3 +120,8 @@ def test_catchup_resumes_after_a_failed_run(spark, data_root, monkeypatch):
     assert sorted((tuple(r) for r in got), key=repr) == simulate(folder, run_dates, 25)
     commits = CursorStore(f"{root}/cursors").commits(spark)
     assert commits.count() == len(run_dates) == commits.select("run_date").distinct().count()
+    # Only the very first run looks for earlier messages; the repeated run's are newer than the broken one's.
+    assert len(reads) == 1
+    messages = M.read_files(spark, f"{root}/messages")
+    assert sorted(r[0] for r in messages.select("seq").distinct().collect()) == list(range(len(run_dates)))
+    assert messages.where(f"seq = {run_dates.index(broken_day)}").select("timestamp").distinct().count() == 2

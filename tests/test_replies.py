@@ -13,6 +13,7 @@ from obsflow.operators.replies import classify_calls, flatten_replies, forecast_
 from obsflow.plans.backfill import in_publishing_order
 from obsflow.sources import messages as M
 from obsflow.sources.cursors import CursorStore
+from obsflow.sources.fetch import RecordedTransport
 from obsflow.streaming import ingest as I
 
 DAY = '{"date": "2024-01-05", "day": {"maxtemp_c": 3, "avghumidity": %s}}'
@@ -41,6 +42,21 @@ def test_edge_replies(spark):
     assert {r.fetch_id: (r.date, r.humidity) for r in flat} == {i: b[3] for i, b in enumerate(BODIES) if b[3]}
 
 
+def test_bodies_are_parsed_once_and_neither_sorted_nor_aggregated(spark):
+    calls = spark.createDataFrame([], "fetch_id long, city string, req_date date, http_status int, body string, error string")
+    for frame in (classify_calls(calls), forecast_calls(calls)):
+        assert frame._jdf.queryExecution().optimizedPlan().toString().count("from_json") <= 1
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/calls"
+    rows = [(i, "A", dt.date(2024, 1, 5 + i % 2), 200, str(i), None) for i in range(4)]
+    spark.createDataFrame(rows, calls.schema).write.parquet(folder)
+    plan = spark.createDataFrame([("A", dt.date(2024, 1, d), 1) for d in (5, 6, 7)], "city string, date date, days_back int")
+    fetched = RecordedTransport(spark.read.parquet(folder)).fetch(plan)
+    assert {(r.date.day, r.fetch_id, r.body, r.error) for r in fetched.collect()} == {(5, 2, "2", None), (6, 3, "3", None), (7, None, None, "no reply")}
+    steps = fetched._jdf.queryExecution().executedPlan().toString().splitlines()
+    assert any("ShuffledHashJoin" in s for s in steps)
+    assert not any("body" in s for s in steps if "Sort " in s or "Aggregate" in s)
+
+
 @pytest.mark.parametrize("partitions", [1, 4, 13])
 def test_reply_that_matches_its_requested_day_is_kept(spark, partitions):
     day = dt.date(2024, 1, 5)
