@@ -7,10 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from obsflow.llm import (
+    best_fit,
     language_model,
     mixing,
     packing,
     perplexity_filter,
+    phrases,
     quality_rules,
     secret_scan,
     similarity_join,
@@ -74,3 +76,13 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def document_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's log probability under a language model of nine tenths of them."""
     return language_model.score_documents(read_table(spark, folder, "documents"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language."""
+    return phrases.collocations(read_table(spark, folder, "documents"))
+
+
+def fewest_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of every document lies in as few sequences of 1,024 tokens as possible."""
+    return best_fit.pack_best_fit(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), keep_ids=False)
