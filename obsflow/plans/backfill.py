@@ -93,7 +93,7 @@ def fetch_and_store(spark: SparkSession, plan: DataFrame, transport, as_of: dt.d
         *fields[1:],
     )
     stored.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(stored.schema).parquet(path)
 
 
 def published_records(fetched: DataFrame) -> DataFrame:

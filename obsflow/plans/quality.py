@@ -64,8 +64,8 @@ def message_lateness(spark: SparkSession, folder: str) -> DataFrame:
     """Per city, how many accepted messages arrive later than any backfill window, or early."""
     log = M.read_files(spark, TB.table_path(folder, TB.MESSAGE_LOG))
     decoded = log.select("seq", "timestamp", F.inline(F.array(decode_value(F.col("value")))))
-    accepted, _ = key_guard(decoded.dropDuplicates(["seq"]))  # rows equal in seq are copies of one message
-    return Q.lateness(accepted, LOOKBACK)
+    accepted, _ = key_guard(decoded.select("seq", "timestamp", "city", "date"))
+    return Q.lateness(accepted.distinct(), LOOKBACK)  # rows equal in seq are copies of one message
 
 
 MESSAGE_LATENESS_SQL = f"""

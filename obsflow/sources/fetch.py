@@ -67,11 +67,13 @@ class RecordedTransport:
         calls = self.calls
         if as_of is not None and lookback is not None:
             calls = self._window(calls, as_of - dt.timedelta(days=lookback), as_of - dt.timedelta(days=1))
-        latest = self._latest(calls).withColumnRenamed("req_date", "date")
-        wanted = plan.select("city", "date", "days_back").join(latest, ["city", "date"], "left")
+        wanted, keys = plan.select("city", "date", "days_back"), ["city", "date"]
+        if not self.prepared:
+            wanted = wanted.join(self._latest(calls).withColumnRenamed("req_date", "date"), keys, "left")
+            keys = [*keys, "fetch_id"]
         replies = calls.select("city", F.col("req_date").alias("date"), "fetch_id", F.col("http_status").cast("int").alias("http_status"), "body", "error")
         error = F.when(F.col("fetch_id").isNull(), F.lit(NO_REPLY)).otherwise(F.col("error"))
-        joined = wanted.hint("shuffle_hash").join(replies, ["city", "date", "fetch_id"], "left")
+        joined = wanted.hint("shuffle_hash").join(replies, keys, "left")
         return joined.select("city", "date", "days_back", "fetch_id", "http_status", "body", error.alias("error"))
 
 
