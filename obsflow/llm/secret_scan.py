@@ -28,7 +28,9 @@ _ASSIGN_STEMS = ("passw", "secret", "token", "api")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 _HEX_CANDIDATE = re.compile(r"[0-9A-Fa-f]{64,}")
-_BASE64_CANDIDATE = re.compile(r"(?:[A-Za-z0-9+/]{60,76}\r?\n)+[A-Za-z0-9+/]+={0,2}|[A-Za-z0-9+/]{40,}={0,2}")
+# Lines may be indented, and joined by written-out line ends, as in JSON.
+_LINE_END = r"(?:\r?\n[\x20\t]*|(?:\\r)?\\n)"
+_BASE64_CANDIDATE = re.compile(rf"(?:[A-Za-z0-9+/]{{60,77}}{_LINE_END})+[A-Za-z0-9+/]+={{0,2}}|[A-Za-z0-9+/]{{40,}}={{0,2}}")
 _SIGNED = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 _SSH_MAGIC = b"openssh-key-v1\0"
 
@@ -82,7 +84,7 @@ def is_private_key(data: bytes) -> bool:
 
 
 def _decoded(text: str, alphabet: str = "+/") -> bytes:
-    text = re.sub(r"[\r\n=]", "", text)
+    text = re.sub(r"\\[rn]|[\s=]", "", text)
     try:
         return base64.b64decode(text + "=" * (-len(text) % 4), altchars=alphabet.encode(), validate=True)
     except binascii.Error:
@@ -108,7 +110,10 @@ def secret_spans(text: str | None) -> list[tuple[str, int, int]]:
     found += [("access", *m.span()) for m in _ACCESS.finditer(text)]
     found += [("hex", *m.span()) for m in _HEX.finditer(text)]
     found += [("key", *m.span()) for m in _HEX_CANDIDATE.finditer(text) if is_private_key(bytes.fromhex(m[0][: len(m[0]) // 2 * 2]))]
-    found += [("key", *m.span()) for m in _BASE64_CANDIDATE.finditer(text) if is_private_key(_decoded(m[0]))]
+    for m in _BASE64_CANDIDATE.finditer(text):
+        start = m.start() + (text[max(m.start() - 1, 0)] == "\\")  # the n of a written-out line end before the key
+        if is_private_key(_decoded(text[start : m.end()])):
+            found.append(("key", start, m.end()))
     found += [("signed", *m.span()) for m in _SIGNED.finditer(text) if _is_signed_token(m[0])]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
@@ -151,7 +156,11 @@ def _written(spans: Column) -> Column:
 
 
 def secret_report(docs: DataFrame) -> DataFrame:
-    """Per document the counts of the three pattern kinds, a digest of their spans, and all spans as kind:start:end."""
+    """Per document the counts of the three pattern kinds, a digest of their spans, and all spans as kind:start:end.
+
+    Every row of `docs` (doc_id, text) has one; a null or empty text has no
+    secrets. Repeated rows are reported one by one, an empty table gives none.
+    """
     found = find_secrets(docs.select("doc_id", "text")).drop("text")
     count = lambda kind: F.size(F.filter("secrets", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
     base = F.filter("secrets", lambda s: s.kind.isin(*BASE_KINDS))
