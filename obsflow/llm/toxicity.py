@@ -5,13 +5,17 @@ different training texts, a word that toxic ones hold far more often than chance
 allows marks its places in toxic documents as toxic. The field is trained on short windows of tokens with these labels. To
 score a text, the forward-backward algorithm runs over all its tokens; runs of
 words without weight are crossed with one matrix power each.
+
+A document's evidence joins the highest marginal of each different word, so that
+repeating a word adds none. A logistic curve, fitted to labelled documents, turns
+it into the chance that the document is labelled toxic.
 """
 
 from __future__ import annotations
 
 import functools
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -32,18 +36,27 @@ LABELLED_ROWS = 500_000
 #: About how many of these the field is fitted to.
 SAMPLE_ROWS = 20_000
 WINDOW = 16
+#: Doubt that even a certain word leaves, so that one word does not outweigh all others.
+LEAST_DOUBT = 1e-3
 SLICE = 4 << 20
 
-SCORED = "doc_id long, score double, spans array<struct<start:long,end:long,probability:double>>"
+SCORED = "doc_id long, evidence double, score double, spans array<struct<start:long,end:long,probability:double>>"
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """`words` are ascending hashes; `weights` are theirs for the toxic tag, the first that of all other words."""
+    """`words` are ascending hashes; `weights` are theirs for the toxic tag, the first that of all other words.
+
+    `curve` has the offset and slope of the score's log odds by evidence.
+    """
 
     words: np.ndarray
     weights: np.ndarray
     moves: np.ndarray
+    curve: tuple[float, float] = (-np.inf, 0.0)
+
+    def chance(self, evidence: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-(self.curve[0] + self.curve[1] * evidence)))
 
     def step(self, feature: int) -> np.ndarray:
         return np.exp(self.moves) * np.array([1.0, np.exp(self.weights[feature])])
@@ -165,6 +178,20 @@ def fit_field(features: np.ndarray, tags: np.ndarray, lengths: np.ndarray, n_fea
     return weights, moves
 
 
+def fit_curve(evidence: np.ndarray, toxic: np.ndarray, ridge: float = 1e-3) -> tuple[float, float]:
+    """Offset and slope of the logistic curve that tells `toxic` from `evidence`, by Newton's method."""
+    inputs, curve = np.column_stack([np.ones(len(evidence)), evidence]), np.zeros(2)
+    for _ in range(50):
+        chance = 1 / (1 + np.exp(-inputs @ curve))
+        slope = inputs.T @ (toxic - chance) - ridge * curve
+        (a, b), (_, d) = (inputs * (chance * (1 - chance))[:, None]).T @ inputs + ridge * np.eye(2)
+        step = np.array([d * slope[0] - b * slope[1], a * slope[1] - b * slope[0]]) / (a * d - b * b)
+        curve += np.clip(step, -2, 2)
+        if np.abs(step).max() < 1e-6:
+            break
+    return float(curve[0]), float(max(curve[1], 0))
+
+
 def _labelled(docs: DataFrame, known: DataFrame, share: float) -> DataFrame:
     """Text and label of about this share of the labelled documents; texts stay where they are read."""
     drawn = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(min(share, 1) * (1 << 30)))
@@ -210,7 +237,12 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5) -> Toxici
     for i, r in enumerate(rows):
         features[i, : lengths[i]] = r["features"]
     tags = ((features > 0) & (np.array([r["toxic"] for r in rows]) == 1)[:, None]).astype(np.int64)
-    return ToxicityModel(chosen, *fit_field(features, tags, lengths, len(chosen)))
+    model = ToxicityModel(chosen, *fit_field(features, tags, lengths, len(chosen)))
+    # Scored with the label in the id's place, as that is all the curve needs to know of a document.
+    judged = _labelled(docs, known, SAMPLE_ROWS / total).select(F.col("toxic").cast("long").alias("doc_id"), "text").mapInArrow(_score(model), SCORED)
+    judged = judged.select(F.col("doc_id").alias("toxic"), "evidence")
+    judged = judged.orderBy(F.xxhash64("toxic", "evidence"), "evidence").limit(SAMPLE_ROWS).toArrow()
+    return replace(model, curve=fit_curve(judged.column("evidence").to_numpy(), judged.column("toxic").to_numpy()))
 
 
 def _score(model: ToxicityModel):
@@ -221,13 +253,15 @@ def _score(model: ToxicityModel):
                 features = _features(model.words, tokens)
                 hits = np.flatnonzero(features)
                 cuts = np.searchsorted(hits, borders)
-                scores, spans = np.zeros(len(borders) - 1), [[] for _ in borders[1:]]
+                evidence, spans = np.zeros(len(borders) - 1), [[] for _ in borders[1:]]
                 for i in np.flatnonzero(np.diff(cuts)):
                     own = hits[cuts[i] : cuts[i + 1]]
                     toxic = model.marginals(own - borders[i], features[own], int(borders[i + 1] - borders[i]))
-                    scores[i] = 1 - np.prod(1 - toxic)
+                    highest = np.zeros(len(model.weights))
+                    np.maximum.at(highest, features[own], toxic)
+                    evidence[i] = -np.log(np.maximum(1 - highest, LEAST_DOUBT)).sum()
                     spans[i] = [(k, p) for k, p in zip(own, toxic.tolist()) if p >= 0.5]
-                yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"][rows.start : rows.stop], "score": scores, "spans": _offsets(batch["text"][rows.start : rows.stop], data, starts, ends, spans)})
+                yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"][rows.start : rows.stop], "evidence": evidence, "score": model.chance(evidence), "spans": _offsets(batch["text"][rows.start : rows.stop], data, starts, ends, spans)})
 
     return scored
 
@@ -245,12 +279,15 @@ def _offsets(column: pa.Array, data: np.ndarray, starts: np.ndarray, ends: np.nd
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """doc_id, score and toxic spans of every row; the score is the chance that some token is toxic, 0 for null and empty texts."""
+    """doc_id, evidence, score and toxic spans of every row; the score is the chance that its label is toxic.
+
+    Null and empty texts have no evidence. A model without toxic examples scores 0.
+    """
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(_score(model), SCORED)
 
 
 def toxicity_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Every document's score by a model that has not seen the labels of fold 0 of 5."""
+    """Every row's score by a model that has not seen the labels of fold 0 of 5, also for null texts and repeated rows."""
     scored = score_toxicity(docs, train_toxicity(docs, labels))
     return scored.select("doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans")
 
