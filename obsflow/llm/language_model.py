@@ -35,6 +35,8 @@ PART_PAIRS = 250_000
 SWEEPS, AVERAGED = 30, 20
 #: Sweeps planned as one job.
 JOB_SWEEPS = 5
+#: States kept of a part. No sweep of a job overwrites what another one reads, so any of them can be repeated.
+KEPT_SWEEPS = JOB_SWEEPS + 1
 DISCOUNT, STRENGTH = 0.8, 1.0
 SLICE = 4 << 20
 #: The token that ends each document; no word hashes to it but by chance.
@@ -176,7 +178,7 @@ def _sweep(folder: str, sweep: int, n_words: int, quiet: tuple[float, float]):
 
     def drawn(key: tuple, table: pa.Table) -> pa.Table:
         part = key[0].as_py()
-        held, seats = _kept(f"{folder}/pairs-{part}"), _kept(f"{folder}/seats-{part}-{(sweep - 1) % 2}")
+        held, seats = _kept(f"{folder}/pairs-{part}"), _kept(f"{folder}/seats-{part}-{(sweep - 1) % KEPT_SWEEPS}")
         total = table["word"].is_null().to_numpy()
         sent, top = np.asarray(table["sent"]), np.asarray(table["top"])
         scale = 1 / (STRENGTH + quiet[0] + sent[total].sum())
@@ -190,7 +192,7 @@ def _sweep(folder: str, sweep: int, n_words: int, quiet: tuple[float, float]):
             for name, value in (("tables", now), ("opened", open_now(now)), ("parent", parent), ("scale", np.array([scale, base]))):
                 seats[name] = seats[name] + value / AVERAGED
         if sweep < SWEEPS:
-            _keep(f"{folder}/seats-{part}-{sweep % 2}", **seats | {"now": now})
+            _keep(f"{folder}/seats-{part}-{sweep % KEPT_SWEEPS}", **seats | {"now": now})
             return _sent(part, held, now)
         contexts, listed = pa.array(held["contexts"]), pa.array(held["words"])
         none = lambda n: pa.nulls(n, pa.int64())
