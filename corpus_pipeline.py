@@ -35,8 +35,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids placed in sequences of 4,096."""
-    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
+    """Token ids, two bytes each, placed in sequences of 4,096."""
+    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), id_bytes=2)
 
 
 STAGES = [

@@ -123,13 +123,15 @@ def _places(histogram: dict[int, int]) -> list[tuple[int, int, int, int, int]]:
     return out
 
 
-def _cut(tokenizer: str, length: int, end_id: int, keep_ids: bool):
+def _cut(tokenizer: str, length: int, end_id: int, id_bytes: int):
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_tokenizer(tokenizer)
         for batch in batches:
             for rows in row_slices(batch.column("text"), 2 << 20):
                 part = batch.slice(rows.start, rows.stop - rows.start)
                 ids, borders = encoder.encode(part.column("text"))
+                if id_bytes and max(end_id, int(ids.max(initial=0))) >> 8 * id_bytes:
+                    raise ValueError(f"token ids do not fit in {id_bytes} bytes")
                 doc, start, raw, total = [], [], [], []
                 for i, (a, b) in enumerate(zip(borders[:-1].tolist(), borders[1:].tolist())):
                     own = np.append(ids[a:b], np.uint32(end_id)).astype("<u4")
@@ -145,27 +147,28 @@ def _cut(tokenizer: str, length: int, end_id: int, keep_ids: bool):
                     "ids_crc32": pa.array(map(zlib.crc32, raw), pa.int64()),
                     "doc_tokens": pa.array(total, pa.int64()),
                 }
-                if keep_ids:
-                    columns["ids"] = pa.array(raw, pa.binary())
+                if id_bytes:
+                    columns["ids"] = pa.array([np.frombuffer(r, "<u4").astype(f"<u{id_bytes}").tobytes() for r in raw], pa.binary())
                 yield pa.RecordBatch.from_pydict(columns)
 
     return pieces
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, length: int = 4096, end_id: int = 2, keep_ids: bool = True) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, length: int = 4096, end_id: int = 2, id_bytes: int = 4) -> DataFrame:
     """Place the token ids of `docs` (doc_id, text) in sequences of at most `length`.
 
     `end_id` follows each document. Per piece of a document: doc_id, start
     (its ids before the piece), length, ids_crc32, doc_tokens, sequence_id and
-    offset, and with `keep_ids` the ids as little-endian unsigned 32-bit
-    integers. A null or empty text has its end id alone. Repeated rows are
+    offset, and the ids as little-endian unsigned integers of `id_bytes` bytes (2
+    or 4; with 0 they are left out). Two are enough for a vocabulary of up to
+    65,536 and halve what is stored and shuffled. A null or empty text has its end id alone. Repeated rows are
     packed one by one; an empty table gives no pieces. `length` must be a
     multiple of the number of length classes.
     """
     spark = docs.sparkSession
-    columns = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long" + ", ids binary" * keep_ids
+    columns = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long" + ", ids binary" * (id_bytes > 0)
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    cut = docs.mapInArrow(_cut(tokenizer, length, end_id, keep_ids), columns)
+    cut = docs.mapInArrow(_cut(tokenizer, length, end_id, id_bytes), columns)
     size = F.ceil(F.col("length") * CLASSES / length).cast("int")
     pieces = stored(cut.withColumn("piece_id", F.monotonically_increasing_id()).withColumn("size", size), "packing")
 

@@ -40,7 +40,7 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of every document lies in sequences of 4,096 tokens."""
-    return packing.pack_documents(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), keep_ids=False)
+    return packing.pack_documents(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), id_bytes=0)
 
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
