@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from obsflow.llm.common import WORD, stored
@@ -87,13 +87,15 @@ def judge_texts(docs: DataFrame) -> DataFrame:
     """doc_id, the counts, `base_failed` for too short or repetitive texts, both distances, and `kept`.
 
     The references are each language's totals over all documents; rows without
-    a language have one of their own.
+    a language have one of their own. A null or empty text has no words and
+    fails. Repeated rows are judged one by one; an empty table gives none.
     """
     docs = docs.select("doc_id", F.col("lang").alias("lang"), "text")
     words = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D]{1,%d}(?![^\x20\x09-\x0D])" % SHORT), F.lit(0)))
     frequent = docs.select("lang", words.alias("word")).groupBy("lang", "word").count()
-    top = F.slice(F.sort_array(F.collect_list(F.struct("count", "word")), False), 1, COMMON_WORDS)
-    frequent = frequent.where("count > 1").groupBy("lang").agg(top.alias("top"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), F.desc("word")))
+    frequent = frequent.where("count > 1").withColumn("place", place).where(F.col("place") <= COMMON_WORDS)
+    frequent = frequent.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("count", "word")), False).alias("top"))
     frequent = stored(frequent.select(F.col("lang").alias("named"), F.col("top.word").alias("common")), "quality-rules")
 
     # One row per language.
