@@ -18,8 +18,11 @@ from pyspark.sql import functions as F
 
 from obsflow.llm.common import WORD, running_total, stored
 
-#: Draws that are matched with their sources together.
+#: Draws that are matched with their sources together, and slots that a task fills.
 DRAWS_PER_RANGE = 4096
+TASK_SLOTS = 1 << 18
+#: A source has at least about this many blocks, so that whole ones can meet its target.
+LEAST_BLOCKS = 32
 #: Rounds of the pseudorandom permutation.
 ROUNDS = 24
 
@@ -61,10 +64,10 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], share: float, lim
     return totals.select("source", "source_no", "source_size", target.alias("target"))
 
 
-def draw_blocks(targets: DataFrame, block_words: int, shard_slots: int, seed: int) -> DataFrame:
+def draw_blocks(targets: DataFrame, shard_slots: int, seed: int) -> DataFrame:
     """shard, slot, source_no, pass_no and block of every slot of the mix."""
     spark = targets.sparkSession
-    blocks = F.ceil(F.col("source_size") / block_words)
+    blocks = F.ceil(F.col("source_size") / F.col("block_words"))
     drawn = targets.where("source_size > 0").withColumn("blocks", blocks)
     drawn = drawn.withColumn("draws", F.round(F.col("target") * F.col("blocks") / F.col("source_size")).cast("long"))
     before = Window.orderBy("source_no").rowsBetween(Window.unboundedPreceding, -1)
@@ -72,7 +75,7 @@ def draw_blocks(targets: DataFrame, block_words: int, shard_slots: int, seed: in
     total = drawn.agg(F.coalesce(F.sum("draws"), F.lit(0))).first()[0]
     ranges = F.sequence(F.expr(f"first div {DRAWS_PER_RANGE}"), F.expr(f"(first + draws - 1) div {DRAWS_PER_RANGE}"))
     ranges = drawn.withColumn("range_no", F.explode(ranges))
-    slots = spark.range(total).withColumn("draw", permuted(F.col("id"), F.lit(max(total, 1)), F.lit(seed)))
+    slots = spark.range(0, total, numPartitions=total // TASK_SLOTS + 1).withColumn("draw", permuted(F.col("id"), F.lit(max(total, 1)), F.lit(seed)))
     slots = slots.withColumn("range_no", F.expr(f"draw div {DRAWS_PER_RANGE}"))
     slots = slots.join(ranges, "range_no").where("draw >= first AND draw < first + draws").withColumn("draw", F.expr("draw - first"))
     slots = slots.withColumn("pass_no", F.expr("draw div blocks"))
@@ -95,18 +98,20 @@ def mix_sources(sizes: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: f
 
     `sizes` is a stored table with row_id, place, source and size. The pieces have
     shard, slot, pass_no, row_id, first_word and n_words; the pieces of a slot
-    make one block. Rows without words, and empty tables, give no pieces.
+    make one block of `block_words`, in small sources of fewer words. Rows
+    without words, and empty tables, give no pieces.
     """
-    targets = stored(source_targets(sizes, weights, share, limit), "mixing")
-    drawn = draw_blocks(targets, block_words, shard_slots, seed)
+    length = F.greatest(F.least(F.expr(f"source_size div {LEAST_BLOCKS}"), F.lit(block_words)), F.lit(1))
+    targets = stored(source_targets(sizes, weights, share, limit).withColumn("block_words", length), "mixing")
+    drawn = draw_blocks(targets, shard_slots, seed)
     named = sizes.where("size > 0").select("row_id", "place", "source", "size")
     laid = running_total(named, ["source"], ["place", "row_id"], F.col("size"), "begin")
-    numbers = targets.select(F.col("source").alias("named"), "source_no")
+    numbers = targets.select(F.col("source").alias("named"), "source_no", "block_words")
     laid = laid.join(numbers, F.col("source").eqNullSafe(F.col("named")))
-    blocks = F.explode(F.expr(f"sequence(begin div {block_words}, (begin + size - 1) div {block_words})"))
-    cut = laid.select("source_no", "row_id", "begin", "size", blocks.alias("block"))
-    first = F.greatest(F.col("block") * block_words - F.col("begin"), F.lit(0))
-    end = F.least((F.col("block") + 1) * block_words - F.col("begin"), F.col("size"))
+    blocks = F.explode(F.expr("sequence(begin div block_words, (begin + size - 1) div block_words)"))
+    cut = laid.select("source_no", "row_id", "begin", "size", "block_words", blocks.alias("block"))
+    first = F.greatest(F.col("block") * F.col("block_words") - F.col("begin"), F.lit(0))
+    end = F.least((F.col("block") + 1) * F.col("block_words") - F.col("begin"), F.col("size"))
     cut = cut.select("source_no", "block", "row_id", first.alias("first_word"), (end - first).alias("n_words"))
     return targets, drawn.join(cut, ["source_no", "block"]).drop("source_no", "block")
 
