@@ -20,9 +20,11 @@ Equal sets count once. Nothing is sampled or capped.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +34,8 @@ from obsflow.llm.textbytes import mix, row_slices, set_hash, shingle_sets, words
 
 #: Shingles of one block of a cluster; two blocks meet in a task.
 BLOCK_SHINGLES = 1_000_000
+#: Bytes of text whose signatures fill one bucket, which a task holds whole.
+BUCKET_BYTES = 8 << 20
 
 _SALT = np.uint64(0xD6E8FEB86659FD93)
 _HASHED = "bucket long, doc_id long, n_shingles long, set_id long, signatures binary, sets binary, counts binary, spare binary"
@@ -80,7 +84,8 @@ def _hash_documents(width: int, threshold: int, buckets: int):
 
     Within a batch only the first holder of a signature goes to the signature's
     bucket, with the number of holders; the others travel apart. So a bucket
-    gets one entry a batch of even the commonest signature.
+    gets one entry a batch of even the commonest signature. Document rows only
+    pass through, spread by id and set, so copies of one text do not meet.
     """
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,7 +95,9 @@ def _hash_documents(width: int, threshold: int, buckets: int):
                 part = batch.slice(rows.start, rows.stop - rows.start)
                 sets = shingle_sets(*words(part.column("text")), width)
                 set_ids = np.array([set_hash(s) for s in sets], np.int64)
-                yield _rows(bucket=set_ids % buckets, doc_id=part.column("doc_id"), n_shingles=[len(s) for s in sets], set_id=set_ids)
+                ids = part.column("doc_id").fill_null(0).to_numpy(zero_copy_only=False).view(np.uint64)
+                spread = _bucket(mix(mix(ids) + set_ids.view(np.uint64)), buckets)
+                yield _rows(bucket=spread, doc_id=part.column("doc_id"), n_shingles=[len(s) for s in sets], set_id=set_ids)
                 found = [(sig, i, spare) for i in np.unique(set_ids, return_index=True)[1] for sig, spare in signatures(sets[i], threshold, edges)]
                 if not found:
                     continue
@@ -104,8 +111,8 @@ def _hash_documents(width: int, threshold: int, buckets: int):
                 count = np.diff(np.r_[first, len(sig)]).astype(np.int32)
                 rest = np.ones(len(sig), bool)
                 rest[first] = False
-                yield from _packed(_bucket(sig[first], buckets), buckets, sig[first], owner[first], count, spare[first])
-                yield from _packed(_bucket(owner[rest], buckets), buckets, sig[rest], owner[rest], np.zeros(rest.sum(), np.int32), spare[rest])
+                yield from _packed(_bucket(sig[first], buckets), sig[first], owner[first], count, spare[first])
+                yield from _packed(_bucket(owner[rest], buckets), sig[rest], owner[rest], np.zeros(rest.sum(), np.int32), spare[rest])
 
     return hashed
 
@@ -121,12 +128,11 @@ def _rows(**columns) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, names=list(kinds))
 
 
-def _packed(bucket, buckets, sig, owner, count, spare) -> Iterator[pa.RecordBatch]:
+def _packed(bucket, sig, owner, count, spare) -> Iterator[pa.RecordBatch]:
     order = np.argsort(bucket, kind="stable")
-    cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-    used = np.flatnonzero(np.diff(cuts))
+    used, first = np.unique(bucket[order], return_index=True)
     if len(used):
-        cut = lambda x: [x[order[cuts[b] : cuts[b + 1]]].tobytes() for b in used]
+        cut = lambda x: [part.tobytes() for part in np.split(x[order], first[1:])]
         yield _rows(bucket=used, signatures=cut(sig), sets=cut(owner), counts=cut(count), spare=cut(spare))
 
 
@@ -228,20 +234,11 @@ def _verify(width: int, threshold: int):
     return verified
 
 
-def similar_groups(docs: DataFrame, width: int = 5, threshold: int = 80) -> DataFrame:
-    """doc_id, n_shingles and component_id of every row of `docs` (columns doc_id, text; others are ignored).
-
-    Documents link when at least `threshold` percent of their joint distinct
-    `width`-word shingles are common to both; A-Z count as a-z. component_id is
-    the smallest doc_id that links lead to. A text of fewer words is one
-    shingle. Null and blank texts have none and stand alone. Rows with equal
-    texts belong together, also those without an id: their doc_id stays null
-    and counts only if the whole group has no other. An empty table gives an
-    empty result.
-    """
-    spark = docs.sparkSession
+def _grouped(docs: DataFrame, width: int, threshold: int) -> DataFrame:
+    """doc_id, n_shingles, set_id and component of every row; the component is one of the sets linked with the row's."""
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = math.ceil(size / BUCKET_BYTES) or 1
     hashed = docs.mapInArrow(_hash_documents(width, threshold, buckets), _HASHED)
     found = stored(hashed.groupBy("bucket").applyInArrow(_shared_signatures, _FOUND), "similarity")
     rows = found.where("signature IS NULL").select("doc_id", "n_shingles", "set_id")
@@ -260,20 +257,51 @@ def similar_groups(docs: DataFrame, width: int = 5, threshold: int = 80) -> Data
     groups = connected_components(links)
 
     named = rows.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    named = stored(named, "similarity")
+    return stored(named, "similarity")
+
+def similar_groups(docs: DataFrame, width: int = 5, threshold: int = 80) -> DataFrame:
+    """doc_id, n_shingles and component_id of every row of `docs` (columns doc_id, text; others are ignored).
+
+    Documents link when at least `threshold` percent of their joint distinct
+    `width`-word shingles are common to both; A-Z count as a-z. component_id is
+    the smallest doc_id that links lead to. A text of fewer words is one
+    shingle. Null and blank texts have none and stand alone. Rows with equal
+    texts belong together, also those without an id: their doc_id stays null
+    and counts only if the whole group has no other. An empty table gives an
+    empty result.
+    """
+    named = _grouped(docs, width, threshold)
     smallest = named.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = named.join(smallest, "component", "left")
     return named.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
+def _set_ids(width: int):
+    def found(texts: pd.Series) -> pd.Series:
+        column = pa.array(texts, pa.large_string(), from_pandas=True)
+        return pd.Series([set_hash(s) for rows in row_slices(column, 8 << 20) for s in shingle_sets(*words(column[rows]), width)], dtype="int64")
+
+    return F.pandas_udf(found, "long")
+
+
 def one_per_group(docs: DataFrame, width: int = 5, threshold: int = 80) -> DataFrame:
     """`docs` with one document kept of each group of similar ones: that with the smallest doc_id.
 
-    Rows equal in doc_id and text are one document. Rows without an id stay, as
-    do null and blank texts.
+    Rows equal in doc_id and text are one document. Different texts under one
+    id are judged apart. Rows without an id stay, as do null and blank texts.
     """
-    ids = similar_groups(docs, width, threshold).where("doc_id IS NOT NULL")
-    ids = stored(ids.groupBy("doc_id").agg(F.min("component_id").alias("head"), F.count("*").alias("n")), "similarity")
-    repeated = ids.where("n > 1 AND head = doc_id").select("doc_id")
-    once = docs.join(ids.where("n > 1 OR head != doc_id").select("doc_id"), "doc_id", "left_anti")
-    return once.unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])).select(*docs.columns)
+    rows = _grouped(docs, width, threshold).where("doc_id IS NOT NULL")
+    heads = rows.where("n_shingles > 0").groupBy("component").agg(F.min(F.struct("doc_id", "set_id")).alias("head"))
+    heads = heads.select("head.*", F.lit(True).alias("first"))
+    stay = F.col("first").isNotNull() | (F.col("n_shingles") == 0)
+    texts = stored(rows.join(heads, ["doc_id", "set_id"], "left").groupBy("doc_id", "set_id").agg(F.count("*").alias("n"), F.max(stay).alias("stays")), "similarity")
+    ids = stored(texts.groupBy("doc_id").agg(F.sum("n").alias("n"), F.max("stays").alias("stays")), "similarity")
+    once = docs.join(ids.where("n > 1 OR NOT stays").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+
+    # Only where an id comes more than once must its rows be told apart by text.
+    repeated = docs.join(ids.where("n > 1 AND stays").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    repeated = repeated.select(F.struct("*").alias("document"), F.col("doc_id").cast("long").alias("doc_id"), _set_ids(width)(F.col("text").cast("string")).alias("set_id"))
+    repeated = repeated.join(texts.where("stays").select("doc_id", "set_id"), ["doc_id", "set_id"], "left_semi")
+    blank = F.when(F.col("set_id") == set_hash(np.zeros(0, np.uint64)), F.col("document.text"))
+    repeated = repeated.withColumn("blank", blank).dropDuplicates(["doc_id", "set_id", "blank"])
+    return once.unionByName(repeated.select("document.*"))

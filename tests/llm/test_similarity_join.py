@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 import re
 
+from obsflow.llm import similarity_join
 from obsflow.llm.similarity_join import one_per_group, similar_groups
 
 SCHEMA = "doc_id long, text string, component long"
@@ -53,6 +54,13 @@ def made_up_rows(seed, n):
     return rows + rows[:5] + [(None, texts[0], 1), (None, None, 1), (None, "only here without an id", 1), (1000, texts[1], 2), (1000, texts[9], 2)]
 
 
+def test_components_do_not_depend_on_the_number_of_buckets(spark, monkeypatch):
+    rows = made_up_rows(3, 60)
+    monkeypatch.setattr(similarity_join, "BUCKET_BYTES", 5000)
+    got = similar_groups(spark.createDataFrame(rows, SCHEMA).repartition(3)).collect()
+    assert sorted((tuple(r) for r in got), key=str) == brute_force(rows)
+
+
 def test_components_equal_brute_force(spark):
     rows = made_up_rows(1, 120)
     got = similar_groups(spark.createDataFrame(rows, SCHEMA).repartition(5), 5, 80).collect()
@@ -68,5 +76,13 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({r[2] for r in brute_force(rows)})
 
 
+def test_texts_under_one_id_are_judged_apart(spark):
+    text = lambda name, n=60: " ".join(f"{name}{i}" for i in range(n))
+    rows = [(1, text("a")), (2, text("a") + " b"), (2, text("c")), (2, text("c").upper()), (3, text("c") + " d"), (3, " "), (3, ""), (3, ""), (4, text("e")), (4, text("e")), (None, text("a")), (None, text("a"))]
+    kept = one_per_group(spark.createDataFrame([(*r, 0) for r in rows], SCHEMA).repartition(3))
+    got = sorted(((r.doc_id, (r.text or "").lower()) for r in kept.collect()), key=str)
+    assert got == sorted([(1, text("a")), (2, text("c")), (3, " "), (3, ""), (4, text("e")), (None, text("a")), (None, text("a"))], key=str)
+
+
 def test_empty_table(spark):
     assert similar_groups(spark.createDataFrame([], SCHEMA)).collect() == []
