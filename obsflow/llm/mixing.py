@@ -20,7 +20,7 @@ from obsflow.llm.common import WORD, running_total, stored
 
 #: Draws that are matched with their sources together, and slots that a task fills.
 DRAWS_PER_RANGE = 4096
-TASK_SLOTS = 1 << 18
+TASK_SLOTS = 1 << 16
 #: A source has at least about this many blocks, so that whole ones can meet its target.
 LEAST_BLOCKS = 32
 #: Rounds of the pseudorandom permutation.
