@@ -6,32 +6,36 @@ of their tables. Gibbs sweeps draw the seating anew; the probabilities follow
 from the mean seating of the later sweeps. All unseen words count as one
 unknown word.
 
-Nothing here has the size of the vocabulary in one place. Pairs that occur once
-have one table in every draw, so only the others are swept: parts of whole
-restaurants draw their tables, these are summed by word, the parent draws its
-own, and each part gets back the words that it holds. Each chunk of documents
-then asks for the pairs and words that it holds.
+Texts are read once and kept as chunks of word numbers in the shared folder.
+Most pairs of words occur once: they have one table in every draw and stay in
+their chunk. A 32-bit mark of each pair tells which may be held elsewhere; only
+those are sent on, as packed arrays. Each word lives in one part, with its
+restaurant and its place in the parent. Nothing has the size of the vocabulary
+in one place. Files are named by what they hold, so a repeated task finds what
+its first attempt found.
 """
 
 from __future__ import annotations
 
 import io
 import math
+import uuid
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow import fs
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obsflow.llm.common import fold, stored
 from obsflow.llm.textbytes import mix, row_slices, words
 from obsflow.session import new_run_dir
 
-CHUNK_DOCUMENTS = 4000
-#: About how many repeated pairs are swept in one task.
-PART_PAIRS = 250_000
+#: Tokens after which a chunk of documents is full; a longer text is a chunk alone.
+CHUNK_TOKENS = 3_000_000
+#: About how many tokens' worth of pairs share a part.
+PART_TOKENS = 8_000_000
 SWEEPS, AVERAGED = 30, 20
 #: Sweeps planned as one job.
 JOB_SWEEPS = 5
@@ -39,56 +43,145 @@ JOB_SWEEPS = 5
 KEPT_SWEEPS = JOB_SWEEPS + 1
 DISCOUNT, STRENGTH = 0.8, 1.0
 SLICE = 4 << 20
-#: The token that ends each document; no word hashes to it but by chance.
+#: The token that ends each document; no word hashes to it but by chance. It comes first among sorted words.
 END = np.uint64(0)
 
-_USED = "chunk long, before long, word long, n long"
-_TABLES = "part long, word long, tables long, alone long"
-_PARENT = "part long, word long, sent double, top double"
-_SEATED = "before long, word long, value double, base double"
+_MARKS = "part long, chunk long, marks binary"
+_SENT = "part long, chunk long, words binary, counts binary, context binary, follower binary, n binary"
+_OPENED = "part long, source long, followers binary, tables binary, tokens long, words long"
+_TABLES = "part long, source long, tables binary"
+_PARENT = "part long, source long, parent binary, sent double, top double"
+_ANSWER = "chunk long, part long, total binary, opened binary, parent binary, taken binary, unknown double"
 _SCORED = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
-class Tokens:
-    """The words and document ends of a text column, in order; a text follows another's end."""
-
-    def __init__(self, column: pa.Array):
-        found, at = words(column)
-        self.all = np.insert(found, at[1:], END)
-        self.before = np.r_[END, self.all[:-1]]
-        self.borders = at + np.arange(len(at))
-
-
-def _pair(before: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return mix(mix(before + np.uint64(1)) + word)
-
-
-def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct keys, the place where each comes first, and its sum."""
-    held, first, place = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
-    return held, first, np.bincount(place, np.concatenate(counts), len(held)).astype(np.int64)
+def _keep(path: str, **arrays: np.ndarray) -> None:
+    data = io.BytesIO()
+    np.savez(data, **arrays)
+    store, name = fs.FileSystem.from_uri(path)
+    store.create_dir(name.rsplit("/", 1)[0])
+    with store.open_output_stream(name, compression="zstd") as sink:
+        sink.write(data.getvalue())
 
 
-def _taught_pairs(column: pa.Array, train: np.ndarray):
-    """Distinct pairs of the texts (key, before, word) and how often the training texts hold each."""
-    found = []
-    for rows in row_slices(column, SLICE):
-        tokens = Tokens(column[rows])
-        taught = np.repeat(train[rows], np.diff(tokens.borders))
-        keys, first, n = _summed([_pair(tokens.before, tokens.all)], [taught])
-        found.append((keys, tokens.before[first], tokens.all[first], n))
-    keys, before, word, n = zip(*found)
-    keys, first, n = _summed(keys, n)
-    return keys, np.concatenate(before)[first], np.concatenate(word)[first], n
+def _kept(path: str) -> dict[str, np.ndarray]:
+    store, name = fs.FileSystem.from_uri(path)
+    with store.open_input_stream(name, compression="zstd") as source:
+        return dict(np.load(io.BytesIO(source.read())))
 
 
-def _used(table: pa.Table) -> pa.Table:
-    """The chunk's distinct pairs, and its distinct words with a null before them, with their training counts."""
-    _, before, word, n = _taught_pairs(table["text"].combine_chunks(), np.asarray(table["train"]))
-    held, _, of_word = _summed([word], [n])
-    before = pa.chunked_array([pa.array(before.view(np.int64)), pa.nulls(len(held), pa.int64())])
-    chunk = np.full(len(before), table["chunk"][0].as_py())
-    return pa.table({"chunk": chunk, "before": before, "word": np.r_[word, held].view(np.int64), "n": np.r_[n, of_word]})
+def _joined(column: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The packed arrays of all rows as one, and their borders."""
+    arrays = [np.frombuffer(x, kind) for x in column.to_pylist()]
+    return np.concatenate(arrays), np.cumsum([0, *map(len, arrays)])
+
+
+def _home(word: np.ndarray, parts: int) -> np.ndarray:
+    """The part in which a word lives."""
+    return ((word >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
+
+
+def _cut(folder: str):
+    """Store the documents in chunks: sorted distinct words, and each token's place among them."""
+
+    def stored_chunk(tokens: list[np.ndarray], sizes: list[np.ndarray], rows: list[pa.RecordBatch]) -> pa.RecordBatch:
+        listed, place = np.unique(np.concatenate(tokens), return_inverse=True)
+        ids = pa.chunked_array([r["doc_id"] for r in rows])
+        train = np.concatenate([r["train"].to_numpy(zero_copy_only=False) for r in rows])
+        chunk = uuid.uuid4().int >> 65
+        known = ids.is_valid().to_numpy()
+        _keep(f"{folder}/chunk-{chunk}", words=listed, tokens=place.astype(np.uint32), sizes=np.concatenate(sizes), doc_id=ids.fill_null(0).to_numpy(), known=known, train=train)
+        return pa.record_batch({"chunk": [chunk], "tokens": [len(place)]})
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens, sizes, rows = [], [], []
+        for batch in batches:
+            for some in row_slices(batch["text"], SLICE):
+                part = batch.slice(some.start, some.stop - some.start)
+                found, at = words(part["text"])
+                tokens.append(np.insert(found, at[1:], END))
+                sizes.append(np.diff(at) + 1)
+                rows.append(part)
+                if sum(map(len, tokens)) >= CHUNK_TOKENS:
+                    yield stored_chunk(tokens, sizes, rows)
+                    tokens, sizes, rows = [], [], []
+        if rows:
+            yield stored_chunk(tokens, sizes, rows)
+
+    return cut
+
+
+class Chunk:
+    """A stored chunk and its distinct pairs of neighbouring tokens, by places among its words."""
+
+    def __init__(self, folder: str, chunk: int):
+        held = _kept(f"{folder}/chunk-{chunk}")
+        self.words, self.sizes, self.doc_id, self.known, self.train = (held[x] for x in ("words", "sizes", "doc_id", "known", "train"))
+        self.tokens = held["tokens"].astype(np.int64)
+        self.before = np.r_[0, self.tokens[:-1]]  # a text follows another's end
+        self.taught = np.repeat(self.train, self.sizes)
+        pairs, self.pair = np.unique(self.before * len(self.words) + self.tokens, return_inverse=True)
+        self.context, self.follower = np.divmod(pairs, len(self.words))
+        self.n = np.bincount(self.pair, self.taught, len(pairs)).astype(np.int64)
+
+    def marks(self, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """An order of the pairs by part and mark, the ordered marks, and the parts' borders."""
+        key = mix(mix(self.words[self.context] + np.uint64(1)) + self.words[self.follower])
+        key = _home(key, parts).astype(np.uint64) << np.uint64(32) | key & np.uint64(0xFFFFFFFF)
+        order = np.argsort(key)
+        return order, key[order].astype(np.uint32), np.searchsorted(key[order], np.arange(parts + 1, dtype=np.uint64) << np.uint64(32))
+
+
+def _packed(ascending: np.ndarray) -> bytes:
+    """Ascending 32-bit numbers as their steps, all low bytes first: the high ones are mostly zero and compress well."""
+    return np.diff(ascending, prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    steps = np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view(np.uint32).ravel()
+    return np.cumsum(steps, dtype=np.uint32)
+
+
+def _mark(folder: str, parts: int):
+    def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in batch["chunk"].to_pylist():
+                _, marks, at = Chunk(folder, chunk).marks(parts)
+                yield pa.record_batch({"part": np.arange(parts), "chunk": np.full(parts, chunk), "marks": [_packed(marks[a:b]) for a, b in zip(at, at[1:])]})
+
+    return marked
+
+
+def _shared(key: tuple, table: pa.Table) -> pa.Table:
+    """One bit for each mark: whether it occurs more than once."""
+    marks = [_unpacked(x) for x in table["marks"].to_pylist()]
+    every = np.sort(np.concatenate(marks))
+    twice = np.unique(every[1:][every[1:] == every[:-1]])
+    return table.set_column(2, "marks", pa.array([np.packbits(np.isin(x, twice)).tobytes() for x in marks]))
+
+
+def _send(folder: str, parts: int):
+    """A chunk's words, and its pairs that are repeated or may be held elsewhere, for the parts where they live."""
+
+    def sent(key: tuple, table: pa.Table) -> pa.Table:
+        name, table = key[0].as_py(), table.sort_by("part")
+        chunk = Chunk(folder, name)
+        order, _, at = chunk.marks(parts)
+        bits = [np.unpackbits(np.frombuffer(x, np.uint8), count=b - a) for x, a, b in zip(table["marks"].to_pylist(), at, at[1:])]
+        asked = chunk.n > 1
+        asked[order] |= np.concatenate(bits).astype(bool)
+        _keep(f"{folder}/asked-{name}", asked=np.packbits(asked))
+        once, size = ~asked & (chunk.n == 1), len(chunk.words)
+        counts = np.stack([np.bincount(chunk.tokens, chunk.taught, size), np.bincount(chunk.context[once], minlength=size), np.bincount(chunk.follower[once], minlength=size)]).astype(np.uint32)
+        home, rows = _home(chunk.words, parts), []
+        for part in range(parts):
+            here = home == part
+            pairs = np.flatnonzero(asked & here[chunk.context])
+            place = (np.cumsum(here) - 1)[chunk.context[pairs]]
+            rows.append((part, name, chunk.words[here].tobytes(), counts[:, here].tobytes(), place.astype(np.uint32).tobytes(), chunk.words[chunk.follower[pairs]].tobytes(), chunk.n[pairs].astype(np.uint32).tobytes()))
+        return pa.table([pa.array(x) for x in zip(*rows)], names=["part", "chunk", "words", "counts", "context", "follower", "n"])
+
+    return sent
 
 
 def seat(customers: np.ndarray, pull: np.ndarray, rng: np.random.Generator) -> np.ndarray:
@@ -112,174 +205,137 @@ def seat(customers: np.ndarray, pull: np.ndarray, rng: np.random.Generator) -> n
     return tables
 
 
-def _keep(path: str, **arrays: np.ndarray) -> None:
-    data = io.BytesIO()
-    np.savez(data, **arrays)
-    store, name = fs.FileSystem.from_uri(path)
-    store.create_dir(name.rsplit("/", 1)[0])
-    with store.open_output_stream(name) as sink:
-        sink.write(data.getvalue())
-
-
-def _kept(path: str) -> dict[str, np.ndarray]:
-    store, name = fs.FileSystem.from_uri(path)
-    with store.open_input_file(name) as source:
-        return dict(np.load(io.BytesIO(source.read())))
-
+def _tables_sent(part: int, held: dict[str, np.ndarray], tables: np.ndarray) -> pa.Table:
+    """The part's tables of each follower, for the part where the follower lives."""
+    sums, at = np.bincount(held["follower"], tables, held["at"][-1]).astype(np.int64), held["at"]
+    return pa.table({"part": np.arange(len(at) - 1), "source": np.full(len(at) - 1, part), "tables": [sums[a:b].tobytes() for a, b in zip(at, at[1:])]})
+
+
+def _open(folder: str, parts: int):
+    """Store a part's words and restaurants, one table for each follower."""
+
+    def opened(key: tuple, table: pa.Table) -> pa.Table:
+        part, table = key[0].as_py(), table.sort_by("chunk")
+        every, word_at = _joined(table["words"], np.uint64)
+        listed, place = np.unique(every, return_inverse=True)
+        counts = np.concatenate([np.frombuffer(x, np.uint32).reshape(3, -1) for x in table["counts"].to_pylist()], axis=1)
+        total, single, alone = (np.bincount(place, x, len(listed)).astype(np.int64) for x in counts)
+        context, pair_at = _joined(table["context"], np.uint32)
+        context = place[context + np.repeat(word_at[:-1], np.diff(pair_at))]
+        followers, follower = np.unique(_joined(table["follower"], np.uint64)[0], return_inverse=True)
+        order = np.argsort(_home(followers, parts), kind="stable")
+        followers, follower = followers[order], np.argsort(order)[follower]
+        at = np.searchsorted(_home(followers, parts), np.arange(parts + 1))
+        pairs, pair = np.unique(context * max(len(followers), 1) + follower, return_inverse=True)
+        context, follower = np.divmod(pairs, max(len(followers), 1))
+        n = np.bincount(pair, _joined(table["n"], np.uint32)[0], len(pairs)).astype(np.int64)
+        _keep(f"{folder}/words-{part}", words=listed, total=total, single=single, alone=alone)
+        _keep(f"{folder}/pairs-{part}", context=context, follower=follower, at=at, n=n)
+        _keep(f"{folder}/answers-{part}", chunk=np.asarray(table["chunk"]), word=place.astype(np.uint32), word_at=word_at, pair=pair.astype(np.uint32), pair_at=pair_at)
+        tables = np.minimum(n, 1)
+        _keep(f"{folder}/seats-{part}-0", now=tables, tables=0 * tables, parent=np.zeros(len(listed)), unknown=np.zeros(1))
+        out = _tables_sent(part, {"follower": follower, "at": at}, tables)
+        out = out.add_column(2, "followers", pa.array([followers[a:b].tobytes() for a, b in zip(at, at[1:])]))
+        here = np.arange(parts) == part
+        return out.append_column("tokens", pa.array(here * total.sum())).append_column("words", pa.array(here * (total > 0).sum()))
 
-def _sent(part: int, held: dict[str, np.ndarray], tables: np.ndarray) -> pa.Table:
-    sums = np.bincount(held["word"], tables, len(held["words"])).astype(np.int64)
-    return pa.table({"part": np.full(len(sums), part), "word": held["words"], "tables": sums, "alone": held["alone"]})
+    return opened
 
 
-def _open(folder: str):
-    """Store a part's restaurants, one table for each word in them."""
+def _link(folder: str):
+    """Store where the followers in each part's restaurants stand among this part's words."""
 
-    def opened(key: tuple, pairs: pa.Table) -> pa.Table:
-        part, pairs = key[0].as_py(), pairs.sort_by([("before", "ascending"), ("word", "ascending")])
-        contexts, first, context = np.unique(np.asarray(pairs["before"]), return_index=True, return_inverse=True)
-        listed, at, word = np.unique(np.asarray(pairs["word"]), return_index=True, return_inverse=True)
-        held = {"contexts": contexts, "context": context, "words": listed, "word": word, "n": np.asarray(pairs["total"])}
-        held |= {"single": np.asarray(pairs["single"])[first], "alone": np.asarray(pairs["alone"])[at]}
-        _keep(f"{folder}/pairs-{part}", **held)
-        tables = np.ones(len(word))
-        nothing = {"tables": 0 * tables, "opened": np.zeros(len(contexts)), "parent": np.zeros(len(listed)), "scale": np.zeros(2)}
-        _keep(f"{folder}/seats-{part}-0", now=tables, **nothing)
-        return _sent(part, held, tables)
+    def linked(key: tuple, table: pa.Table) -> pa.Table:
+        part, table = key[0].as_py(), table.sort_by("source")
+        followers, at = _joined(table["followers"], np.uint64)
+        _keep(f"{folder}/links-{part}", place=np.searchsorted(_kept(f"{folder}/words-{part}")["words"], followers), at=at)
+        return table.select(["part", "source", "tables"])
 
-    return opened
+    return linked
 
 
-def _draw_parent(sweep: int, parts: int, pull: float):
-    """The parent's customers and tables of each word, for all parts that hold it; their sums, without a word, for every part."""
+def _draw_parent(folder: str, sweep: int, pull: float):
+    """Draw the parent's tables of the words that live here, for the parts whose restaurants serve them."""
 
     def drawn(key: tuple, table: pa.Table) -> pa.Table:
-        listed, first, place = np.unique(np.asarray(table["word"]), return_index=True, return_inverse=True)
-        sent = np.bincount(place, np.asarray(table["tables"]), len(listed)) + np.asarray(table["alone"])[first]
-        top = seat(sent.astype(np.int64), np.full(len(sent), pull), np.random.default_rng([0, sweep, key[0].as_py()]))
-        word = pa.chunked_array([table["word"].combine_chunks(), pa.nulls(parts, pa.int64())])
+        part, table = key[0].as_py(), table.sort_by("source")
+        links, alone = _kept(f"{folder}/links-{part}"), _kept(f"{folder}/words-{part}")["alone"]
+        sent = alone + np.bincount(links["place"], _joined(table["tables"], np.int64)[0], len(alone)).astype(np.int64)
+        top = seat(sent, np.full(len(sent), pull), np.random.default_rng([0, sweep, part]))
+        own = sent - DISCOUNT * top
+        _keep(f"{folder}/parent-{part}-{sweep % KEPT_SWEEPS}", own=own)
+        back, at, n = own[links["place"]], links["at"], len(table)
         return pa.table({
-            "part": np.r_[np.asarray(table["part"]), np.arange(parts)],
-            "word": word,
-            "sent": np.r_[sent[place], np.full(parts, sent.sum())],
-            "top": np.r_[top[place], np.full(parts, top.sum())],
+            "part": table["source"],
+            "source": np.full(n, part),
+            "parent": [back[a:b].astype(np.float32).tobytes() for a, b in zip(at, at[1:])],
+            "sent": np.full(n, float(sent.sum())),
+            "top": np.full(n, top.sum()),
         })
 
     return drawn
 
 
-def _sweep(folder: str, sweep: int, n_words: int, quiet: tuple[float, float]):
-    """Draw a part's tables given the parent; the last sweep returns the mean seating.
-
-    That is the tables of each pair, those of each restaurant (no word), the
-    parent's probability of each word (nothing before it), and the parent's
-    factor for a customer and its probability of the unknown word (neither).
-    """
+def _sweep(folder: str, sweep: int, n_words: int):
+    """Draw a part's tables given the parent; the last sweep answers the chunks from the mean seating."""
 
     def drawn(key: tuple, table: pa.Table) -> pa.Table:
-        part = key[0].as_py()
-        held, seats = _kept(f"{folder}/pairs-{part}"), _kept(f"{folder}/seats-{part}-{(sweep - 1) % KEPT_SWEEPS}")
-        total = table["word"].is_null().to_numpy()
-        sent, top = np.asarray(table["sent"]), np.asarray(table["top"])
-        scale = 1 / (STRENGTH + quiet[0] + sent[total].sum())
-        base = (STRENGTH + DISCOUNT * (quiet[1] + top[total].sum())) / n_words * scale
-        order = np.argsort(table["word"].filter(pa.array(~total)).to_numpy())
-        parent = (sent[~total] - DISCOUNT * top[~total])[order] * scale + base
-        context, open_now = held["context"], lambda x: held["single"] + np.bincount(context, x, len(held["contexts"]))
-        pull = (STRENGTH + DISCOUNT * open_now(seats["now"])[context]) * parent[held["word"]]
-        now = seat(held["n"], pull, np.random.default_rng([1, sweep, part]))
+        part, table = key[0].as_py(), table.sort_by("source")
+        held, listed = _kept(f"{folder}/pairs-{part}"), _kept(f"{folder}/words-{part}")
+        seats = _kept(f"{folder}/seats-{part}-{(sweep - 1) % KEPT_SWEEPS}")
+        scale = 1 / (STRENGTH + np.asarray(table["sent"]).sum())
+        base = (STRENGTH + DISCOUNT * np.asarray(table["top"]).sum()) / n_words * scale
+        parent = _joined(table["parent"], np.float32)[0] * scale + base
+        opened = lambda tables: listed["single"] + np.bincount(held["context"], tables, len(listed["single"]))
+        pull = (STRENGTH + DISCOUNT * opened(seats["now"])[held["context"]]) * parent[held["follower"]]
+        now = seat(held["n"], pull, np.random.default_rng([1, sweep, part])).astype(np.int64)
         if sweep > SWEEPS - AVERAGED:
-            for name, value in (("tables", now), ("opened", open_now(now)), ("parent", parent), ("scale", np.array([scale, base]))):
-                seats[name] = seats[name] + value / AVERAGED
+            own = _kept(f"{folder}/parent-{part}-{sweep % KEPT_SWEEPS}")["own"]
+            seats["tables"] = seats["tables"] + now
+            seats["parent"] = seats["parent"] + (own * scale + base) / AVERAGED
+            seats["unknown"] = seats["unknown"] + base / AVERAGED
         if sweep < SWEEPS:
             _keep(f"{folder}/seats-{part}-{sweep % KEPT_SWEEPS}", **seats | {"now": now})
-            return _sent(part, held, now)
-        contexts, listed = pa.array(held["contexts"]), pa.array(held["words"])
-        none = lambda n: pa.nulls(n, pa.int64())
+            return _tables_sent(part, held, now)
+        mean, asked = seats["tables"] / AVERAGED, _kept(f"{folder}/answers-{part}")
+        cut = lambda values, place, at: [values[place[a:b]].tobytes() for a, b in zip(at, at[1:])]
+        of_words = lambda values: cut(values, asked["word"], asked["word_at"])
         return pa.table({
-            "before": pa.chunked_array([contexts.take(pa.array(context)), contexts, none(len(listed) + 1)]),
-            "word": pa.chunked_array([listed.take(pa.array(held["word"])), none(len(contexts)), listed, none(1)]),
-            "value": np.r_[seats["tables"], seats["opened"], seats["parent"], seats["scale"][0]],
-            "base": np.full(len(context) + len(contexts) + len(listed) + 1, seats["scale"][1]),
+            "chunk": asked["chunk"],
+            "part": np.full(len(asked["chunk"]), part),
+            "total": of_words(listed["total"]),
+            "opened": of_words(opened(mean).astype(np.float32)),
+            "parent": of_words(seats["parent"].astype(np.float32)),
+            "taken": cut((held["n"] - DISCOUNT * mean).astype(np.float32), asked["pair"], asked["pair_at"]),
+            "unknown": np.full(len(asked["chunk"]), seats["unknown"][0]),
         })
 
     return drawn
 
 
-def _quiet(pull: float):
-    """The parent's mean number of tables for words without repeated pairs, whose customers never change."""
-
-    def drawn(key: tuple, table: pa.Table) -> pa.Table:
-        table, rng = table.sort_by("word"), np.random.default_rng([2, key[0].as_py()])
-        alone = np.asarray(table["alone"])
-        top = sum(seat(alone, np.full(len(alone), pull), rng) for _ in range(AVERAGED)) / AVERAGED
-        return pa.table({"word": table["word"], "alone": alone, "top": top})
-
-    return drawn
-
-
-def _seated(seen: DataFrame, n_words: int) -> tuple[DataFrame, DataFrame, float]:
-    """From the training pairs (before, word, total): the mean tables of repeated ones (before, word,
-    tables), each word's place in the model (word, parent, opened), and the unknown word's parent probability."""
-    spark = seen.sparkSession
-    once = F.count(F.when(F.col("total") == 1, 1))
-    contexts = seen.groupBy("before").agg(once.alias("single"))
-    followers = stored(seen.groupBy("word").agg(once.alias("alone"), (F.max("total") > 1).alias("busy")), "language-model")
-    pairs = seen.where("total > 1").join(contexts, "before").join(followers.select("word", "alone"), "word")
-    parts = max(1, math.ceil(seen.where("total > 1").count() / PART_PAIRS))
-    pull = (STRENGTH + DISCOUNT * (n_words - 1)) / n_words
-    bucket = F.pmod(F.xxhash64("word"), F.lit(parts)).alias("bucket")
-    quiet = followers.where("NOT busy").select("word", "alone", bucket).groupBy("bucket").applyInArrow(_quiet(pull), "word long, alone long, top double")
-    quiet = stored(quiet, "language-model")
-    fixed = tuple(float(x or 0) for x in quiet.agg(F.sum("alone"), F.sum("top")).first())
-
-    folder = new_run_dir(spark, "language-model")
-    part = F.pmod(F.xxhash64("before"), F.lit(parts)).alias("part")
-    state = stored(pairs.select("*", part).groupBy("part").applyInArrow(_open(folder), _TABLES), "language-model")
-    for sweep in range(1, SWEEPS + 1):
-        parent = state.select("*", bucket).groupBy("bucket").applyInArrow(_draw_parent(sweep, parts, pull), _PARENT)
-        state = parent.groupBy("part").applyInArrow(_sweep(folder, sweep, n_words, fixed), _TABLES if sweep < SWEEPS else _SEATED)
-        if sweep % JOB_SWEEPS == 0 or sweep == SWEEPS:
-            state = stored(state, "language-model")
-    scale = 1 / (STRENGTH + fixed[0])
-    scale, base = state.where("before IS NULL AND word IS NULL").select("value", "base").first() or (scale, (STRENGTH + DISCOUNT * fixed[1]) / n_words * scale)
-
-    parents = state.where("before IS NULL AND word IS NOT NULL").groupBy("word").agg(F.max("value").alias("parent"))
-    parents = parents.union(quiet.select("word", (F.col("alone") - DISCOUNT * F.col("top")) * scale + base))
-    opened = state.where("before IS NOT NULL AND word IS NULL").select("before", F.col("value").alias("swept"))
-    opened = contexts.join(opened, "before", "left").select(F.col("before").alias("word"), F.coalesce("swept", "single").alias("opened"))
-    tables = state.where("before IS NOT NULL AND word IS NOT NULL").select("before", "word", F.col("value").alias("tables"))
-    return tables, parents.join(opened, "word", "left"), base
-
-
-def _score(n_train: int, n_words: int, unknown: float):
-    def scored(texts: pa.Table, asked: pa.Table) -> pa.Table:
-        if not texts.num_rows:
-            return pa.table({"doc_id": pa.array([], pa.int64()), "n_tokens": pa.array([], pa.int64()), "n_known": pa.array([], pa.int64()), "base_score": pa.array([], pa.float64()), "score": pa.array([], pa.float64())})
-        alone = asked["before"].is_null()
-        listed = asked.filter(alone)
-        order = np.argsort(np.asarray(listed["word"]).view(np.uint64))
-        known, total, opened, parent = (np.asarray(listed[x])[order] for x in ("word", "total", "tables", "parent"))
-        known = known.view(np.uint64)
-        column = texts["text"].combine_chunks()
-        # Pairs seen once, and here, are not sent; their customer has a table.
-        keys, _, _, own = _taught_pairs(column, np.asarray(texts["train"]))
-        taken = np.where(own == 1, 1 - DISCOUNT, 0.0)
-        pairs = asked.filter(pc.invert(alone))
-        before, word = (np.asarray(pairs[x]).view(np.uint64) for x in ("before", "word"))
-        taken[np.searchsorted(keys, _pair(before, word))] = np.asarray(pairs["total"]) - DISCOUNT * np.asarray(pairs["tables"])
-        out = []
-        for rows in row_slices(column, SLICE):
-            tokens = Tokens(column[rows])
-            at, context = np.searchsorted(known, tokens.all), np.searchsorted(known, tokens.before)
-            count = total[at]
-            new = (STRENGTH + DISCOUNT * opened[context]) * np.where(count > 0, parent[at], unknown)
-            chance = np.log10((taken[np.searchsorted(keys, _pair(tokens.before, tokens.all))] + new) / (STRENGTH + total[context]))
-            base = np.log10((count + 0.1) / (n_train + 0.1 * (n_words + 1)))
-            sums = [np.add.reduceat(x, tokens.borders[:-1]) for x in (count > 0, base, chance)]
-            out.append((np.diff(tokens.borders), sums[0].astype(np.int64), *sums[1:]))
-        columns = [np.concatenate(x) for x in zip(*out)]
-        return pa.table([texts["doc_id"], *map(pa.array, columns)], names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
+def _score(folder: str, parts: int, n_train: int, n_words: int):
+    """The documents of a chunk, from the answers of all parts."""
+
+    def scored(key: tuple, table: pa.Table) -> pa.Table:
+        name, table = key[0].as_py(), table.sort_by("part")
+        chunk = Chunk(folder, name)
+        home = _home(chunk.words, parts)
+        by_part = np.argsort(home, kind="stable")
+        total, opened, parent = np.zeros((3, len(home)))
+        for values, column, kind in ((total, "total", np.int64), (opened, "opened", np.float32), (parent, "parent", np.float32)):
+            values[by_part] = _joined(table[column], kind)[0]
+        # Pairs that were not asked for occur once, and here: their customer has a table.
+        taken = np.where(chunk.n == 1, 1 - DISCOUNT, 0.0)
+        asked = np.flatnonzero(np.unpackbits(_kept(f"{folder}/asked-{name}")["asked"], count=len(taken)))
+        taken[asked[np.argsort(home[chunk.context[asked]], kind="stable")]] = _joined(table["taken"], np.float32)[0]
+
+        parent = np.where(total > 0, parent, table["unknown"][0].as_py())
+        new = (STRENGTH + DISCOUNT * opened[chunk.context]) * parent[chunk.follower]
+        chance = np.log10((taken + new) / (STRENGTH + total[chunk.context]))
+        base = np.log10((total + 0.1) / (n_train + 0.1 * (n_words + 1)))
+        first = np.cumsum(chunk.sizes) - chunk.sizes
+        sums = [np.add.reduceat(x, first) for x in ((total > 0)[chunk.tokens].astype(np.int64), base[chunk.tokens], chance[chunk.pair])]
+        return pa.table([pa.array(chunk.doc_id, mask=~chunk.known), pa.array(chunk.sizes), *map(pa.array, sums)], names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
     return scored
 
@@ -289,26 +345,32 @@ def score_documents(docs: DataFrame, folds: int = 10) -> DataFrame:
 
     Returns doc_id, held_out, n_tokens (words and the end), n_known (tokens
     seen in training), train_tokens, base_score (by smoothed word counts alone)
-    and score. Unseen words count as one unknown word in both. A null or empty text is an end alone. Rows without an id are
-    scored but teach nothing.
+    and score. Unseen words count as one unknown word in both. A null or empty
+    text is an end alone. Repeated rows each teach and are each scored. Rows
+    without an id are scored but teach nothing. An empty table gives no rows.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    chunks = max(1, math.ceil(docs.count() / CHUNK_DOCUMENTS))
-    learnt = F.coalesce(fold(F.col("doc_id"), folds) != 0, F.lit(False))
-    docs = docs.withColumn("train", learnt).withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)))
-    same = Window.partitionBy("before", "word")
-    used = docs.groupBy("chunk").applyInArrow(_used, _USED)
-    used = used.withColumn("first", F.row_number().over(same.orderBy(F.desc("n"), "chunk")) == 1).withColumn("total", F.sum("n").over(same))
-    used = stored(used, "language-model")
-    seen = used.where("first AND total > 0")
-    n_train, n_words = (x or 0 for x in seen.where("before IS NULL").agg(F.sum("total"), F.count("*")).first())
-    tables, places, unknown = _seated(seen.where("before IS NOT NULL").select("before", "word", "total"), n_words + 1)
-
-    pairs = used.where("before IS NOT NULL AND (total > 1 OR total > n)").join(tables, ["before", "word"], "left")
-    pairs = pairs.select("chunk", "before", "word", "total", F.coalesce("tables", F.lit(1.0)).alias("tables"), F.lit(0.0).alias("parent"))
-    listed = used.where("before IS NULL").join(places, "word", "left")
-    listed = listed.select("chunk", "before", "word", "total", F.coalesce("opened", F.lit(0.0)), F.coalesce("parent", F.lit(0.0)))
-    asked = pairs.union(listed).groupBy("chunk")
-    scored = docs.groupBy("chunk").cogroup(asked).applyInArrow(_score(n_train, n_words, unknown), _SCORED)
+    folder = new_run_dir(docs.sparkSession, "language-model")
+    learnt = F.coalesce(fold(F.col("doc_id"), folds) != 0, F.lit(False)).alias("train")
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).select("doc_id", "text", learnt)
+    chunks = stored(docs.mapInArrow(_cut(folder), "chunk long, tokens long"), "language-model")
+    n_chunks, tokens = chunks.agg(F.count("*"), F.coalesce(F.sum("tokens"), F.lit(0))).first()
+    parts = max(1, math.ceil(tokens / PART_TOKENS))
+
+    # Groups are few packed rows but much work, so the number of tasks must not follow from their bytes.
+    by_part = lambda df: df.repartition(2 * parts, "part").groupBy("part")
+    by_chunk = lambda df: df.repartition(2 * n_chunks + 1, "chunk").groupBy("chunk")
+    marks = chunks.repartition(n_chunks + 1).mapInArrow(_mark(folder, parts), _MARKS)
+    sent = by_chunk(by_part(marks).applyInArrow(_shared, _MARKS)).applyInArrow(_send(folder, parts), _SENT)
+    opened = stored(by_part(sent).applyInArrow(_open(folder, parts), _OPENED), "language-model")
+    n_train, n_words = (x or 0 for x in opened.agg(F.sum("tokens"), F.sum("words")).first())
+
+    pull = (STRENGTH + DISCOUNT * n_words) / (n_words + 1)
+    state = by_part(opened).applyInArrow(_link(folder), _TABLES)
+    for sweep in range(1, SWEEPS + 1):
+        parent = by_part(state).applyInArrow(_draw_parent(folder, sweep, pull), _PARENT)
+        state = by_part(parent).applyInArrow(_sweep(folder, sweep, n_words + 1), _TABLES if sweep < SWEEPS else _ANSWER)
+        if sweep % JOB_SWEEPS == 0 and sweep < SWEEPS:
+            state = stored(state, "language-model")
+    scored = by_chunk(state).applyInArrow(_score(folder, parts, n_train, n_words), _SCORED)
     held_out = (fold(F.col("doc_id"), folds) == 0).alias("held_out")
     return scored.select("doc_id", held_out, "n_tokens", "n_known", F.lit(n_train).cast("long").alias("train_tokens"), "base_score", "score")
