@@ -64,10 +64,10 @@ def _keep(path: str, **arrays: np.ndarray) -> None:
         sink.write(data.getvalue())
 
 
-def _kept(path: str) -> dict[str, np.ndarray]:
+def _kept(path: str) -> np.lib.npyio.NpzFile:
     store, name = fs.FileSystem.from_uri(path)
     with store.open_input_stream(name, compression="zstd") as source:
-        return dict(np.load(io.BytesIO(source.read())))
+        return np.load(io.BytesIO(source.read()))
 
 
 def _joined(column: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
@@ -120,9 +120,12 @@ class Chunk:
         self.tokens = held["tokens"].astype(np.int64)
         self.before = np.r_[0, self.tokens[:-1]]  # a text follows another's end
         self.taught = np.repeat(self.train, self.sizes)
-        pairs, self.pair = np.unique(self.before * len(self.words) + self.tokens, return_inverse=True)
-        self.context, self.follower = np.divmod(pairs, len(self.words))
-        self.n = np.bincount(self.pair, self.taught, len(pairs)).astype(np.int64)
+        self.codes = self.before * len(self.words) + self.tokens
+        both = np.sort(self.codes << 1 | self.taught)
+        first = np.flatnonzero(np.diff(both >> 1, prepend=-1))
+        self.n = np.add.reduceat(both & 1, first)
+        self.pairs = both[first] >> 1
+        self.context, self.follower = np.divmod(self.pairs, len(self.words))
 
     def marks(self, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """An order of the pairs by part and mark, the ordered marks, and the parts' borders."""
@@ -156,8 +159,8 @@ def _shared(key: tuple, table: pa.Table) -> pa.Table:
     """One bit for each mark: whether it occurs more than once."""
     marks = [_unpacked(x) for x in table["marks"].to_pylist()]
     every = np.sort(np.concatenate(marks))
-    twice = np.unique(every[1:][every[1:] == every[:-1]])
-    return table.set_column(2, "marks", pa.array([np.packbits(np.isin(x, twice)).tobytes() for x in marks]))
+    twice = np.append(np.unique(every[1:][every[1:] == every[:-1]]), np.uint32(0))
+    return table.set_column(2, "marks", pa.array([np.packbits(twice[np.searchsorted(twice[:-1], x)] == x).tobytes() for x in marks]))
 
 
 def _send(folder: str, parts: int):
@@ -193,15 +196,19 @@ def seat(customers: np.ndarray, pull: np.ndarray, rng: np.random.Generator) -> n
     already seated, so a dish of n customers takes about 8 log n steps.
     """
     tables = np.minimum(customers, 1).astype(np.float64)
-    seated = 1
-    live = np.flatnonzero(customers > seated)
+    live, seated = np.flatnonzero(customers > 1), 1
+    total, force, own = customers[live], pull[live], tables[live]
     while len(live):
         group = max(1, seated // 8)
-        come = np.minimum(customers[live] - seated, group)
-        chance = pull[live] / (pull[live] + seated + (come - 1) / 2 - DISCOUNT * tables[live])
-        tables[live] += rng.binomial(come, np.clip(chance, 0, 1))
+        if group == 1:
+            own += rng.random(len(live)) * (force + seated - DISCOUNT * own) < force
+        else:
+            come = np.minimum(total - seated, group)
+            own += rng.binomial(come, np.clip(force / (force + seated + (come - 1) / 2 - DISCOUNT * own), 0, 1))
         seated += group
-        live = live[customers[live] > seated]
+        tables[live] = own
+        stay = total > seated
+        live, total, force, own = live[stay], total[stay], force[stay], own[stay]
     return tables
 
 
@@ -259,7 +266,7 @@ def _draw_parent(folder: str, sweep: int, pull: float):
 
     def drawn(key: tuple, table: pa.Table) -> pa.Table:
         part, table = key[0].as_py(), table.sort_by("source")
-        links, alone = _kept(f"{folder}/links-{part}"), _kept(f"{folder}/words-{part}")["alone"]
+        links, alone = dict(_kept(f"{folder}/links-{part}")), _kept(f"{folder}/words-{part}")["alone"]
         sent = alone + np.bincount(links["place"], _joined(table["tables"], np.int64)[0], len(alone)).astype(np.int64)
         top = seat(sent, np.full(len(sent), pull), np.random.default_rng([0, sweep, part]))
         own = sent - DISCOUNT * top
@@ -281,12 +288,13 @@ def _sweep(folder: str, sweep: int, n_words: int):
 
     def drawn(key: tuple, table: pa.Table) -> pa.Table:
         part, table = key[0].as_py(), table.sort_by("source")
-        held, listed = _kept(f"{folder}/pairs-{part}"), _kept(f"{folder}/words-{part}")
-        seats = _kept(f"{folder}/seats-{part}-{(sweep - 1) % KEPT_SWEEPS}")
+        held, listed = dict(_kept(f"{folder}/pairs-{part}")), _kept(f"{folder}/words-{part}")
+        seats = dict(_kept(f"{folder}/seats-{part}-{(sweep - 1) % KEPT_SWEEPS}"))
         scale = 1 / (STRENGTH + np.asarray(table["sent"]).sum())
         base = (STRENGTH + DISCOUNT * np.asarray(table["top"]).sum()) / n_words * scale
         parent = _joined(table["parent"], np.float32)[0] * scale + base
-        opened = lambda tables: listed["single"] + np.bincount(held["context"], tables, len(listed["single"]))
+        single = listed["single"]
+        opened = lambda tables: single + np.bincount(held["context"], tables, len(single))
         pull = (STRENGTH + DISCOUNT * opened(seats["now"])[held["context"]]) * parent[held["follower"]]
         now = seat(held["n"], pull, np.random.default_rng([1, sweep, part])).astype(np.int64)
         if sweep > SWEEPS - AVERAGED:
@@ -297,7 +305,7 @@ def _sweep(folder: str, sweep: int, n_words: int):
         if sweep < SWEEPS:
             _keep(f"{folder}/seats-{part}-{sweep % KEPT_SWEEPS}", **seats | {"now": now})
             return _tables_sent(part, held, now)
-        mean, asked = seats["tables"] / AVERAGED, _kept(f"{folder}/answers-{part}")
+        mean, asked = seats["tables"] / AVERAGED, dict(_kept(f"{folder}/answers-{part}"))
         cut = lambda values, place, at: [values[place[a:b]].tobytes() for a, b in zip(at, at[1:])]
         of_words = lambda values: cut(values, asked["word"], asked["word_at"])
         return pa.table({
@@ -334,7 +342,7 @@ def _score(folder: str, parts: int, n_train: int, n_words: int):
         chance = np.log10((taken + new) / (STRENGTH + total[chunk.context]))
         base = np.log10((total + 0.1) / (n_train + 0.1 * (n_words + 1)))
         first = np.cumsum(chunk.sizes) - chunk.sizes
-        sums = [np.add.reduceat(x, first) for x in ((total > 0)[chunk.tokens].astype(np.int64), base[chunk.tokens], chance[chunk.pair])]
+        sums = [np.add.reduceat(x, first) for x in ((total > 0)[chunk.tokens].astype(np.int64), base[chunk.tokens], chance[np.searchsorted(chunk.pairs, chunk.codes)])]
         return pa.table([pa.array(chunk.doc_id, mask=~chunk.known), pa.array(chunk.sizes), *map(pa.array, sums)], names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
     return scored
