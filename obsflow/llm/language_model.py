@@ -33,7 +33,7 @@ from obsflow.llm.textbytes import mix, row_slices, words
 from obsflow.session import new_run_dir
 
 #: Tokens after which a chunk of documents is full; a longer text is a chunk alone.
-CHUNK_TOKENS = 3_000_000
+CHUNK_TOKENS = 1_500_000
 #: About how many tokens' worth of pairs share a part.
 PART_TOKENS = 8_000_000
 SWEEPS, AVERAGED = 30, 20
@@ -118,9 +118,9 @@ class Chunk:
         held = _kept(f"{folder}/chunk-{chunk}")
         self.words, self.sizes, self.doc_id, self.known, self.train = (held[x] for x in ("words", "sizes", "doc_id", "known", "train"))
         self.tokens = held["tokens"].astype(np.int64)
-        self.before = np.r_[0, self.tokens[:-1]]  # a text follows another's end
+        before = np.r_[0, self.tokens[:-1]]  # a text follows another's end
         self.taught = np.repeat(self.train, self.sizes)
-        self.codes = self.before * len(self.words) + self.tokens
+        self.codes = before * len(self.words) + self.tokens
         both = np.sort(self.codes << 1 | self.taught)
         first = np.flatnonzero(np.diff(both >> 1, prepend=-1))
         self.n = np.add.reduceat(both & 1, first)
