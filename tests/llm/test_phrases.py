@@ -51,3 +51,13 @@ def test_collocations_equal_those_of_plain_counting(spark, monkeypatch, sampled,
 def test_no_texts(spark):
     assert collocations(spark.createDataFrame([], SCHEMA)).collect() == []
     assert collocations(spark.createDataFrame([(1, None, None, 1)], SCHEMA)).collect() == []
+
+
+def test_two_passes_count_all_phrases_that_the_sample_lacks(spark, monkeypatch):
+    passes, count = [], phrases._count
+    monkeypatch.setattr(phrases, "SAMPLED", 1 << 40)
+    monkeypatch.setattr(phrases, "_count", lambda *given: passes.append(given) or count(*given))
+    rows = [(i, "one two three four, two three", "en", 1) for i in range(40)]
+    got = collocations(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted(map(tuple, got)) == plain(rows, 30, 2000)
+    assert len(passes) == 3  # one over the sample, which is empty, and two over all texts
