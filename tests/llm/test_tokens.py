@@ -5,6 +5,7 @@ import os
 import random
 import zlib
 from collections import defaultdict
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from obsflow.llm.packing import cutting_stock, pack_documents
+from obsflow.llm.textbytes import row_slices
 from obsflow.llm.token_files import SequenceReader, SequenceWriter, token_file_documents, write_token_files
 from obsflow.llm.tokens import ColumnTokenizer
 
@@ -110,3 +112,10 @@ def test_empty_table(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert pack_documents(none, WORDS).collect() == []
     assert token_file_documents(write_token_files(none, BYTES)).collect() == []
+
+
+def test_unused_memory_is_returned_after_a_batch(monkeypatch):
+    returned = []
+    monkeypatch.setattr(pa, "default_memory_pool", lambda: SimpleNamespace(release_unused=lambda: returned.append(True)))
+    assert list(row_slices(pa.array(["ab", None, "c"]), 2)) == [slice(0, 2), slice(2, 3)]
+    assert returned == [True]
