@@ -2,6 +2,9 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
+
+import pyarrow as pa
 
 from obsflow.llm import similarity_join
 from obsflow.llm.similarity_join import one_per_group, similar_groups
@@ -86,3 +89,17 @@ def test_texts_under_one_id_are_judged_apart(spark):
 
 def test_empty_table(spark):
     assert similar_groups(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_memory_does_not_grow_with_the_batch():
+    draw = random.Random(3)
+    texts = [" ".join(f"{draw.getrandbits(24):x}" for _ in range(2000)) for _ in range(600)]  # random made-up words
+    batch = pa.RecordBatch.from_pydict({"doc_id": pa.array(range(600), pa.int64()), "text": texts})
+    tracemalloc.start()
+    try:
+        rows = sum(len(r["doc_id"].drop_null()) for r in similarity_join._hash_documents(5, 80, 4)(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows == 600
+    assert peak < 60 << 20
